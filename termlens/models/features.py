@@ -1,0 +1,25 @@
+"""Term vectors for MLlib, which keeps a model's coefficients in the memory of every executor."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termlens.functions.evaluation import computed_once
+
+
+def vectorize(tokenized: DataFrame, vocabulary: Sequence[str], binary: bool = False) -> DataFrame:
+    """Add `features`: a sparse vector of how often, or whether, each vocabulary term occurs."""
+    vectorizer = CountVectorizerModel.from_vocabulary(
+        list(vocabulary), inputCol="tokens", outputCol="features", binary=binary
+    )
+    return vectorizer.transform(tokenized)
+
+
+def drop_zero_vectors(vectors: DataFrame) -> DataFrame:
+    """The rows that have at least one vocabulary term."""
+    settled = vectors.withColumn("features", computed_once(F.col("features")))
+    return settled.where(F.size(F.unwrap_udt("features")["values"]) > 0)
