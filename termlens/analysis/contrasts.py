@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termlens.functions.statistics import excess
 from termlens.operators.counting import TermCounts, term_counts
-from termlens.operators.joins import join_summary
+from termlens.operators.joins import join_summary, shuffle_partitions
 from termlens.operators.materialize import (
     lookup_table,
     materialize,
@@ -95,8 +95,9 @@ def _contrast(pairs: DataFrame, contrasts: DataFrame, counts: TermCounts, k: int
     lowest = lookup_table(stored.rows.groupBy("category").agg(F.min("min_a").alias("lowest_a")))
     candidates = materialize(pairs.join(lowest, "category").where("a >= lowest_a"))
     elsewhere = counts.pairs.join(lookup_table(candidates.select("term")), "term", "left_semi")
+    # The candidates are few but multiply below, so their partitions must not be merged.
     tables = (
-        candidates.repartition("term")
+        candidates.repartition(shuffle_partitions(pairs.sparkSession), "term")
         .join(stored.lookup, "category")
         .where("a >= min_a")
         .join(

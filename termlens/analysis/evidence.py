@@ -162,6 +162,8 @@ def greedy_cover(corpus: Corpus, selected: DataFrame, picks: int = 10) -> DataFr
             best.selectExpr("category", "array_append(picked, rank) AS picked", "newly_covered")
         )
         chosen.append(progress.rows)
+        if not progress.n_rows:
+            break
 
     so_far = Window.partitionBy("category").orderBy("round_no")
     return (

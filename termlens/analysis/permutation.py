@@ -1,118 +1,210 @@
-"""A permutation test: how high a category's best score gets when labels mean nothing."""
+"""A permutation test: how high a category's best score gets when labels mean nothing.
+
+Reviews are put in a random order once. A shuffle is then a formula from positions to categories,
+which any task can evaluate. So the postings cross the network once, however many shuffles there
+are, and each task recounts its own terms under all of them.
+"""
 
 from __future__ import annotations
 
 import math
 import random
-
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
-from termlens.operators.cleaning import postings
-from termlens.operators.counting import TermCounts, tally_documents
-from termlens.operators.materialize import lookup_table, materialize_observing
-from termlens.operators.ranking import number_rows, running_total
-from termlens.operators.scoring import score_terms
+from termlens.limits import MODEL_COEFFICIENTS
+from termlens.operators.counting import TermCounts, tally_documents, term_counts
+from termlens.operators.materialize import collect_bounded, lookup_table, materialize
+from termlens.operators.ranking import number_rows
+from termlens.operators.scoring import chi_square, score_terms
+from termlens.sources.local import local_table
+
+# The task code below travels with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The slots are cut into this many blocks, to find a slot's label by an equi-join.
-_BLOCKS = 4096
+_CELL_SCHEMA = "shuffle BIGINT, label BIGINT, term STRING, n_term BIGINT, a BIGINT"
+
+
+class Shuffles:
+    """Random deals of labels to the positions 0 to n - 1, each label keeping its size.
+
+    Every label owns a run of slots, and a deal maps positions to slots one to one.
+    """
+
+    def __init__(self, label_sizes: Sequence[int], count: int, seed: int) -> None:
+        self.slot_ends = np.cumsum(label_sizes, dtype=np.int64)
+        self.n = max(sum(label_sizes), 1)
+        self.maps: list[tuple[int, int]] = []
+        rng = random.Random(seed)
+        while len(self.maps) < count:
+            stride = rng.randint(1, min(self.n, 2**62 // self.n))
+            if math.gcd(stride, self.n) == 1:
+                self.maps.append((stride, rng.randrange(self.n)))
+
+    def deal(self, positions: np.ndarray) -> Iterator[np.ndarray]:
+        """The labels that some positions draw, for one deal after the other."""
+        for stride, offset in self.maps:
+            yield np.searchsorted(self.slot_ends, (positions * stride + offset) % self.n, "right")
 
 
 def chance_thresholds(
-    corpus: Corpus, shuffles: int = 39, level: float = 0.05, seed: int = 0
+    corpus: Corpus,
+    shuffles: int = 99,
+    level: float = 0.05,
+    seed: int = 0,
+    segment_size: int = 20_000,
 ) -> DataFrame:
-    """Per category, the score above which a term is unlikely to owe its place to chance.
+    """Per category with a term, the score above which a term is unlikely to be there by chance.
 
     The labels are dealt out anew `shuffles` times, copies of a review staying together, and each
     time the category's best score is noted. `mean_chance_chi2` is the mean of those, and chance
-    exceeds `threshold_chi2` with a probability of at most `level`, over all terms together.
-    `top_chi2` is the true best score, `p_value` the share of deals that reach it (counting the
-    true one), and `terms_above_threshold` the number of terms that are worth selecting.
+    exceeds `threshold_chi2` with a probability of `level`, over all terms together. `top_chi2` is
+    the true best score, `p_value` the share of deals that reach it (counting the true one), and
+    `terms_above_threshold` the number of terms worth selecting. The postings of a common term are
+    split into segments of about `segment_size`, which does not change the result.
     """
     place = math.floor(level * (shuffles + 1) + 1e-9)
     if not 1 <= place <= shuffles:
         raise ValueError(f"{shuffles} shuffles cannot give a threshold at level {level}")
 
-    reviews, n_reviews = _in_random_order(corpus, seed)
-    dealt = _deal_labels(reviews, n_reviews, shuffles, seed)
-    pairs = postings(dealt).groupBy("shuffle", "category", "term").agg(F.sum("copies").alias("a"))
-    by_chance = TermCounts.of_parts(
-        pairs, dealt.withColumnRenamed("copies", "n_cat"), "category", ["shuffle"]
-    )
-    chance_tops = lookup_table(
-        score_terms(by_chance)
-        .groupBy("shuffle", "category")
-        .agg(F.max("chi2").alias("top"))
+    reviews = in_random_order(corpus, seed)
+    counts = TermCounts.of_tally(tally_documents(reviews, weight="copies"))
+    chance = lookup_table(
+        _chance_tops(reviews, counts, shuffles, seed, segment_size)
         .groupBy("category")
         .agg(F.sort_array(F.collect_list("top"), asc=False).alias("tops"))
+        .withColumn("threshold_chi2", F.col("tops")[place - 1])
     )
-
-    # A deal that leaves a category without terms has no entry in `tops`, and counts as 0.
-    threshold = F.coalesce(F.get("tops", place - 1), F.lit(0.0))
-    true_counts = TermCounts.of_tally(tally_documents(reviews, weight="copies"))
     return (
-        score_terms(true_counts)
-        .join(chance_tops, "category", "left")
-        .groupBy("category", "n_cat", threshold.alias("threshold_chi2"))
+        score_terms(counts)
+        .join(chance.drop("tops"), "category")
+        .groupBy("category", "n_cat")
         .agg(
             F.max("chi2").alias("top_chi2"),
-            F.count_if(F.col("chi2") > threshold).alias("terms_above_threshold"),
+            F.expr("count_if(chi2 > threshold_chi2)").alias("terms_above_threshold"),
         )
-        .join(chance_tops, "category", "left")
-        .withColumns({"shuffles": F.lit(shuffles), "tops": F.coalesce("tops", F.array())})
+        .join(chance, "category")
         .selectExpr(
             "category",
             "n_cat",
-            "shuffles",
-            "aggregate(tops, 0D, (total, top) -> total + top) / shuffles AS mean_chance_chi2",
+            "size(tops) AS shuffles",
+            "aggregate(tops, 0D, (total, top) -> total + top) / size(tops) AS mean_chance_chi2",
             "threshold_chi2",
             "top_chi2",
-            "(1 + size(filter(tops, top -> top >= top_chi2))) / (1 + shuffles) AS p_value",
+            "(1 + size(filter(tops, top -> top >= top_chi2))) / (1 + size(tops)) AS p_value",
             "terms_above_threshold",
         )
     )
 
 
-def _in_random_order(corpus: Corpus, seed: int) -> tuple[DataFrame, int]:
-    """The distinct reviews' terms with a random `position` from 0, and how many there are."""
+def in_random_order(corpus: Corpus, seed: int) -> DataFrame:
+    """The distinct reviews with their terms and a `position` from 0 that depends on the seed."""
     order = [F.xxhash64("review_id", F.lit(seed)), "review_id"]
     numbered = number_rows(corpus.without_copies().docs, order, "position", first=0)
-    reviews, measured = materialize_observing(
-        Corpus(numbered, corpus.stopwords, corpus.profile).term_sets(), n=F.count("*")
+    return materialize(Corpus(numbered, corpus.stopwords, corpus.profile).term_sets())
+
+
+def _chance_tops(
+    reviews: DataFrame, counts: TermCounts, n_shuffles: int, seed: int, segment_size: int
+) -> DataFrame:
+    """The best score (`top`) of every category in every shuffle; 0 if it draws no term."""
+    spark = reviews.sparkSession
+    most_labels = MODEL_COEFFICIENTS.of(spark) // n_shuffles
+    labels = sorted(collect_bounded(reviews.groupBy("category").count(), most_labels, "categories"))
+    shuffles = Shuffles([size for _, size in labels], n_shuffles, seed)
+
+    # Reviews differ in their copies, so a category's number of rows varies between shuffles. It is
+    # the count of a term that every review has.
+    every_review = reviews.withColumns({"term": F.lit(""), "n_split": F.lit(counts.n_docs)})
+    sizes = _recount(every_review, segment_size, shuffles).collect()
+    n_cat = np.zeros((n_shuffles, len(labels)))
+    for size in sizes:
+        n_cat[size.shuffle, size.label] = size.a
+    named_sizes = local_table(
+        spark,
+        [(size.shuffle, size.label, labels[size.label].category, size.a) for size in sizes],
+        "shuffle BIGINT, label BIGINT, category STRING, n_cat BIGINT",
     )
-    return reviews, max(measured["n"], 1)
+
+    common = term_counts(counts.pairs).where(F.col("n_term") > segment_size)
+    postings = reviews.withColumn("term", F.explode("tokens")).join(
+        lookup_table(common.withColumnRenamed("n_term", "n_split")), "term", "left"
+    )
+    cells = _recount(postings, segment_size, shuffles, n_cat)
+    tables = named_sizes.join(cells, ["shuffle", "label"], "left")
+    scores = chi_square(tables.withColumn("n_docs", F.lit(counts.n_docs)))
+    return scores.groupBy("shuffle", "category").agg(F.max("chi2").alias("top"))
 
 
-def _deal_labels(reviews: DataFrame, n_reviews: int, shuffles: int, seed: int) -> DataFrame:
-    """Each review once per `shuffle`, with the `category` that it draws.
+def _recount(
+    postings: DataFrame, segment_size: int, shuffles: Shuffles, n_cat: np.ndarray | None = None
+) -> DataFrame:
+    """Count postings per shuffle, label and term. Given `n_cat`, hopeless cells are left out.
 
-    Each category owns as many consecutive slots as it has reviews. A shuffle maps positions to
-    slots one to one by a formula, so category sizes are kept and no review moves.
+    `n_split` is the total of a term that is common enough to be split, and null for any other.
     """
-    block_size = math.ceil(n_reviews / _BLOCKS)
-    sizes = reviews.groupBy("category").agg(F.count("*").alias("slots"))
-    owners = lookup_table(
-        running_total(sizes, ["category"], F.col("slots"), "end")
-        .selectExpr("category", "end - slots AS first_slot", "end - 1 AS last_slot")
-        .withColumn(
-            "block",
-            F.expr(f"explode(sequence(first_slot DIV {block_size}, last_slot DIV {block_size}))"),
+    segment = F.expr(f"pmod(position, ceil(n_split / {segment_size}))")
+    segments = (
+        postings.groupBy("term", "n_split", segment)
+        .agg(F.collect_list(F.struct("position", "copies")).alias("members"), F.sum("copies").alias("n"))
+        .selectExpr(
+            "term",
+            "coalesce(n_split, n) AS n_term",
+            "n_split IS NOT NULL AS is_split",
+            "members.position",
+            "members.copies",
         )
     )
-    rng = random.Random(seed)
-    slots = F.array(*(_random_bijection(n_reviews, rng) for _ in range(shuffles)))
-    return (
-        reviews.select("tokens", "copies", F.posexplode(slots).alias("shuffle", "slot"))
-        .withColumn("block", F.expr(f"slot DIV {block_size}"))
-        .join(owners, "block")
-        .where("slot BETWEEN first_slot AND last_slot")
-    )
-
-
-def _random_bijection(size: int, rng: random.Random) -> Column:
-    """A random affine map of `position` onto 0 to `size` - 1, whose products fit a long."""
-    while True:
-        stride = rng.randint(1, min(size, 2**62 // size))
-        if math.gcd(stride, size) == 1:
-            return F.expr(f"(position * {stride} + {rng.randrange(size)}) % {size}")
+    cells = segments.mapInArrow(partial(_recount_segments, shuffles, n_cat), _CELL_SCHEMA)
+    return cells.groupBy("shuffle", "label", "term", "n_term").agg(F.sum("a").alias("a"))
+
+
+def _recount_segments(
+    shuffles: Shuffles, n_cat: np.ndarray | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """All partial counts of split terms, and of whole terms each label's best in the batch."""
+    n_labels = len(shuffles.slot_ends)
+    for batch in batches:
+        rows = np.repeat(np.arange(len(batch)), batch["position"].value_lengths().to_numpy())
+        positions, copies = (batch[name].flatten().to_numpy() for name in ("position", "copies"))
+        n_term = batch["n_term"].to_numpy()
+        is_split = batch["is_split"].to_numpy(zero_copy_only=False)
+        for shuffle, drawn in enumerate(shuffles.deal(positions)):
+            cells, cell_of = np.unique(rows * n_labels + drawn, return_inverse=True)
+            row, label = np.divmod(cells, n_labels)
+            a = np.bincount(cell_of, copies)
+            keep = is_split[row]
+            if n_cat is not None:
+                keep = keep | _is_best(label, a, n_term[row], n_cat[shuffle], ~keep)
+            yield pa.record_batch(
+                {
+                    "shuffle": np.full(keep.sum(), shuffle),
+                    "label": label[keep],
+                    "term": batch["term"].take(row[keep]),
+                    "n_term": n_term[row[keep]],
+                    "a": a[keep].astype(np.int64),
+                }
+            )
+
+
+def _is_best(
+    label: np.ndarray, a: np.ndarray, n_term: np.ndarray, n_cat: np.ndarray, competes: np.ndarray
+) -> np.ndarray:
+    """Mark one competing cell per label that has the highest chi-square."""
+    n_docs = n_cat.sum()
+    # The score without its factors that are equal for all cells of a label.
+    merit = (a * n_docs - n_term * n_cat[label]) ** 2 / np.maximum(n_term * (n_docs - n_term), 1)
+    highest = np.zeros(len(n_cat))
+    np.maximum.at(highest, label, merit * competes)
+    tied = np.flatnonzero(competes & (merit == highest[label]))
+    marks = np.zeros(len(label), dtype=bool)
+    marks[tied[np.unique(label[tied], return_index=True)[1]]] = True
+    return marks

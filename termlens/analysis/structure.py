@@ -18,6 +18,7 @@ from termlens.operators.matrix import gram_matrix, with_diagonal
 from termlens.operators.ranking import for_every_label
 from termlens.operators.scoring import DEFAULT_K, select_terms
 from termlens.operators.wordlists import word_list
+from termlens.sources.local import local_table
 
 MERGE_SCHEMA = "merge_no BIGINT, group_a STRING, group_b STRING, cosine DOUBLE, n_categories BIGINT"
 
@@ -72,7 +73,7 @@ def category_merge_tree(counts: TermCounts) -> DataFrame:
     for merge_no, (group_a, group_b, cosine) in enumerate(merges, start=1):
         members[group_a] += members[group_b]
         rows.append((merge_no, group_a, group_b, cosine, members[group_a]))
-    return spark.createDataFrame(rows, MERGE_SCHEMA)
+    return local_table(spark, rows, MERGE_SCHEMA)
 
 
 def _merge_in_memory(products: DataFrame) -> Iterator[Merge]:

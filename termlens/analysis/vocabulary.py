@@ -35,21 +35,6 @@ def category_sizes(corpus: Corpus) -> DataFrame:
     return sizes.withColumn("n_docs", F.lit(measured["n_docs"]).cast("long"))
 
 
-def inverted_index(corpus: Corpus) -> DataFrame:
-    """A row per term and distinct review with its `occurrences`, laid out for look-ups by term.
-
-    Files hold sorted ranges, so a look-up skips all others by their Parquet statistics. The ranges
-    run over term and review together, which splits the postings of a common term.
-    """
-    counted = (
-        corpus.without_copies()
-        .occurrences()
-        .groupBy("term", "review_id", "category")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    return counted.orderBy("term", "review_id")
-
-
 def most_frequent_terms(corpus: Corpus, k: int = DEFAULT_K) -> DataFrame:
     """Each category's `k` most used terms, with their share of its occurrences and of all."""
     marginals = attach_marginals(TermCounts.of_frequencies(corpus.frequencies()))

@@ -13,8 +13,9 @@ from termlens.limits import MODEL_COEFFICIENTS
 from termlens.models.features import drop_zero_vectors, vectorize
 from termlens.operators.cleaning import distinct_terms
 from termlens.operators.counting import TermCounts, tally_documents
-from termlens.operators.materialize import lookup_table, materialize
+from termlens.operators.materialize import collect_bounded, lookup_table, materialize
 from termlens.operators.scoring import select_terms
+from termlens.sources.local import local_table
 
 CLUSTER_SCHEMA = "review_id BIGINT, cluster_no INT, cluster_name STRING"
 
@@ -34,11 +35,9 @@ def cluster_reviews(
     """
     spark = corpus.docs.sparkSession
     most_terms = MODEL_COEFFICIENTS.of(spark) // clusters
-    entries = sorted(dictionary.select("term", "idf").take(most_terms + 1))
-    if len(entries) > most_terms:
-        raise ValueError(f"the cluster centres would exceed {MODEL_COEFFICIENTS.setting}")
+    entries = sorted(collect_bounded(dictionary.select("term", "idf"), most_terms, "terms"))
     if not entries:
-        return spark.createDataFrame([], CLUSTER_SCHEMA)
+        return local_table(spark, [], CLUSTER_SCHEMA)
 
     vocabulary, idf = zip(*entries, strict=True)
     counted = drop_zero_vectors(vectorize(corpus.without_copies().term_sequences(), vocabulary))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
+from termlens.functions.evaluation import computed_once
 from termlens.operators.joins import collapse_copies
 from termlens.operators.materialize import lookup_table
 from termlens.operators.wordlists import WordList, word_list, word_table
@@ -18,7 +19,11 @@ INTERCEPT = ""
 
 _WEIGHT_SCHEMA = "k INT, category STRING, term STRING, weight DOUBLE"
 _WORD_SCHEMA = "term STRING"
-_SCORE_TOLERANCE = 1e-9
+
+# Scores within 1e-9 of each other are tied, so the order of summation decides nothing.
+_FIRST_BEST = "int(array_position(transform(scores, s -> s >= highest - 1e-9), true)) - 1"
+# Scores are taken relative to the best, so that a long text cannot underflow the sum.
+_SOFTMAX_OF_BEST = "1 / aggregate(scores, 0D, (total, s) -> total + exp(s - scores[best]))"
 
 
 @dataclass(frozen=True)
@@ -60,30 +65,35 @@ class LinearModel:
         `predicted` has the highest score, ties going to the first category. `probability` is its
         softmax share, and `n_matched` counts the review's dictionary terms.
         """
+        # Every term has a weight for every category, so sorted arrays of them line up.
+        in_order = F.sort_array(F.collect_list(F.struct("category", "weight")))
+        columns = lookup_table(
+            self.weights.groupBy("k", "term").agg(
+                in_order["weight"].alias("weights"),
+                F.when(F.col("term") == INTERCEPT, in_order["category"]).alias("candidates"),
+            )
+        )
         matches = corpus.carrying("review_id").matches(word_list(self.dictionary))
-        weights = lookup_table(self.weights.withColumnRenamed("category", "candidate"))
         review = ["review_id", "k", "category", "copies"]
-        scores = (
+        return (
             collapse_copies(matches)
             .withColumn("term", F.explode(F.array_append("tokens", INTERCEPT)))
-            .join(weights, "term")
-            .groupBy(*review, "candidate")
-            .agg(F.sum("weight").alias("score"), (F.count("*") - 1).alias("n_matched"))
-        )
-        # Scores are taken relative to the best, so that long texts cannot underflow the softmax.
-        gap = F.col("score") - F.max("score").over(Window.partitionBy("review_id", "k"))
-        is_best = F.col("gap") >= -_SCORE_TOLERANCE
-        return (
-            scores.withColumn("gap", gap)
-            .groupBy(*review, "n_matched")
-            .agg(
-                F.min(F.when(is_best, F.struct("candidate", "gap"))).alias("best"),
-                F.sum(F.exp("gap")).alias("total"),
-            )
+            .join(columns.drop("candidates"), "term")
+            .groupBy(*review)
+            .agg(F.collect_list("weights").alias("addends"))
+            .withColumn("scores", computed_once(_elementwise_sum(F.col("addends"))))
+            .withColumn("highest", F.array_max("scores"))
+            .withColumn("best", F.expr(_FIRST_BEST))
+            .join(columns.where(F.col("term") == INTERCEPT).select("k", "candidates"), "k")
             .selectExpr(
                 *review,
-                "n_matched",
-                "best.candidate AS predicted",
-                "exp(best.gap) / total AS probability",
+                "bigint(size(addends) - 1) AS n_matched",
+                "candidates[best] AS predicted",
+                f"{_SOFTMAX_OF_BEST} AS probability",
             )
         )
+
+
+def _elementwise_sum(arrays: Column) -> Column:
+    zeros = F.array_repeat(F.lit(0.0), F.size(arrays[0]))
+    return F.aggregate(arrays, zeros, lambda sums, more: F.zip_with(sums, more, lambda x, y: x + y))

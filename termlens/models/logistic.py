@@ -15,41 +15,36 @@ from termlens.limits import MODEL_COEFFICIENTS
 from termlens.models.features import vectorize
 from termlens.models.linear import INTERCEPT, LinearModel
 from termlens.models.naive_bayes import fit_naive_bayes
-from termlens.operators.materialize import materialize, materialize_observing
+from termlens.operators.materialize import materialize, materialize_sized
 from termlens.operators.scoring import DEFAULT_K, select_terms
 
 log = logging.getLogger(__name__)
 
 
 def fit_logistic(
-    corpus: Corpus, k: int = DEFAULT_K, penalty: float = 5.0, iterations: int = 20
+    corpus: Corpus, k: int = DEFAULT_K, penalty: float = 0.03, iterations: int = 10
 ) -> LinearModel:
     """Select `k` terms per category, then fit a softmax regression on their union.
 
-    `penalty` is the L2 penalty per whole corpus, so its pull fades as the corpus grows. Naive Bayes
-    stands in where there is nothing to fit, or where the coefficients would not fit in memory.
+    The L2 `penalty` applies to standardized features; on raw ones it would flatten the rare terms
+    that selection favours. Naive Bayes stands in where there is nothing to fit, or where the
+    coefficients would not fit in memory.
     """
     spark = corpus.docs.sparkSession
     counts = corpus.counts()
-    dictionary, measured = materialize_observing(
-        select_terms(counts, k).select("term").distinct(), terms=F.count("*")
-    )
+    dictionary = materialize_sized(select_terms(counts, k).select("term").distinct())
     n_categories = counts.sizes.count()
-    coefficients = n_categories * measured["terms"]
+    coefficients = n_categories * dictionary.n_rows
     if n_categories < 2 or not 0 < coefficients <= MODEL_COEFFICIENTS.of(spark):
         log.warning("%d categories, %d coefficients: using naive Bayes", n_categories, coefficients)
         return fit_naive_bayes(counts, corpus.stopwords, [k])
 
-    vocabulary = sorted(row.term for row in dictionary.collect())
+    vocabulary = sorted(row.term for row in dictionary.rows.collect())
     categories = sorted(row.category for row in counts.sizes.collect())
     indexer = StringIndexerModel.from_labels(categories, inputCol="category", outputCol="label")
     examples = indexer.transform(vectorize(corpus.carrying().tokenized(), vocabulary, binary=True))
-    fitted = LogisticRegression(
-        family="multinomial",
-        regParam=penalty / counts.n_docs,
-        standardization=False,
-        maxIter=iterations,
-    ).fit(materialize(examples.select("label", "features")))
+    regression = LogisticRegression(family="multinomial", regParam=penalty, maxIter=iterations)
+    fitted = regression.fit(materialize(examples.select("label", "features")))
 
     terms = [*vocabulary, INTERCEPT]
     matrix = np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()])
@@ -63,6 +58,6 @@ def fit_logistic(
     )
     return LinearModel(
         spark.createDataFrame(weights).select(F.lit(k).alias("k"), "*"),
-        dictionary,
+        dictionary.rows,
         corpus.stopwords,
     )

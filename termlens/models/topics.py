@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -11,32 +12,42 @@ from termlens.corpus import Corpus
 from termlens.models.features import drop_zero_vectors, vectorize
 from termlens.operators.counting import term_counts
 from termlens.operators.materialize import materialize
+from termlens.sources.local import local_table
 
 TOPIC_SCHEMA = (
     "category STRING, topic_no INT, share DOUBLE, corpus_share DOUBLE, topic_terms ARRAY<STRING>"
 )
 
 
+# A term in more than this share of the reviews, and more than this many, belongs to no one topic.
+_COMMON_SHARE = 0.05
+_COMMON_REVIEWS = 100
+
+
 def topic_mix(
     corpus: Corpus,
     topics: int = 12,
     vocabulary_size: int = 5000,
     described_by: int = 10,
     iterations: int = 20,
-    passes: float = 2.0,
+    passes: float = 3.0,
     seed: int = 0,
 ) -> DataFrame:
     """One row per category and topic, to find themes that cross categories.
 
     `share` is the topic's mean weight in the category's reviews, and `corpus_share` that in all
-    reviews. `topic_terms` are its `described_by` likeliest terms. The model knows the
-    `vocabulary_size` terms found in most reviews, and trains on `iterations` mini-batches that add
-    up to `passes` times the corpus. Every review with such a term counts towards the shares.
+    reviews. `topic_terms` are its `described_by` most telling terms. The model knows the
+    `vocabulary_size` most widespread terms that are not common to everything, and trains on
+    `iterations` mini-batches that add up to `passes` times the corpus. Every review with such a
+    term counts towards the shares.
     """
-    commonest = term_counts(corpus.counts().pairs).orderBy(F.desc("n_term"), "term")
-    vocabulary = [row.term for row in commonest.take(vocabulary_size)]
+    counts = corpus.counts()
+    too_common = max(_COMMON_SHARE * counts.n_docs, _COMMON_REVIEWS)
+    candidates = term_counts(counts.pairs).where(F.col("n_term") <= too_common)
+    widespread = candidates.orderBy(F.desc("n_term"), "term").take(vocabulary_size)
+    vocabulary = [row.term for row in widespread]
     if not vocabulary:
-        return corpus.docs.sparkSession.createDataFrame([], TOPIC_SCHEMA)
+        return local_table(corpus.docs.sparkSession, [], TOPIC_SCHEMA)
 
     vectors = drop_zero_vectors(vectorize(corpus.carrying().tokenized(), vocabulary))
     reviews = materialize(vectors.select("category", "features"))
@@ -49,10 +60,7 @@ def topic_mix(
         seed=seed,
     ).fit(reviews)
 
-    descriptions = [
-        [vocabulary[index] for index in topic.termIndices]
-        for topic in sorted(model.describeTopics(described_by).collect())
-    ]
+    descriptions = _describe(model.topicsMatrix().toArray(), vocabulary, described_by)
     weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "weight")
     by_topic = Window.partitionBy("topic_no")
     return (
@@ -68,3 +76,11 @@ def topic_mix(
             F.get(F.lit(descriptions), "topic_no").alias("topic_terms"),
         )
     )
+
+
+def _describe(term_weights: np.ndarray, vocabulary: list[str], size: int) -> list[list[str]]:
+    """Per topic, the terms that add most to its divergence from all topics together."""
+    in_topic = term_weights / term_weights.sum(axis=0)
+    overall = term_weights.sum(axis=1, keepdims=True) / term_weights.sum()
+    order = np.argsort(-in_topic * np.log(in_topic / overall), axis=0, kind="stable")
+    return [[vocabulary[index] for index in topic] for topic in order[:size].T]

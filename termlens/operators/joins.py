@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.operators.materialize import lookup_table, materialize_sized
@@ -21,6 +21,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight: str
 ) -> DataFrame:
@@ -29,13 +34,12 @@ def join_summary(
     A small summary is broadcast. Of a large one, only the keys with the highest `weight` are, so
     their rows never move. Every key that is shuffled has at most 1/`HEAVY_KEYS` of the weight.
     """
-    keys = list(keys)
-    summary, is_small = materialize_sized(summary)
-    if is_small:
-        return rows.join(F.broadcast(summary), keys)
-    heavy = lookup_table(summary.orderBy(F.desc(weight), *keys).limit(HEAVY_KEYS))
+    keys, stored = list(keys), materialize_sized(summary)
+    if stored.is_small:
+        return rows.join(stored.lookup, keys)
+    heavy = lookup_table(stored.rows.orderBy(F.desc(weight), *keys).limit(HEAVY_KEYS))
     light_rows = rows.join(heavy, keys, "left_anti")
-    return rows.join(heavy, keys).unionByName(light_rows.join(summary, keys))
+    return rows.join(heavy, keys).unionByName(light_rows.join(stored.rows, keys))
 
 
 def collapse_copies(rows: DataFrame, key: str = "review_id") -> DataFrame:

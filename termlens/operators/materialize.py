@@ -7,9 +7,10 @@ later steps choose their plan from its real size.
 
 from __future__ import annotations
 
-from typing import Any, NamedTuple
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
@@ -44,10 +45,12 @@ def row_bytes(rows: DataFrame) -> Column:
     return size
 
 
-class Sized(NamedTuple):
-    """Materialized rows, and whether they proved small enough to broadcast."""
+@dataclass(frozen=True)
+class Sized:
+    """Materialized rows, their number, and whether they proved small enough to broadcast."""
 
     rows: DataFrame
+    n_rows: int
     is_small: bool
 
     @property
@@ -58,10 +61,19 @@ class Sized(NamedTuple):
 
 def materialize_sized(rows: DataFrame) -> Sized:
     """Materialize rows, and compare their size with the broadcast limit."""
-    stored, measured = materialize_observing(rows, size=F.sum(row_bytes(rows)))
-    return Sized(stored, (measured["size"] or 0) <= BROADCAST_BYTES.of(rows.sparkSession))
+    stored, measured = materialize_observing(rows, n=F.count("*"), size=F.sum(row_bytes(rows)))
+    is_small = (measured["size"] or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+    return Sized(stored, measured["n"], is_small)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize rows that serve only as the smaller side of joins."""
     return materialize_sized(rows).lookup
+
+
+def collect_bounded(rows: DataFrame, most: int, what: str) -> list[Row]:
+    """Fetch the rows of a model's parameters, failing cleanly if there are more than `most`."""
+    fetched = rows.take(most + 1)
+    if len(fetched) > most:
+        raise ValueError(f"more than {most} {what} do not fit this job's in-memory model")
+    return fetched

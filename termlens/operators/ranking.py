@@ -71,6 +71,6 @@ def for_every_label(rows: DataFrame, labels: DataFrame, label: str) -> DataFrame
     dictionary term and category. Give it only rows of that result, never corpus-sized data.
     """
     numbered = materialize_sized(number_rows(labels, [label], "_label_no"))
-    numbers = F.sequence(F.lit(1), F.lit(max(numbered.rows.count(), 1)))
+    numbers = F.sequence(F.lit(1), F.lit(max(numbered.n_rows, 1)))
     repeated = rows.withColumn("_label_no", F.explode(numbers))
     return repeated.join(numbered.lookup, "_label_no").drop("_label_no")

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.limits import INLINE_WORDS
 from termlens.operators.materialize import lookup_table
+from termlens.sources.local import local_table
 
 WordList = Collection[str] | DataFrame
 
@@ -31,7 +31,7 @@ def word_table(spark: SparkSession, words: WordList) -> DataFrame:
     """A word list of either form as a DataFrame."""
     if isinstance(words, DataFrame):
         return words
-    return spark.createDataFrame(pa.table({"term": pa.array(sorted(words), pa.string())}))
+    return local_table(spark, [(word,) for word in sorted(words)], "term STRING")
 
 
 def _is_among(name: str, words: Collection[str]) -> str:

@@ -9,10 +9,11 @@ from termlens.analysis import vocabulary
 from termlens.corpus import Corpus
 from termlens.operators.cleaning import stopword_entries
 from termlens.profiles import FREQUENCY, REPORT, STANDARD
-from termlens.sources.files import scan_stopword_lines, write_table
+from termlens.sources.files import scan_stopword_lines
 from termlens.sources.replay import export_lines
 from termlens.sources.storage import folder_or_scratch
 from termlens.sources.tables import Warehouse
+from termlens.stores.index import write_index
 
 
 def _sorted_terms(corpus: Corpus) -> DataFrame:
@@ -38,8 +39,8 @@ def review_tokens_frequency_profile(spark: SparkSession, tables: str) -> DataFra
 
 def term_postings(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """The stored index from each term to the reviews that contain it."""
-    index = vocabulary.inverted_index(Warehouse(spark, tables).reviews())
-    return write_table(index, f"{folder_or_scratch(spark, store)}/postings")
+    corpus = Warehouse(spark, tables).reviews()
+    return write_index(corpus, f"{folder_or_scratch(spark, store)}/postings")
 
 
 def category_sizes(spark: SparkSession, tables: str) -> DataFrame:

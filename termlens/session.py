@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Counts compress well, so a small shuffle partition still holds many rows to score.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Keep one sketch per category and year in memory, instead of sorting the terms by group.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Every job cleans text with the same generated code, which should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

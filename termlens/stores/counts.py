@@ -50,7 +50,7 @@ class CountStore:
         new_files = materialize_sized(
             lines.select("file_name").distinct().join(merged, "file_name", "left_anti")
         )
-        if new_files.rows.isEmpty():
+        if not new_files.n_rows:
             log.info("all files have been merged before")
             return
         version = max([ARCHIVE, *listed, *counted]) + 1
