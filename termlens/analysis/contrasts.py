@@ -74,19 +74,19 @@ def select_pair_contrasts(counts: TermCounts, k: int = DEFAULT_K) -> DataFrame:
     number of documents, and the long tail below that number is never paired up.
     """
     others = counts.sizes.selectExpr("category AS other_category", "n_cat AS n_other")
-    contrasts = materialize_sized(
+    contrasts = materialize(
         for_every_label(counts.sizes, others, "other_category")
         .where("category != other_category")
         .withColumn("n_docs", F.expr("n_cat + n_other"))
     )
     commonest = top_k(counts.pairs, ["category"], [F.desc("a"), "term"], _TRIALS_PER_PLACE * k)
-    trial = _contrast(commonest.drop("rank"), contrasts.rows.withColumn("min_a", F.lit(0)), counts, k)
+    trial = _contrast(commonest.drop("rank"), contrasts.withColumn("min_a", F.lit(0)), counts, k)
 
     bars = trial.where(F.col("rank") == k).selectExpr("category", "other_category", "chi2 AS bar")
+    barred = contrasts.join(bars, ["category", "other_category"], "left").fillna(0)
     # The score with `n_term` = `a`, solved for `a`, and lowered a little against rounding.
-    min_a = "coalesce((1 - 1e-9) * bar * n_cat * n_docs / (double(n_docs) * n_other + bar * n_cat), 0)"
-    barred = contrasts.rows.join(bars, ["category", "other_category"], "left")
-    return _contrast(counts.pairs, barred.withColumn("min_a", F.expr(min_a)), counts, k)
+    min_a = F.expr("(1 - 1e-9) * bar * n_cat * n_docs / (double(n_docs) * n_other + bar * n_cat)")
+    return _contrast(counts.pairs, barred.withColumn("min_a", min_a), counts, k)
 
 
 def _contrast(pairs: DataFrame, contrasts: DataFrame, counts: TermCounts, k: int) -> DataFrame:

@@ -23,15 +23,13 @@ from termlens.operators.wordlists import word_list
 def _own_matches(corpus: Corpus, selected: DataFrame, value: str) -> DataFrame:
     """The documents that have a term which their own category selected.
 
-    `matches` holds the `value` column of those terms, sorted.
+    `matches` holds the `value` column of those terms, sorted. `selected` must be materialized.
     """
     by_term = F.map_from_entries(F.collect_list(F.struct("term", value)))
     lists = lookup_table(selected.groupBy("category").agg(by_term.alias("by_term")))
-    matches = F.expr(
-        "sort_array(transform(array_intersect(tokens, map_keys(by_term)), term -> by_term[term]))"
-    )
+    matches = F.expr("sort_array(array_compact(transform(tokens, term -> by_term[term])))")
     return (
-        corpus.tokenized()
+        corpus.matches(word_list(selected))
         .join(lists, "category")
         .withColumn("matches", computed_once(matches))
         .where("size(matches) > 0")
@@ -75,7 +73,8 @@ def coverage_curve(corpus: Corpus, selected: DataFrame, sizes: DataFrame) -> Dat
 
 def example_reviews(corpus: Corpus, selected: DataFrame, examples: int = 3) -> DataFrame:
     """For each selected term, its category's distinct reviews with the most `helpful_votes`."""
-    matching = _own_matches(corpus.carrying("review_id", "helpful_votes", "summary"), selected, "term")
+    reviews = corpus.carrying("review_id", "helpful_votes", "summary")
+    matching = _own_matches(reviews, materialize(selected), "term")
     uses = collapse_copies(matching).withColumn("term", F.explode("matches"))
     order = [F.desc_nulls_last("helpful_votes"), "review_id"]
     return top_k(uses, ["category", "term"], order, examples, "example_no").select(
@@ -145,9 +144,8 @@ def greedy_cover(corpus: Corpus, selected: DataFrame, picks: int = 10) -> DataFr
         .agg(F.count("*").alias("reviews"))
     )
     # Per category that still has uncovered reviews: the ranks picked so far.
-    progress = materialize_sized(
-        selected.where("rank = 1").selectExpr("category", "CAST(array() AS ARRAY<BIGINT>) AS picked")
-    )
+    none_yet = F.array().cast("array<bigint>").alias("picked")
+    progress = materialize_sized(selected.where("rank = 1").select("category", none_yet))
     chosen = []
     for _ in range(picks):
         gains = (
@@ -168,7 +166,7 @@ def greedy_cover(corpus: Corpus, selected: DataFrame, picks: int = 10) -> DataFr
     so_far = Window.partitionBy("category").orderBy("round_no")
     return (
         reduce(DataFrame.unionByName, chosen)
-        .withColumns({"round_no": F.size("picked").cast("long"), "rank": F.element_at("picked", -1)})
+        .selectExpr("*", "bigint(size(picked)) AS round_no", "element_at(picked, -1) AS rank")
         .join(selected, ["category", "rank"])
         .withColumn("covered", F.sum("newly_covered").over(so_far))
         .select("category", "round_no", "term", "newly_covered", "covered")

@@ -31,6 +31,7 @@ from termlens.sources.local import local_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CELL_SCHEMA = "shuffle BIGINT, label BIGINT, term STRING, n_term BIGINT, a BIGINT"
+_CELLS_AT_ONCE = 1_000_000
 
 
 class Shuffles:
@@ -40,6 +41,7 @@ class Shuffles:
     """
 
     def __init__(self, label_sizes: Sequence[int], count: int, seed: int) -> None:
+        self.n_labels = len(label_sizes)
         self.slot_ends = np.cumsum(label_sizes, dtype=np.int64)
         self.n = max(sum(label_sizes), 1)
         self.maps: list[tuple[int, int]] = []
@@ -154,7 +156,10 @@ def _recount(
     segment = F.expr(f"pmod(position, ceil(n_split / {segment_size}))")
     segments = (
         postings.groupBy("term", "n_split", segment)
-        .agg(F.collect_list(F.struct("position", "copies")).alias("members"), F.sum("copies").alias("n"))
+        .agg(
+            F.collect_list(F.struct("position", "copies")).alias("members"),
+            F.sum("copies").alias("n"),
+        )
         .selectExpr(
             "term",
             "coalesce(n_split, n) AS n_term",
@@ -163,36 +168,44 @@ def _recount(
             "members.copies",
         )
     )
-    cells = segments.mapInArrow(partial(_recount_segments, shuffles, n_cat), _CELL_SCHEMA)
+    cells = segments.mapInArrow(partial(_recount_batches, shuffles, n_cat), _CELL_SCHEMA)
     return cells.groupBy("shuffle", "label", "term", "n_term").agg(F.sum("a").alias("a"))
 
 
-def _recount_segments(
+def _recount_batches(
     shuffles: Shuffles, n_cat: np.ndarray | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """All partial counts of split terms, and of whole terms each label's best in the batch."""
-    n_labels = len(shuffles.slot_ends)
+    step = max(_CELLS_AT_ONCE // max(shuffles.n_labels, 1), 1)
     for batch in batches:
-        rows = np.repeat(np.arange(len(batch)), batch["position"].value_lengths().to_numpy())
-        positions, copies = (batch[name].flatten().to_numpy() for name in ("position", "copies"))
-        n_term = batch["n_term"].to_numpy()
-        is_split = batch["is_split"].to_numpy(zero_copy_only=False)
-        for shuffle, drawn in enumerate(shuffles.deal(positions)):
-            cells, cell_of = np.unique(rows * n_labels + drawn, return_inverse=True)
-            row, label = np.divmod(cells, n_labels)
-            a = np.bincount(cell_of, copies)
-            keep = is_split[row]
-            if n_cat is not None:
-                keep = keep | _is_best(label, a, n_term[row], n_cat[shuffle], ~keep)
-            yield pa.record_batch(
-                {
-                    "shuffle": np.full(keep.sum(), shuffle),
-                    "label": label[keep],
-                    "term": batch["term"].take(row[keep]),
-                    "n_term": n_term[row[keep]],
-                    "a": a[keep].astype(np.int64),
-                }
-            )
+        for start in range(0, len(batch), step):
+            yield from _recount_segments(shuffles, n_cat, batch.slice(start, step))
+
+
+def _recount_segments(
+    shuffles: Shuffles, n_cat: np.ndarray | None, segments: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
+    """Per shuffle: all partial counts of the split terms, and each label's best whole term."""
+    positions, copies = (segments[name].flatten().to_numpy() for name in ("position", "copies"))
+    lengths = segments["position"].value_lengths().to_numpy()
+    first_cell = np.repeat(np.arange(len(segments)) * shuffles.n_labels, lengths)
+    n_term = segments["n_term"].to_numpy()
+    is_split = segments["is_split"].to_numpy(zero_copy_only=False)
+    for shuffle, drawn in enumerate(shuffles.deal(positions)):
+        counted = np.bincount(first_cell + drawn, copies)
+        cells = np.flatnonzero(counted)
+        (row, label), a = np.divmod(cells, shuffles.n_labels), counted[cells]
+        keep = is_split[row]
+        if n_cat is not None:
+            keep = keep | _is_best(label, a, n_term[row], n_cat[shuffle], ~keep)
+        yield pa.record_batch(
+            {
+                "shuffle": np.full(keep.sum(), shuffle),
+                "label": label[keep],
+                "term": segments["term"].take(row[keep]),
+                "n_term": n_term[row[keep]],
+                "a": a[keep].astype(np.int64),
+            }
+        )
 
 
 def _is_best(

@@ -24,7 +24,8 @@ def select_by_department(
     Categories without a department are no part of the corpus.
     """
     mapping = lookup_table(departments.select("category", "department").where("department != ''"))
-    return select_terms(counts.regroup(lambda rows: rows.join(mapping, "category"), "department"), k)
+    by_department = counts.regroup(lambda rows: rows.join(mapping, "category"), "department")
+    return select_terms(by_department, k)
 
 
 def yearly_drift(corpus: Corpus, k: int = DEFAULT_K) -> DataFrame:

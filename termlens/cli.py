@@ -38,15 +38,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _select(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the best terms of JSON Lines files as a table."""
+    source = (spark, args.inputs, args.stopwords)
     if args.work_folder:
-        counts.count_then_select(
-            spark, args.inputs, args.stopwords, args.work_folder, args.output, args.k,
-            **_cleaning(args),
-        )
+        counts.count_then_select(*source, args.work_folder, args.output, args.k, **_cleaning(args))
     else:
-        result = reports.selection_from_files(
-            spark, args.inputs, args.stopwords, args.output, args.k, **_cleaning(args)
-        )
+        result = reports.selection_from_files(*source, args.output, args.k, **_cleaning(args))
         print(f"bad records: {result.bad_records}")
 
 
@@ -67,12 +63,14 @@ def _frequencies(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the best terms of a stored count table."""
-    counts.select_from_counts(files.read_counts(spark, args.counts, args.format), args.output, args.k)
+    stored = files.read_counts(spark, args.counts, args.format)
+    counts.select_from_counts(stored, args.output, args.k)
 
 
 def _table_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the text report of any labelled Parquet table."""
-    table, stopwords = spread(spark.read.parquet(*args.inputs)), files.read_stopwords(spark, args.stopwords)
+    table = spread(spark.read.parquet(*args.inputs))
+    stopwords = files.read_stopwords(spark, args.stopwords)
     reports.report_from_table(
         table, args.label, args.text, stopwords, args.output, args.k, PROFILES[args.profile]
     )

@@ -1,4 +1,4 @@
-"""Strict decoding of two fields of a JSON object.
+"""Strict decoding of some fields of a JSON object.
 
 Spark's JSON reader unwraps arrays and ignores whatever follows the first value. So the line is
 parsed as the first element of an array whose second element, the seal, holds a hash of the line.
@@ -8,17 +8,20 @@ The seal is found in second place only if the line was exactly one JSON value.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
-    "columnNameOfCorruptRecord": "unreadable",
+    "columnNameOfCorruptRecord": "_unreadable",
 }
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# How Spark's text for a JSON value that is not a string can look. It puts NaN in quotes.
+_RENDERED_VALUE = r'\A(?:[-0-9\[{"]|true\z|false\z)'
 
 
 def _seal(line: Column) -> Column:
@@ -31,26 +34,34 @@ def _misspells_infinity(line: Column) -> Column:
     return suspect & F.regexp_replace(line, _JSON_STRING, "").rlike(r"INF|\+Infinity")
 
 
-def parse_sealed(line: Column, label_field: str, text_field: str) -> Column:
-    """Parse a line once. Read the outcome with `sole_object`."""
-    fields = StructType().add(label_field, StringType()).add(text_field, VariantType())
-    schema = StructType().add("values", ArrayType(fields)).add("unreadable", StringType())
-    seal_opening = ",{" + json.dumps(label_field) + ":"
+def parse_sealed(line: Column, names: Sequence[str]) -> Column:
+    """Parse a line for the named top-level fields. Read the outcome with `sole_object`."""
+    fields = StructType([StructField(name, StringType()) for name in names])
+    schema = StructType().add("values", ArrayType(fields)).add("_unreadable", StringType())
+    seal_opening = ",{" + json.dumps(names[0]) + ":"
     sealed = F.concat(F.lit('{"values":['), line, F.lit(seal_opening), _seal(line), F.lit("}]}"))
     return F.from_json(sealed, schema, _OPTIONS)
 
 
-def sole_object(line: Column, parsed: Column, label_field: str) -> Column:
-    """The two fields as a struct, or null unless the line is exactly one JSON object.
+def sole_object(line: Column, parsed: Column, names: Sequence[str]) -> Column:
+    """The named fields as a struct, or null unless the line is exactly one JSON object.
 
-    The label is a string: any other JSON value becomes its compact text. The text is a variant,
-    so that callers can tell strings from other values.
+    Every field is a string or null: any other JSON value becomes its compact text.
     """
     values = parsed["values"]
     is_single_value = (
-        parsed["unreadable"].isNull()
+        parsed["_unreadable"].isNull()
         & (F.size(values) == 2)
-        & (F.get(values, 1)[label_field] == _seal(line))
+        & (F.get(values, 1)[names[0]] == _seal(line))
         & ~_misspells_infinity(line)
     )
     return F.when(is_single_value, F.get(values, 0))
+
+
+def was_string(line: Column, name: str, decoded: Column) -> Column:
+    """Whether a decoded field was a JSON string, such as "5" but not 5.
+
+    Only the few values that could be either are parsed again, as variants.
+    """
+    variant = F.from_json(line, StructType().add(name, VariantType()), _OPTIONS)[name]
+    return ~decoded.rlike(_RENDERED_VALUE) | F.schema_of_variant(variant).eqNullSafe("STRING")

@@ -30,5 +30,6 @@ def tally_files(
     stopwords = read_stopwords(spark, stopword_path)
     line_tally = materialize(tally_lines(scan_reviews(spark, inputs), stopwords, profile, fields))
     bad_records = count_bad_lines(line_tally)
-    log.info("skipped %d bad lines under the %s profile", bad_records, profile.name)
+    if bad_records:
+        log.warning("skipped %d bad lines under the %s profile", bad_records, profile.name)
     return JobResult(review_tally(line_tally), bad_records)

@@ -55,8 +55,7 @@ def set_bad_lines_aside(
     spark = lines.sparkSession
     outcome = F.when(has_status(profile.bad), "bad").otherwise("clean").alias("outcome")
     sorted_lines = parse_reviews(lines, fields).select("value", outcome)
-    with storage.staging_folder(spark, output_folder) as staging:
-        sorted_lines.write.partitionBy("outcome").text(f"{staging}/lines")
-        storage.move(spark, f"{staging}/lines", output_folder)
+    with storage.publishing(spark, output_folder) as draft:
+        sorted_lines.write.partitionBy("outcome").text(draft)
     clean = f"{output_folder}/outcome=clean"
     return [clean] if storage.exists(spark, clean) else []

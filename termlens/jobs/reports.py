@@ -30,7 +30,7 @@ def report_from_files(
     profile: Profile = STANDARD,
     fields: Fields = REVIEW_FIELDS,
 ) -> JobResult:
-    """Turn JSON Lines files into one text file: each category's `k` best terms, then all of them."""
+    """Turn JSON Lines files into one text file: each category's `k` best terms, then all."""
     require_absent(spark, output_path)
     tally, bad_records = tally_files(spark, inputs, stopword_path, profile, fields)
     report = render_report(select_terms(TermCounts.of_tally(tally), k))

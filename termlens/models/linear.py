@@ -44,11 +44,10 @@ class LinearModel:
     def save(self, folder: str) -> None:
         """Publish the weights, the dictionary and the stopwords together."""
         spark = self.weights.sparkSession
-        with storage.staging_folder(spark, folder) as staging:
-            self.weights.write.parquet(f"{staging}/model/weights")
-            self.dictionary.write.parquet(f"{staging}/model/dictionary")
-            word_table(spark, self.stopwords).write.parquet(f"{staging}/model/stopwords")
-            storage.move(spark, f"{staging}/model", folder)
+        with storage.publishing(spark, folder) as draft:
+            self.weights.write.parquet(f"{draft}/weights")
+            self.dictionary.write.parquet(f"{draft}/dictionary")
+            word_table(spark, self.stopwords).write.parquet(f"{draft}/stopwords")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:

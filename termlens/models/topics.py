@@ -30,7 +30,7 @@ def topic_mix(
     vocabulary_size: int = 5000,
     described_by: int = 10,
     iterations: int = 20,
-    passes: float = 3.0,
+    min_batch: int = 2000,
     seed: int = 0,
 ) -> DataFrame:
     """One row per category and topic, to find themes that cross categories.
@@ -38,8 +38,8 @@ def topic_mix(
     `share` is the topic's mean weight in the category's reviews, and `corpus_share` that in all
     reviews. `topic_terms` are its `described_by` most telling terms. The model knows the
     `vocabulary_size` most widespread terms that are not common to everything, and trains on
-    `iterations` mini-batches that add up to `passes` times the corpus. Every review with such a
-    term counts towards the shares.
+    `iterations` mini-batches of `min_batch` reviews or more, which add up to at least the whole
+    corpus. Every review with such a term counts towards the shares.
     """
     counts = corpus.counts()
     too_common = max(_COMMON_SHARE * counts.n_docs, _COMMON_REVIEWS)
@@ -55,7 +55,7 @@ def topic_mix(
         k=topics,
         optimizer="online",
         maxIter=iterations,
-        subsamplingRate=min(1.0, passes / iterations),
+        subsamplingRate=min(1.0, max(1 / iterations, min_batch / counts.n_docs)),
         learningOffset=1.0,
         seed=seed,
     ).fit(reviews)
@@ -63,6 +63,7 @@ def topic_mix(
     descriptions = _describe(model.topicsMatrix().toArray(), vocabulary, described_by)
     weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "weight")
     by_topic = Window.partitionBy("topic_no")
+    corpus_share = F.sum("weight").over(by_topic) / F.sum("reviews").over(by_topic)
     return (
         model.transform(reviews)
         .select("category", weights)
@@ -72,7 +73,7 @@ def topic_mix(
             "category",
             "topic_no",
             F.expr("weight / reviews AS share"),
-            (F.sum("weight").over(by_topic) / F.sum("reviews").over(by_topic)).alias("corpus_share"),
+            corpus_share.alias("corpus_share"),
             F.get(F.lit(descriptions), "topic_no").alias("topic_terms"),
         )
     )

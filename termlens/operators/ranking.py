@@ -12,6 +12,7 @@ from termlens.operators.materialize import materialize_observing, materialize_si
 Order = Sequence[Column | str]
 
 _SALTS = 256
+_PLACE_BITS = 33
 
 
 def _first_rows(rows: DataFrame, groups: Order, order: Order, k: int, rank: str) -> DataFrame:
@@ -35,35 +36,29 @@ def top_k(
     return _first_rows(rows, groups, order, k, rank).withColumn(rank, F.col(rank).cast("long"))
 
 
-def running_total(rows: DataFrame, order: Order, weight: Column, name: str) -> DataFrame:
-    """Add the sum of `weight` over all rows up to this one. `order` must have no ties.
+def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
+    """Materialize rows and number them without gaps. `order` must have no ties.
 
-    Rows are cut into ranges that are summed separately, then shifted by the ranges before them.
+    Sorted ranges are numbered separately, then shifted by the sizes of the ranges before them.
     """
+    # The id holds the range in its upper bits, and the place within the range in the others.
     ranged, measured = materialize_observing(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()),
-        last_range=F.max("_range"),
+        rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()),
+        has_gaps=F.expr("max(_id) >= count(*)"),
     )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.withColumn(name, F.sum(weight).over(so_far))
-    if not measured["last_range"]:
-        return summed.drop("_range")
+    if not measured["has_gaps"]:
+        return ranged.select(*rows.columns, (F.col("_id") + first).alias(name))
 
+    ranged = ranged.withColumn("_range", F.shiftright("_id", _PLACE_BITS))
     # One row per shuffle partition, however many rows there are.
-    totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_total"))
-    before = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
-    offsets = totals.select("_range", before.alias("_offset"))
-    return summed.join(F.broadcast(offsets), "_range").select(
-        *rows.columns, (F.col(name) + F.col("_offset")).alias(name)
+    ranges = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+    last_number = F.sum("size").over(Window.orderBy("_range")) + (first - 1)
+    shifts = ranges.select("_range", (last_number - F.col("last_id")).alias("_shift"))
+    return ranged.join(F.broadcast(shifts), "_range").select(
+        *rows.columns, F.expr("_id + _shift").alias(name)
     )
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
-    """Number all rows without gaps. `order` must have no ties."""
-    numbered = running_total(rows, order, F.lit(1), name)
-    return numbered.withColumn(name, F.col(name) + (first - 1))
-
-
 def for_every_label(rows: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """Repeat each row for every row of `labels`, which is unique in `label`.
 

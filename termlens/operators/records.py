@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.evaluation import computed_once
-from termlens.functions.json_fields import parse_sealed, sole_object
+from termlens.functions.json_fields import parse_sealed, sole_object, was_string
 from termlens.operators.joins import join_summary
 from termlens.operators.materialize import materialize
 from termlens.profiles import EMPTY, FREQUENCY, MALFORMED, MISSING, OK, STANDARD, Profile
@@ -38,21 +38,19 @@ def parse_reviews(lines: DataFrame, fields: Fields = REVIEW_FIELDS) -> DataFrame
     `missing` if a field is absent or null, `malformed` if the text is no string, `empty` if a
     field is '', else `ok`. Category and text are null unless the status is `ok` or `empty`.
     """
-    line, record = F.col("value"), F.col("_record")
-    parsed = parse_sealed(line, fields.label, fields.text)
-    label, text_value = record[fields.label], record[fields.text]
-    text = text_value.try_cast("string")
+    line, record, names = F.col("value"), F.col("_record"), [fields.label, fields.text]
+    label, text = record[fields.label], record[fields.text]
     status = (
         F.when(record.isNull(), MALFORMED)
-        .when(label.isNull() | text_value.isNull() | F.is_variant_null(text_value), MISSING)
-        .when(F.schema_of_variant(text_value) != "STRING", MALFORMED)
+        .when(label.isNull() | text.isNull(), MISSING)
+        .when(~was_string(line, fields.text, text), MALFORMED)
         .when((label == "") | (text == ""), EMPTY)
         .otherwise(OK)
     )
     is_decoded = has_status([OK, EMPTY])
     return (
-        lines.withColumn("_parsed", computed_once(parsed))
-        .withColumn("_record", sole_object(line, F.col("_parsed"), fields.label))
+        lines.withColumn("_parsed", parse_sealed(line, names))
+        .withColumn("_record", sole_object(line, F.col("_parsed"), names))
         .withColumn("status", computed_once(status))
         .withColumns({"category": F.when(is_decoded, label), "text": F.when(is_decoded, text)})
         .drop("_parsed", "_record")

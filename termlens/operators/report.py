@@ -5,11 +5,12 @@ These steps see at most k rows per category, whatever the size of the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.text import six_decimals
 from termlens.operators.materialize import materialize
+from termlens.operators.ranking import number_rows
 
 REPORT_SCHEMA = "line_no BIGINT, section INT, category STRING, line STRING"
 
@@ -32,13 +33,11 @@ def assemble_report(categories: DataFrame, dictionary: DataFrame) -> DataFrame:
     lines = categories.withColumn("section", F.lit(0)).unionByName(
         dictionary.withColumn("section", F.lit(1)), allowMissingColumns=True
     )
-    line_no = F.row_number().over(Window.orderBy("section", "category")).cast("long")
-    return lines.select(line_no.alias("line_no"), "section", "category", "line")
+    numbered = number_rows(lines, ["section", "category"], "line_no")
+    return numbered.select("line_no", "section", "category", "line")
 
 
 def render_report(selected: DataFrame, distinct: bool = False) -> DataFrame:
     """The whole report of a selection, computed once so that it can be both written and read."""
     selected = materialize(selected)
-    return materialize(
-        assemble_report(category_lines(selected), dictionary_line(selected, distinct))
-    )
+    return assemble_report(category_lines(selected), dictionary_line(selected, distinct))

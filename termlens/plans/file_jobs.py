@@ -10,41 +10,43 @@ from termlens.jobs.reports import report_from_files, report_from_table, selectio
 from termlens.operators.joins import spread
 from termlens.operators.records import Fields
 from termlens.profiles import REPORT
-from termlens.sources.replay import export_lines
 from termlens.sources.storage import folder_or_scratch
 from termlens.sources.tables import DOCUMENT_STOPWORDS, Warehouse
 
 
-def _export_inputs(spark: SparkSession, tables: str) -> tuple[str, str]:
+def _export_inputs(spark: SparkSession, tables: str, store: str) -> tuple[str, str]:
     """The paths of the review lines and of the stopword list, as text files."""
     warehouse = Warehouse(spark, tables)
-    return export_lines(warehouse.lines()), export_lines(warehouse.lines("stopword_lines"))
+    return warehouse.export("review_lines", store), warehouse.export("stopword_lines", store)
 
 
 def chi_square_report_job(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """The text report of the review lines: each category's 75 best terms, then all of them."""
-    output = f"{folder_or_scratch(spark, store)}/report.txt"
-    return report_from_files(spark, *_export_inputs(spark, tables), output).rows
+    store = folder_or_scratch(spark, store)
+    inputs, stopwords = _export_inputs(spark, tables, store)
+    return report_from_files(spark, inputs, stopwords, f"{store}/report.txt").rows
 
 
 def report_profile_job(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """The text report under the report profile, which keeps empty reviews and single letters."""
-    output = f"{folder_or_scratch(spark, store)}/report.txt"
-    return report_from_files(spark, *_export_inputs(spark, tables), output, profile=REPORT).rows
+    store = folder_or_scratch(spark, store)
+    inputs, stopwords = _export_inputs(spark, tables, store)
+    return report_from_files(spark, inputs, stopwords, f"{store}/report.txt", profile=REPORT).rows
 
 
 def document_count_job(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """The stored count table of the review lines."""
-    output = f"{folder_or_scratch(spark, store)}/counts"
-    return count_documents(spark, *_export_inputs(spark, tables), output).rows
+    store = folder_or_scratch(spark, store)
+    inputs, stopwords = _export_inputs(spark, tables, store)
+    return count_documents(spark, inputs, stopwords, f"{store}/counts").rows
 
 
 def term_frequency_job(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Occurrences per category and term, from a strict run after bad lines are set aside."""
     warehouse, store = Warehouse(spark, tables), folder_or_scratch(spark, store)
     clean = set_bad_lines_aside(warehouse.lines(), f"{store}/lines")
-    stopword_path = export_lines(warehouse.lines("stopword_lines"))
-    return count_occurrences(spark, clean, stopword_path, f"{store}/frequencies")
+    stopwords = warehouse.export("stopword_lines", store)
+    return count_occurrences(spark, clean, stopwords, f"{store}/frequencies")
 
 
 def resume_scoring_from_counts(
@@ -52,16 +54,18 @@ def resume_scoring_from_counts(
 ) -> DataFrame:
     """The selection of the review lines, made in two stages around a stored count table."""
     store = folder_or_scratch(spark, store)
-    return count_then_select(spark, *_export_inputs(spark, tables), store, f"{store}/selection")
+    inputs, stopwords = _export_inputs(spark, tables, store)
+    return count_then_select(spark, inputs, stopwords, store, f"{store}/selection")
 
 
 def top_terms_from_chosen_fields(
     spark: SparkSession, tables: str, store: str | None = None
 ) -> DataFrame:
     """The headline words that mark each star rating in the review lines."""
-    output = f"{folder_or_scratch(spark, store)}/selection"
+    store = folder_or_scratch(spark, store)
+    inputs, stopwords = _export_inputs(spark, tables, store)
     fields = Fields(label="rating", text="summary")
-    return selection_from_files(spark, *_export_inputs(spark, tables), output, fields=fields).rows
+    return selection_from_files(spark, inputs, stopwords, f"{store}/selection", fields=fields).rows
 
 
 def labelled_table_report(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ SIGNED_TOP_TERMS = f"""
         LEFT JOIN pairs USING (category, term)
     ),
     signed AS (
-        SELECT *, {parts.CHI2} AS chi2, IF(a * n_docs > n_term * n_cat, 'over', 'under') AS direction
+        SELECT *, {parts.CHI2} AS chi2,
+            IF(a * n_docs > n_term * n_cat, 'over', 'under') AS direction
         FROM grid WHERE a * n_docs != n_term * n_cat
     )
     SELECT category, direction,
@@ -42,7 +43,8 @@ TOP_TERMS_BY_INFORMATION_GAIN = f"""
         FROM scores
     ),
     gains AS (
-        SELECT category, term, greatest(sum(observed / n_docs * log2(observed / expected)), 0) AS gain
+        SELECT category, term,
+            greatest(sum(observed / n_docs * log2(observed / expected)), 0) AS gain
         FROM cells WHERE observed > 0 GROUP BY ALL
     )
     SELECT category, row_number() OVER (
@@ -60,7 +62,8 @@ CORPUS_WIDE_TERM_SELECTION = f"""
     ),
     totals AS (
         SELECT term, n_term, coalesce(sum(
-            (observed - expected) ** 2 * (1 / expected + 1 / nullif(n_cat - expected, 0))), 0) AS chi2
+            (observed - expected) ** 2 * (1 / expected + 1 / nullif(n_cat - expected, 0))
+        ), 0) AS chi2
         FROM grid GROUP BY ALL
     )
     SELECT row_number() OVER (ORDER BY round(chi2, 6) DESC, term) AS rank, term, n_term, chi2

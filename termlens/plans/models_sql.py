@@ -38,7 +38,9 @@ def _predictions(reviews: str) -> str:
     )"""
 
 
-_UNFILED = "SELECT review_id, review_text AS text FROM reviews WHERE coalesce(category, '') = '' AND text != ''"
+_UNFILED = """
+    SELECT review_id, review_text AS text FROM reviews
+    WHERE coalesce(category, '') = '' AND text != ''"""
 _TRAINING = f"{parts.REVIEWS} AND review_id % 5 != 0"
 _HELD_OUT = f"{parts.REVIEWS} AND review_id % 5 = 0"
 

@@ -14,7 +14,8 @@ _WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
 _TOKENS = {
     "standard": rf"""[lower(piece) FOR piece IN
-        regexp_split_to_array(text, '[{_PUNCTUATION}\\0-9{_WHITE_SPACE}]+') IF length(piece) > 1]""",
+        regexp_split_to_array(text, '[{_PUNCTUATION}\\0-9{_WHITE_SPACE}]+')
+        IF length(piece) > 1]""",
     "report": rf"""[piece FOR piece IN
         regexp_split_to_array(lower(text), '[{_PUNCTUATION}\p{{Nd}} \t]+') IF piece != '']""",
     "frequency": rf"""[piece FOR piece IN

@@ -48,7 +48,8 @@ TERM_BURSTS = f"""
         SELECT now.review_month, now.term, now.n AS a, coalesce(earlier.n, 0) AS n_previous,
             a + n_previous AS n_term, month.size AS n_cat, month.size + month_before.size AS n_docs
         FROM uses AS now JOIN months AS month USING (review_month)
-        JOIN months AS month_before ON month_before.review_month = now.review_month - INTERVAL 1 MONTH
+        JOIN months AS month_before
+            ON month_before.review_month = now.review_month - INTERVAL 1 MONTH
         LEFT JOIN uses AS earlier
             ON earlier.review_month = month_before.review_month AND earlier.term = now.term
     )

@@ -12,21 +12,15 @@ from termlens.stores.counts import ARCHIVE, CountStore
 from termlens.stores.monthly import MonthlyCounts
 from termlens.stores.reviews import CountedReviews, ReviewStore
 
-# A backlog of files is merged in this many loads, so that a stop loses only one of them.
-_LOADS = 2
-
 
 def merge_new_lines_into_counts(
     spark: SparkSession, tables: str, store: str | None = None
 ) -> DataFrame:
     """The archive's stored count table before and after the delivered files are merged in."""
     warehouse = Warehouse(spark, tables)
-    archive, lines = warehouse.reviews(), spread(warehouse.lines())
-    counts = CountStore(spark, folder_or_scratch(spark, store))
+    archive, counts = warehouse.reviews(), CountStore(spark, folder_or_scratch(spark, store))
     counts.start_from(archive)
-    load_of_file = F.pmod(F.xxhash64("file_name"), F.lit(_LOADS))
-    for load in range(_LOADS):
-        counts.merge_files(lines.where(load_of_file == load), archive.stopwords)
+    counts.merge_backlog(spread(warehouse.lines()), archive.stopwords)
     return counts.compare_with(ARCHIVE)
 
 
@@ -60,6 +54,7 @@ def refresh_monthly_counts(spark: SparkSession, tables: str, store: str | None =
     # Loads are numbered by arrival month. The first catches up on all months before the latest.
     loaded_through = monthly.table.latest() or ARCHIVE
     if loaded_through < latest - 1:
-        monthly.load(latest - 1, corpus.where(arrival_month.between(loaded_through + 1, latest - 1)))
+        earlier = arrival_month.between(loaded_through + 1, latest - 1)
+        monthly.load(latest - 1, corpus.where(earlier))
     monthly.load(latest, corpus.where(arrival_month == latest))
     return monthly.written_by(latest)

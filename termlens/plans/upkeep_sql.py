@@ -33,7 +33,8 @@ EDITED_REVIEWS = """
     FROM winners WHERE edit_kind = 'upsert'"""
 
 COMPLETE_EDITED_REVIEWS = f"""
-    SELECT category, review_text AS text FROM ({EDITED_REVIEWS}) WHERE category != '' AND text != ''"""
+    SELECT category, review_text AS text FROM ({EDITED_REVIEWS})
+    WHERE category != '' AND text != ''"""
 
 _DISTINCT_REVIEWS = f"SELECT DISTINCT * FROM ({parts.REVIEWS})"
 

@@ -10,7 +10,6 @@ from termlens.corpus import Corpus
 from termlens.operators.cleaning import stopword_entries
 from termlens.profiles import FREQUENCY, REPORT, STANDARD
 from termlens.sources.files import scan_stopword_lines
-from termlens.sources.replay import export_lines
 from termlens.sources.storage import folder_or_scratch
 from termlens.sources.tables import Warehouse
 from termlens.stores.index import write_index
@@ -53,11 +52,12 @@ def most_frequent_terms(spark: SparkSession, tables: str) -> DataFrame:
     return vocabulary.most_frequent_terms(Warehouse(spark, tables).reviews(FREQUENCY))
 
 
-def stopword_usage(spark: SparkSession, tables: str) -> DataFrame:
+def stopword_usage(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """How much each entry of the stopword file removes from the archive."""
     warehouse = Warehouse(spark, tables)
-    lines = scan_stopword_lines(spark, export_lines(warehouse.lines("stopword_lines")))
-    return vocabulary.stopword_usage(warehouse.reviews(), stopword_entries(lines))
+    path = warehouse.export("stopword_lines", folder_or_scratch(spark, store))
+    entries = stopword_entries(scan_stopword_lines(spark, path))
+    return vocabulary.stopword_usage(warehouse.reviews(), entries)
 
 
 def stopword_candidates(spark: SparkSession, tables: str) -> DataFrame:

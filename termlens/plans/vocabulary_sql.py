@@ -7,7 +7,8 @@ def _term_lists(source: str, profile: str, terms: str, name: str) -> str:
     return f"""
     WITH {parts.cleaned(f"SELECT DISTINCT review_id, category, text FROM ({source})", profile)},
     lists AS (SELECT doc, {terms} AS terms FROM occurrences GROUP BY doc)
-    SELECT review_id, category, coalesce(terms, []) AS {name} FROM docs LEFT JOIN lists USING (doc)"""
+    SELECT review_id, category, coalesce(terms, []) AS {name}
+    FROM docs LEFT JOIN lists USING (doc)"""
 
 
 _TERM_SET = "list(DISTINCT term ORDER BY term)"

@@ -49,9 +49,8 @@ def write_table(
     if table_format not in TABLE_FORMATS:
         raise ValueError(f"format must be one of {TABLE_FORMATS}, not {table_format!r}")
     spark = rows.sparkSession
-    with storage.staging_folder(spark, path) as staging:
-        rows.write.save(f"{staging}/table", table_format, partitionBy=list(partition_by))
-        storage.move(spark, f"{staging}/table", path)
+    with storage.publishing(spark, path) as draft:
+        rows.write.save(draft, table_format, partitionBy=list(partition_by))
     return spark.read.load(path, table_format, rows.schema).select(*rows.columns)
 
 
@@ -69,10 +68,9 @@ def write_report(report: DataFrame, path: str) -> None:
     """Publish a report as one text file, with line breaks and backslashes in terms escaped."""
     spark = report.sparkSession
     ordered = report.repartition(1).sortWithinPartitions("line_no")
-    with storage.staging_folder(spark, path) as staging:
-        folder = f"{staging}/report"
-        ordered.select(escape_line_breaks(F.col("line"))).write.option(
-            "maxRecordsPerFile", 0
-        ).text(folder, compression="none")
+    writer = ordered.select(escape_line_breaks(F.col("line"))).write
+    with storage.publishing(spark, path) as draft:
+        folder = f"{draft}-parts"
+        writer.option("maxRecordsPerFile", 0).text(folder, compression="none")
         (part,) = (name for name in storage.children(spark, folder) if name.startswith("part-"))
-        storage.move(spark, f"{folder}/{part}", path)
+        storage.move(spark, f"{folder}/{part}", draft)

@@ -1,13 +1,13 @@
 """Turning stored tables back into files, to rerun a file job or backfill a stream from them.
 
-Rows are passed on verbatim.
+Rows are passed on verbatim. Files are written once, so a stopped run finds them again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.sources import storage
@@ -15,31 +15,37 @@ from termlens.sources import storage
 DEFAULT_DELIVERIES = 3
 
 
-def export_lines(lines: DataFrame) -> str:
-    """Write the `value` column as text files in a scratch folder, and return their path."""
-    path = f"{storage.scratch_folder(lines.sparkSession, 'export')}/lines"
-    lines.select("value").write.text(path)
+def export_lines(lines: DataFrame, path: str) -> str:
+    """Write the `value` column as text files, unless `path` exists already, and return `path`."""
+    if not storage.exists(lines.sparkSession, path):
+        with storage.publishing(lines.sparkSession, path) as draft:
+            lines.select("value").write.text(draft)
     return path
 
 
+def delivery_number(rows: DataFrame, deliveries: int) -> Column:
+    """Numbers from 0 that cut rows into parts of about equal size, in the order of `arrived_at`."""
+    arrival = F.unix_micros(F.col("arrived_at").cast("timestamp"))
+    fractions = [step / deliveries for step in range(1, deliveries + 1)]
+    cutoffs = rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or []
+    return sum(((arrival > cutoff).cast("int") for cutoff in cutoffs[:-1]), F.lit(0))
+
+
 def deliver_by_arrival(
     rows: DataFrame, inbox: str, file_format: str, deliveries: int = DEFAULT_DELIVERIES
 ) -> Iterator[str]:
-    """Drop rows into `inbox` in deliveries of about equal size, in the order of `arrived_at`.
+    """Drop rows into `inbox`, one delivery per step of the iterator, which yields its subfolder.
 
-    Each step of the iterator adds one subfolder and yields its path. The format `text` writes
-    only the `value` column.
+    The others wait in a folder beside the inbox, from which a later call goes on. The format
+    `text` writes only the `value` column.
     """
-    spark = rows.sparkSession
-    arrival = F.unix_micros(F.col("arrived_at").cast("timestamp"))
-    fractions = [step / deliveries for step in range(1, deliveries + 1)]
-    cutoffs = rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or []
-    delivery = sum(((arrival > cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
+    spark, waiting = rows.sparkSession, f"{inbox}-waiting"
+    if not storage.exists(spark, waiting):
+        payload = ["value"] if file_format == "text" else rows.columns
+        delivery = F.format_string("%06d", delivery_number(rows, deliveries)).alias("delivery")
+        with storage.publishing(spark, waiting) as draft:
+            rows.select(*payload, delivery).write.save(draft, file_format, partitionBy="delivery")
 
-    waiting = f"{storage.scratch_folder(spark, 'deliveries')}/waiting"
-    payload = ["value"] if file_format == "text" else rows.columns
-    numbered = rows.select(*payload, F.format_string("%06d", delivery).alias("delivery"))
-    numbered.write.save(waiting, file_format, partitionBy="delivery")
     for name in storage.children(spark, waiting):
         if name.startswith("delivery="):
             target = f"{inbox}/{name.replace('=', '-')}"

@@ -49,17 +49,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, target: str) -> Iterator[str]:
-    """A new hidden folder beside `target`, in which to finish an output before moving it there.
+def publishing(spark: SparkSession, target: str) -> Iterator[str]:
+    """A path at which to write an output, which is moved to `target` if all goes well.
 
-    Whatever is left in the folder afterwards is removed with it.
+    The path lies in a new hidden folder beside `target`, which is removed afterwards either way.
     """
     require_absent(spark, target)
     folder = posixpath.join(posixpath.dirname(target.rstrip("/")), f"_staging-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     try:
-        yield folder
+        yield f"{folder}/draft"
+        move(spark, f"{folder}/draft", target)
     finally:
         file_system.delete(location, True)
 

@@ -11,6 +11,7 @@ from termlens.operators.cleaning import stopword_entries
 from termlens.operators.joins import spread
 from termlens.operators.wordlists import WordList, word_list
 from termlens.profiles import STANDARD, Profile
+from termlens.sources.replay import export_lines
 
 # English function words that are ignored in the general `documents` table.
 DOCUMENT_STOPWORDS = frozenset("the and of is on it by for with as this are".split())
@@ -31,6 +32,10 @@ class Warehouse:
         """A table of raw lines, with the line as `value`."""
         return self.table(name).withColumnRenamed("raw_line", "value")
 
+    def export(self, name: str, folder: str) -> str:
+        """Write a table of raw lines as text files below `folder`, and return their path."""
+        return export_lines(self.lines(name), f"{folder}/{name}")
+
     def stopwords(self) -> WordList:
         """The stopword list for reviews."""
         return word_list(stopword_entries(self.lines("stopword_lines")))

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from termlens.sources import storage
+from termlens.sources.local import local_table
 
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -52,8 +53,11 @@ class VersionedTable:
 
     def read(self, versions: Iterable[int]) -> DataFrame:
         """The rows of some complete versions together; no rows for none."""
-        folders = self.versions()
-        return self.spark.read.schema(self.schema).parquet(*(folders[v] for v in versions))
+        complete = self.versions()
+        folders = [complete[version] for version in versions]
+        if not folders:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read_latest(self) -> DataFrame:
         """The rows of the highest complete version; no rows before the first."""

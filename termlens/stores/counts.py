@@ -13,6 +13,7 @@ from termlens.operators.line_counting import count_bad_lines, review_tally, tall
 from termlens.operators.materialize import materialize_sized
 from termlens.operators.wordlists import WordList
 from termlens.profiles import STANDARD, Profile
+from termlens.sources.replay import delivery_number
 from termlens.sources.versions import Ledger, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,16 @@ class CountStore:
         new_lines = lines.join(new_files.lookup, "file_name", "left_semi")
         self.ledger.append(version, tally_lines(new_lines, stopwords, profile))
 
+    def merge_backlog(self, lines: DataFrame, stopwords: WordList = (), loads: int = 2) -> None:
+        """Merge many files in a few loads by `arrived_at`, so that a stop loses only one load."""
+        files = materialize_sized(
+            lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+        )
+        load_of_file = delivery_number(files.rows, loads)
+        for load in range(loads):
+            due = files.lookup.where(load_of_file == load)
+            self.merge_files(lines.join(due, "file_name", "left_semi"), stopwords)
+
     def count_table(self) -> DataFrame:
         """The current counts of all four kinds."""
         return count_table(review_tally(self.ledger.uncombined())).where("n != 0")

@@ -10,7 +10,9 @@ from termlens.operators.joins import shuffle_partitions
 from termlens.sources.files import write_table
 
 _LAYOUT = ("buckets", "bucket")
-_SCHEMA = "term STRING, review_id BIGINT, category STRING, occurrences BIGINT, buckets INT, bucket INT"
+_SCHEMA = (
+    "term STRING, review_id BIGINT, category STRING, occurrences BIGINT, buckets INT, bucket INT"
+)
 
 
 def _bucket_of(term: Column) -> Column:

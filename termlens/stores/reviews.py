@@ -22,6 +22,9 @@ from termlens.stores.counts import ARCHIVE, CountStore
 _REVIEW_SCHEMA = "review_id BIGINT, category STRING, review_text STRING"
 _CHANGE_SCHEMA = f"""{_REVIEW_SCHEMA}, edited_at TIMESTAMP_NTZ, edit_id BIGINT, is_deleted BOOLEAN,
     is_archived BOOLEAN, replaced STRUCT<category: STRING, review_text: STRING>"""
+# A change takes the replaced review out of the counts, and puts the new one in.
+_OUT_AND_IN = """stack(2, replaced.category, replaced.review_text, -1, category, review_text, 1)
+    AS (category, review_text, sign)"""
 
 
 def _latest(edits: DataFrame) -> DataFrame:
@@ -62,10 +65,11 @@ class ReviewStore:
         ids = lookup_table(winners.select("review_id"))
         content, stamp = F.struct("category", "review_text"), F.struct("edited_at", "edit_id")
         archived = self.archive.read_latest().join(ids, "review_id", "left_semi")
+        original = archived.select("review_id", content.alias("archived"))
         logged = _latest(self.changes.uncombined().join(ids, "review_id", "left_semi"))
         last_change = logged.select("review_id", content.alias("logged"), stamp.alias("last_stamp"))
         changes, measured = materialize_observing(
-            winners.join(archived.select("review_id", content.alias("archived")), "review_id", "left")
+            winners.join(original, "review_id", "left")
             .join(last_change, "review_id", "left")
             .where(F.col("last_stamp").isNull() | (stamp > F.col("last_stamp")))
             .selectExpr(
@@ -115,10 +119,7 @@ class CountedReviews:
         log, counted = self.reviews.changes.increments, self.counts.ledger.increments.versions()
         for version in log.versions():
             if version not in counted:
-                signed = log.read([version]).selectExpr(
-                    """stack(2, replaced.category, replaced.review_text, -1, category, review_text, 1)
-                       AS (category, review_text, sign)"""
-                )
+                signed = log.read([version]).selectExpr(_OUT_AND_IN)
                 correction = self._corpus(signed).tally(weight="sign")
                 self.counts.ledger.append(version, correction.where("n != 0"))
 

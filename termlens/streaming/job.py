@@ -12,8 +12,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termlens.sources import storage
 from termlens.sources.replay import DEFAULT_DELIVERIES, deliver_by_arrival
-from termlens.sources.storage import require_absent
 
 LINE_SCHEMA = "line_id BIGINT, arrived_at TIMESTAMP_NTZ, raw_line STRING"
 REVIEW_SCHEMA = (
@@ -65,13 +65,19 @@ class StreamJob(ABC):
             .start()
         )
 
+    def catch_up(self, inbox: str) -> None:
+        """Take in the files below a folder that the job has not seen yet, and wait for that."""
+        self.start(self.watch(inbox)).awaitTermination()
+
     def backfill(self, history: DataFrame, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
-        """Run a new job over a stored table in the order of `arrived_at`, and return its result.
+        """Run the job over a stored table in the order of `arrived_at`, and return its result.
 
-        The rows are delivered to the job's subfolder `inbox`, from which it can go on live.
+        The rows are delivered to the job's subfolder `inbox`, from which it can go on live. A
+        stopped backfill goes on where it was when it is called again.
         """
         inbox = f"{self.folder}/inbox"
-        require_absent(self.spark, inbox)
+        if storage.exists(self.spark, inbox):
+            self.catch_up(inbox)
         for _ in deliver_by_arrival(history, inbox, self.input_format, deliveries):
-            self.start(self.watch(inbox)).awaitTermination()
+            self.catch_up(inbox)
         return self.result()

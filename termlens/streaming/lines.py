@@ -78,7 +78,8 @@ class NewTermStream(StreamJob):
     def update(self, batch: DataFrame, version: int) -> None:
         postings = Corpus(reject_malformed(_parse(spread(batch))), self.stopwords).postings()
         first_seen = "struct(arrived_at, line_id, category) AS first_seen"
-        seen = materialize(_first_sightings(postings.selectExpr("term", first_seen, "1 AS n_lines")))
+        sightings = postings.selectExpr("term", first_seen, "1 AS n_lines")
+        seen = materialize(_first_sightings(sightings))
         # The archive's vocabulary is narrowed to the batch's terms where it lies, not shuffled.
         batch_terms = lookup_table(seen.select("term"))
         known = self.known.read_latest().join(batch_terms, "term", "left_semi")

@@ -37,7 +37,8 @@ class MonthlyFrequencyStream(StreamJob):
         self.frequencies = Ledger(spark, f"{folder}/frequencies", schema, _add_frequencies)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        corpus = Corpus.from_table(spread(batch), "category", "review_text", self.stopwords, FREQUENCY)
+        reviews = spread(batch)
+        corpus = Corpus.from_table(reviews, "category", "review_text", self.stopwords, FREQUENCY)
         is_late = F.expr("IF(trunc(date(arrived_at), 'month') > review_month, 1, 0)")
         occurrences = corpus.by_month().keyed_by("late_tf", is_late).occurrences()
         self.frequencies.append(version, _add_frequencies(occurrences.withColumn("tf", F.lit(1))))

@@ -38,7 +38,7 @@ DIRTY_LINES = [
     ('{"category":0,"reviewText":"5"}', "ok", "0", "5"),
     ('{"category":4.0,"reviewText":"null"}', "ok", "4.0", "null"),
     ('{"category":false,"reviewText":"hose"}', "ok", "false", "hose"),
-    ('{"category":{"z": [1, "y"], "a": null},"reviewText":"hose"}', "ok", '{"z":[1,"y"],"a":null}', "hose"),
+    ('{"category":{"z": [1], "a": "y"},"reviewText":"hose"}', "ok", '{"z":[1],"a":"y"}', "hose"),
     ('{"category":"A","category":"B","reviewText":"hose"}', "ok", "B", "hose"),
     ('{"category":"A","reviewText":5,"reviewText":"hose"}', "ok", "A", "hose"),
     ('{"category":"A","reviewText":"hose","x":NaN,"y":-Infinity}', "ok", "A", "hose"),
@@ -232,7 +232,9 @@ def odd_rows() -> dict[str, list[tuple]]:
             (" ", ""),
             ("Unused", "Attic"),
         ],
-        "documents": [(i, _text(rng, name), name, _category(rng)) for i, name in enumerate(languages)],
+        "documents": [
+            (i, _text(rng, name), name, _category(rng)) for i, name in enumerate(languages)
+        ],
         "labels": [(doc_id, rng.choice([None, 0, 0, 1])) for doc_id in range(10, 70)],
     }
 

@@ -51,7 +51,8 @@ def test_signed_selection_finds_the_unused_terms(spark, k):
                 for term, a, n_term in tables
                 if sign * (a * len(reviews) - n_term * n_cat) > 0
             ]
-            expected += [(category, direction, r, t, a, chi2) for r, (chi2, t, a) in best(candidates, k)]
+            for rank, (chi2, term, a) in best(candidates, k):
+                expected.append((category, direction, rank, term, a, chi2))
     assert_rows(contrasts.select_signed(corpus_of(spark, reviews).counts(), k), expected)
 
 

@@ -92,7 +92,8 @@ def test_texts_split_elsewhere_can_be_filtered_and_folded(spark):
 def test_adjacent_pairs(spark):
     rows = [([],), (["a"],), (["a", "b", "a"],)]
     tokenized = local_table(spark, rows, "tokens ARRAY<STRING>")
-    assert_rows(tokenized.select(adjacent_pairs(F.col("tokens"))), [([],), ([],), (["a b", "b a"],)])
+    phrases = tokenized.select(adjacent_pairs(F.col("tokens")))
+    assert_rows(phrases, [([],), ([],), (["a b", "b a"],)])
 
 
 def test_stopword_files_are_stripped_and_folded(spark, tmp_path, either_size):

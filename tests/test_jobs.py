@@ -93,7 +93,8 @@ def test_the_strict_job_publishes_nothing_until_bad_lines_are_set_aside(spark, i
 
 def test_scoring_resumes_from_complete_counts_only(spark, shop, tmp_path, stopwords, out):
     def run(output, stopword_path=stopwords):
-        return counts.count_then_select(spark, path, stopword_path, f"{out}/work", f"{out}/{output}")
+        folders = f"{out}/work", f"{out}/{output}"
+        return counts.count_then_select(spark, path, stopword_path, *folders)
 
     path = write_lines(tmp_path / "a.jsonl", SHOP_LINES)
     expected = shop.select_terms().collect()

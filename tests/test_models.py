@@ -40,7 +40,7 @@ def test_probabilities_survive_very_long_texts_and_ties_go_to_the_first(spark, e
 
 
 def test_held_out_reviews_reach_neither_selection_nor_model(spark, tmp_path):
-    corpus = corpus_of(spark, [("A", "aa"), ("A", "aa"), ("A", "aa"), ("B", "bb"), ("Hidden", "hh")])
+    corpus = corpus_of(spark, [("A", "aa")] * 3 + [("B", "bb"), ("Hidden", "hh")])
     predictions, accuracy = evaluation.evaluate_classifier(corpus, f"{tmp_path}/model")
     assert_rows(predictions, [(5, "Hidden", "A")])
     assert accuracy == 0
@@ -57,7 +57,8 @@ def test_one_category_or_no_terms_still_give_a_prediction(spark, tmp_path, train
 def test_the_classifier_keeps_up_with_naive_bayes(spark, sample_tables, tmp_path):
     corpus = Warehouse(spark, sample_tables).reviews()
     predictions, accuracy = evaluation.evaluate_classifier(corpus, f"{tmp_path}/model")
-    assert accuracy == pytest.approx(np.mean([r.predicted == r.category for r in predictions.collect()]))
+    is_right = [row.predicted == row.category for row in predictions.collect()]
+    assert accuracy == pytest.approx(np.mean(is_right))
     assert accuracy >= 0.9 * evaluation.tune_dictionary_size(corpus, [75]).first().accuracy
 
 
@@ -66,7 +67,8 @@ def test_the_classifier_answers_once_for_every_held_out_review(spark, odd_tables
     found = models.classify_held_out_reviews(spark, odd_tables)
     held_out = {(r.review_id, r.category) for r in reviews if r.review_id % 5 == 0}
     assert_rows(found.select("review_id", "category"), held_out)
-    assert {row.predicted for row in found.collect()} <= {r.category for r in reviews if r.review_id % 5}
+    trained = {r.category for r in reviews if r.review_id % 5}
+    assert {row.predicted for row in found.collect()} <= trained
 
 
 def test_polarity_ranks_favourable_reviews_above_others(spark, sample_tables, tmp_path):
@@ -87,7 +89,8 @@ def test_polarity_scores_every_clearly_rated_held_out_review(spark, odd_tables):
         for r in brute_force.table(odd_tables, "reviews")
         if r.review_id % 5 == 0 and r.rating in (1, 2, 4, 5) and r.review_text
     }
-    assert_rows(found.selectExpr("review_id", "favourable", "probability BETWEEN 0 AND 1"), expected)
+    in_range = found.selectExpr("review_id", "favourable", "probability BETWEEN 0 AND 1")
+    assert_rows(in_range, expected)
 
 
 def test_clusters_are_settled_and_named_by_their_best_terms(spark, tables):

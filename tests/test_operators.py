@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement, pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termlens.operators import joins, matrix
 from termlens.operators.graph import connected_components
 from termlens.operators.materialize import collect_bounded, materialize_sized
-from termlens.operators.ranking import for_every_label, number_rows, running_total, top_k
+from termlens.operators.ranking import for_every_label, number_rows, top_k
 from termlens.sources.local import local_table
 from termlens.sources.storage import scratch_folder, shared_folder
 from tests.helpers import assert_rows, physical_plan, session_settings
@@ -29,12 +29,10 @@ def test_top_k_needs_a_positive_k(spark):
         top_k(spark.range(3), ["id"], ["id"], 0)
 
 
-def test_numbering_and_running_totals_span_partitions(spark, either_size):
+def test_numbering_spans_partitions(spark, either_size):
     values = random.Random(1).sample(range(10_000), 500)
     rows, ordered = local_table(spark, zip(values), "value BIGINT"), sorted(values, reverse=True)
-    order = [F.desc("value")]
-    assert_rows(number_rows(rows, order, "number", first=0), zip(ordered, range(500)))
-    assert_rows(running_total(rows, order, F.col("value"), "sum"), zip(ordered, accumulate(ordered)))
+    assert_rows(number_rows(rows, [F.desc("value")], "number", first=0), zip(ordered, range(500)))
 
 
 def test_a_grid_needs_no_nested_loop(spark):

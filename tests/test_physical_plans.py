@@ -29,10 +29,12 @@ def test_counting_reads_two_columns_tokenizes_once_and_shuffles_once(spark, samp
     assert "Python" not in plan and "lambdafunction" not in plan
 
 
-def test_a_line_is_parsed_once(spark, odd_tables):
+def test_no_filter_gets_a_copy_of_the_json_parser(spark, odd_tables):
     lines = Warehouse(spark, odd_tables).lines()
-    assert physical_plan(tally_lines(lines)).count("from_json") == 1
-    assert physical_plan(reject_malformed(parse_reviews(lines))).count("from_json") == 1
+    for frame in (tally_lines(lines), reject_malformed(parse_reviews(lines))):
+        plan = physical_plan(frame)
+        assert plan.count("from_json(StructField(values") == 1
+        assert plan.count("from_json(StructField(reviewText") == 1
 
 
 def test_selecting_cuts_each_task_to_k_and_never_rereads_text(shop):

@@ -54,7 +54,9 @@ STATEMENTS = {
     selection.chi_square_scores: selection_sql.CHI_SQUARE_SCORES,
     selection.top_terms: selection_sql.TOP_TERMS,
     selection.top_terms_by_product: selection_sql.TOP_TERMS_BY_PRODUCT,
-    selection.top_terms_by_rating_within_category: selection_sql.TOP_TERMS_BY_RATING_WITHIN_CATEGORY,
+    selection.top_terms_by_rating_within_category: (
+        selection_sql.TOP_TERMS_BY_RATING_WITHIN_CATEGORY
+    ),
     selection.top_terms_by_language: selection_sql.TOP_TERMS_BY_LANGUAGE,
     selection.top_terms_by_joined_label: selection_sql.TOP_TERMS_BY_JOINED_LABEL,
     selection.merged_dictionary: selection_sql.MERGED_DICTIONARY,

@@ -8,7 +8,12 @@ from pyspark.errors import SparkRuntimeException
 
 from termlens import FREQUENCY, PROFILES, REPORT, Fields
 from termlens.jobs.loading import load_lines
-from termlens.operators.records import bad_record_count, check_files, parse_reviews, reject_malformed
+from termlens.operators.records import (
+    bad_record_count,
+    check_files,
+    parse_reviews,
+    reject_malformed,
+)
 from termlens.sources.local import local_table
 from tests.helpers import assert_rows, review_line
 from tests.samples import DIRTY_LINES

@@ -3,7 +3,6 @@
 import math
 from dataclasses import replace
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from tests.helpers import assert_rows, corpus_of
 from tests.samples import SHOP_REPORT_OF_FOUR
 
 MARGINALS = "a BIGINT, n_term BIGINT, n_cat BIGINT, n_docs BIGINT"
+ANY_REVIEW = st.tuples(st.sampled_from(["A", "a", "*"]), st.text("abB .", min_size=1))
 
 # Category, rank, term, the four cells, and the score as an exact fraction.
 SHOP_SCORES = [
@@ -98,7 +98,7 @@ def test_doubling_the_corpus_doubles_every_score(shop):
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.sampled_from(["A", "a", "*"]), st.text("abB .", min_size=1)), min_size=9))
+@given(st.lists(ANY_REVIEW, min_size=9))
 def test_the_selection_follows_the_textbook_for_any_corpus(spark, reviews):
     rankings = brute_force.rankings([(label, brute_force.tokens(text)) for label, text in reviews])
     expected = [
@@ -139,6 +139,11 @@ def test_p_values_agree_with_the_error_function(spark):
 
 
 def test_scores_are_printed_plainly_and_rounded_half_up(spark):
-    cases = {0.0: "0.000000", 1e-7: "0.000000", 0.0078125: "0.007813", 2.5e11: "250000000000.000000"}
+    cases = {
+        0.0: "0.000000",
+        1e-7: "0.000000",
+        0.0078125: "0.007813",
+        2.5e11: "250000000000.000000",
+    }
     frame = local_table(spark, zip(cases), "chi2 DOUBLE")
     assert_rows(frame.select(six_decimals(F.col("chi2"))), zip(cases.values()))

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -60,7 +61,7 @@ def test_frequent_terms_with_a_sketch_far_smaller_than_the_vocabulary(spark, sam
 def test_score_quantiles(spark, tables):
     rankings = brute_force.rankings(brute_force.labelled(tables))
     found = sketches.approx_score_quantiles(spark, tables).collect()
-    assert sorted(row[:2] for row in found) == [(c, p) for c in sorted(rankings) for p in (50, 90, 99)]
+    assert sorted(row[:2] for row in found) == sorted(product(rankings, (50, 90, 99)))
     for category, percentile, n_terms, score in found:
         scores = sorted(chi2 for _, chi2 in rankings[category])
         assert n_terms == len(scores)
@@ -74,7 +75,8 @@ def test_score_quantiles(spark, tables):
 def test_term_count_estimates_are_never_low_and_rarely_high(spark, tables):
     exact = Counter(term for review in brute_force.reviews(tables) for term in set(review.terms))
     arrivals = reject_malformed(parse_reviews(Warehouse(spark, tables).lines())).collect()
-    asked = {t for row in arrivals for t in brute_force.tokens(row.text)} - brute_force.stopwords(tables)
+    asked = {term for row in arrivals for term in brute_force.tokens(row.text)}
+    asked -= brute_force.stopwords(tables)
 
     found = sketches.approx_term_count_lookup(spark, tables).collect()
     assert sorted(row.term for row in found) == sorted(asked)

@@ -85,7 +85,8 @@ def test_files_are_merged_once_even_across_a_stop(spark, shop, tmp_path):
     reopened.merge_files(lines_of(5, 6, 7, 8), SHOP_STOPWORDS)
     reopened.merge_files(lines_of(4, 8), SHOP_STOPWORDS)
     assert_rows(reopened.count_table(), count_table(shop.tally()).collect())
-    assert_rows(reopened.compare_with(ARCHIVE).where("kind = 'total'"), [("total", None, None, 3, 8)])
+    totals = reopened.compare_with(ARCHIVE).where("kind = 'total'")
+    assert_rows(totals, [("total", None, None, 3, 8)])
     assert reopened.bad_lines() == 1
 
 

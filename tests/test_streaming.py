@@ -1,7 +1,7 @@
 """Streaming jobs that are stopped in the middle of a batch, and fed late or out of order."""
 
 import uuid
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
@@ -25,7 +25,7 @@ def run(job, rows=()):
     if rows:
         delivery = local_table(job.spark, rows, job.input_schema)
         delivery.write.save(f"{inbox}/{uuid.uuid4().hex}", job.input_format)
-    job.start(job.watch(inbox)).awaitTermination()
+    job.catch_up(inbox)
 
 
 @pytest.fixture
@@ -37,7 +37,7 @@ def archive(spark):
 def test_deliveries_follow_the_order_of_arrival(spark, tmp_path):
     rows = [("c", MARCH), ("", JANUARY), ("b", FEBRUARY)]
     lines = local_table(spark, rows, "value STRING, arrived_at TIMESTAMP_NTZ")
-    deliveries = deliver_by_arrival(lines, str(tmp_path), "text")
+    deliveries = deliver_by_arrival(lines, f"{tmp_path}/inbox", "text")
     assert [spark.read.text(path).collect() for path in deliveries] == [[("",)], [("b",)], [("c",)]]
 
 
@@ -52,6 +52,16 @@ def test_document_counts_resume(spark, shop, tmp_path):
     assert resumed.counts.bad_lines() == 2
 
 
+@pytest.mark.parametrize("deliveries", [1, 2])
+def test_a_stopped_backfill_goes_on_where_it_was(spark, shop, tmp_path, deliveries):
+    rows = [(*line, datetime(2025, 1, day)) for day, line in enumerate(SHOP_LINES, start=1)]
+    history = local_table(spark, rows, "value STRING, arrived_at TIMESTAMP_NTZ")
+    job = DocumentCountStream(spark, str(tmp_path), SHOP_STOPWORDS)
+    with stopping_before_completing(job.counts.ledger.increments):
+        job.backfill(history, deliveries)
+    assert_rows(job.backfill(history, deliveries), count_table(shop.tally()).collect())
+
+
 def test_a_report_stopped_after_counting_does_not_count_twice(spark, tmp_path):
     job = ReportStream(spark, str(tmp_path), SHOP_STOPWORDS, k=4)
     run(job, SHOP_LINES[:3])
@@ -68,15 +78,19 @@ def test_the_monitor_resumes_and_corrects_earlier_days(spark, tmp_path):
     with stopping_before_completing(job.days):
         run(job, [(3, JANUARY, "")])
     run(job)
-    assert_rows(job.result(), [(date(2025, 1, 1), 1, 0, 0, 1, 0.5), (date(2025, 4, 1), 0, 0, 1, 0, 0.0)])
+    assert_rows(job.result(), [(JANUARY.date(), 1, 0, 0, 1, 0.5), (APRIL.date(), 0, 0, 1, 0, 0.0)])
 
 
 def test_a_new_terms_first_line_may_come_in_a_later_batch(spark, archive, tmp_path):
     job = NewTermStream(spark, str(tmp_path))
     job.start_from(archive)
     run(job, [(1, MARCH, review_line("A", "aa novel novel"))])
+    earlier = [
+        (3, JANUARY, review_line("C", "novel")),
+        (2, JANUARY, review_line("B", "novel unfiled")),
+    ]
     with stopping_before_completing(job.new_terms.increments):
-        run(job, [(3, JANUARY, review_line("C", "novel")), (2, JANUARY, review_line("B", "novel unfiled"))])
+        run(job, earlier)
     run(job)
     assert_rows(job.result(), [("novel", 2, "B", 3), ("unfiled", 2, "B", 1)])
 
