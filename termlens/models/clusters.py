@@ -45,9 +45,9 @@ def cluster_reviews(
     scaled = Normalizer(inputCol="raw", outputCol="vector").transform(weigh.transform(counted))
     reviews = materialize(distinct_terms(scaled).select("review_id", "tokens", "vector"))
 
-    k_means = KMeans(
-        featuresCol="vector", predictionCol="cluster_no", k=clusters, maxIter=iterations, seed=seed
-    )
+    # The row solver suits sparse vectors, and copes with fewer distinct vectors than clusters.
+    k_means = KMeans(k=clusters, maxIter=iterations, seed=seed, solver="row")
+    k_means.setFeaturesCol("vector").setPredictionCol("cluster_no")
     assigned = k_means.fit(reviews.select("vector")).transform(reviews)
     counts = TermCounts.of_tally(tally_documents(assigned, ["cluster_no"]), "cluster_no")
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]

@@ -1,4 +1,4 @@
-"""Training on some reviews and measuring on the others."""
+"""Comparing what models predict with the labels that reviews have."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
@@ -70,6 +70,34 @@ def tune_dictionary_size(corpus: Corpus, ks: Sequence[int] = (10, 25, 75, 200))
     )
 
 
+def confusion_matrix(corpus: Corpus, k: int = DEFAULT_K) -> DataFrame:
+    """How often naive Bayes takes held-out reviews of each `category` for each `predicted` one.
+
+    Where the two are equal, `share_of_category` is the recall and `share_of_predicted` the
+    precision. The other rows show which categories the selected terms fail to tell apart.
+    """
+    training, held_out = hold_out(corpus)
+    model = fit_naive_bayes(training.counts(), corpus.stopwords, [k])
+    cells = model.predict(held_out).groupBy("category", "predicted").agg(F.sum("copies").alias("n"))
+    return cells.withColumns(
+        {
+            f"share_of_{side}": F.col("n") / F.sum("n").over(Window.partitionBy(side))
+            for side in ("category", "predicted")
+        }
+    )
+
+
+def misfiled_reviews(corpus: Corpus, confidence: float = 0.99, k: int = DEFAULT_K) -> DataFrame:
+    """Distinct reviews that naive Bayes puts in another category with at least `confidence`.
+
+    The model has seen each review under its own category, so the list errs on the short side.
+    """
+    predictions = fit_naive_bayes(corpus.counts(), corpus.stopwords, [k]).predict(corpus)
+    return predictions.where(
+        (F.col("predicted") != F.col("category")) & (F.col("probability") >= confidence)
+    ).select("review_id", "category", "predicted", "probability", "n_matched")
+
+
 def _predict_held_out(corpus: Corpus, model_folder: str, k: int) -> DataFrame:
     """Fit and store a model, and predict with what is read back from storage."""
     training, held_out = hold_out(corpus)

@@ -47,6 +47,16 @@ def dictionary_size_tuning(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.tune_dictionary_size(Warehouse(spark, tables).reviews())
 
 
+def category_confusion(spark: SparkSession, tables: str) -> DataFrame:
+    """Which categories the selected terms fail to tell apart, on held-out reviews."""
+    return evaluation.confusion_matrix(Warehouse(spark, tables).reviews())
+
+
+def misfiled_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews whose terms point firmly to another category than the one they are filed under."""
+    return evaluation.misfiled_reviews(Warehouse(spark, tables).reviews())
+
+
 def classify_held_out_reviews(
     spark: SparkSession, tables: str, store: str | None = None
 ) -> DataFrame:

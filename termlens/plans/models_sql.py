@@ -63,3 +63,16 @@ ACCURACY_BY_DICTIONARY_SIZE = f"""
         FROM ks
     )
     SELECT *, n_correct / nullif(n_test, 0) AS accuracy FROM outcomes"""
+
+CATEGORY_CONFUSION = f"""
+    WITH {_naive_bayes(_TRAINING, "[75]")}, {_predictions(_HELD_OUT)}
+    SELECT category, predicted, count(*) AS n,
+        n / sum(n) OVER (PARTITION BY category) AS share_of_category,
+        n / sum(n) OVER (PARTITION BY predicted) AS share_of_predicted
+    FROM ({_HELD_OUT}) JOIN predictions USING (review_id) GROUP BY category, predicted"""
+
+MISFILED_REVIEWS = f"""
+    WITH {_naive_bayes(parts.REVIEWS, "[75]")}, {_predictions(parts.REVIEWS)}
+    SELECT DISTINCT review_id, category, predicted, probability, n_matched
+    FROM reviews JOIN predictions USING (review_id)
+    WHERE predicted != category AND probability >= 0.99"""

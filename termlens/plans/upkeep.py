@@ -13,15 +13,26 @@ from termlens.stores.monthly import MonthlyCounts
 from termlens.stores.reviews import CountedReviews, ReviewStore
 
 
-def merge_new_lines_into_counts(
-    spark: SparkSession, tables: str, store: str | None = None
-) -> DataFrame:
-    """The archive's stored count table before and after the delivered files are merged in."""
+def _counts_with_new_lines(spark: SparkSession, tables: str, store: str | None) -> CountStore:
     warehouse = Warehouse(spark, tables)
     archive, counts = warehouse.reviews(), CountStore(spark, folder_or_scratch(spark, store))
     counts.start_from(archive)
     counts.merge_backlog(spread(warehouse.lines()), archive.stopwords)
-    return counts.compare_with(ARCHIVE)
+    return counts
+
+
+def merge_new_lines_into_counts(
+    spark: SparkSession, tables: str, store: str | None = None
+) -> DataFrame:
+    """The archive's stored count table before and after the delivered files are merged in."""
+    return _counts_with_new_lines(spark, tables, store).compare_with(ARCHIVE)
+
+
+def selection_shift_from_new_lines(
+    spark: SparkSession, tables: str, store: str | None = None
+) -> DataFrame:
+    """Which terms enter, leave or move in each list once the delivered files are merged in."""
+    return _counts_with_new_lines(spark, tables, store).selection_shift(ARCHIVE)
 
 
 def apply_review_edits(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:

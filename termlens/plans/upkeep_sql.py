@@ -12,12 +12,17 @@ def _counts_side_by_side(before: str, after: str, name: str) -> str:
     ) GROUP BY ALL"""
 
 
-MERGED_COUNTS = _counts_side_by_side(
-    parts.REVIEWS,
-    f"""SELECT category, text FROM ({parts.REVIEWS})
-    UNION ALL SELECT category, text FROM ({parts.OK_LINES})""",
-    "n",
-)
+_OLD_AND_NEW = f"""
+    SELECT category, text FROM ({parts.REVIEWS})
+    UNION ALL SELECT category, text FROM ({parts.OK_LINES})"""
+
+MERGED_COUNTS = _counts_side_by_side(parts.REVIEWS, _OLD_AND_NEW, "n")
+
+SELECTION_SHIFT = f"""
+    SELECT category, term, earlier.rank AS rank_before, now.rank
+    FROM ({parts.selection(parts.cleaned())}) AS earlier
+    FULL JOIN ({parts.selection(parts.cleaned(_OLD_AND_NEW))}) AS now USING (category, term)
+    WHERE now.rank IS DISTINCT FROM earlier.rank"""
 
 EDITED_REVIEWS = """
     WITH winners AS (

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Rows as a DataFrame. Going through Arrow spares every scan a round of Python workers."""
+    """Rows as a DataFrame. They go through Arrow, so scanning them needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -11,6 +11,7 @@ from termlens.corpus import Corpus
 from termlens.operators.counting import TermCounts, count_table
 from termlens.operators.line_counting import count_bad_lines, review_tally, tally_lines
 from termlens.operators.materialize import materialize_sized
+from termlens.operators.scoring import DEFAULT_K, select_terms
 from termlens.operators.wordlists import WordList
 from termlens.profiles import STANDARD, Profile
 from termlens.sources.replay import delivery_number
@@ -80,9 +81,21 @@ class CountStore:
         both = review_tally(before.withColumn("n", F.lit(0)).unionByName(now))
         return count_table(both, ["n_before", "n"]).where("n_before != 0 OR n != 0")
 
-    def term_counts(self) -> TermCounts:
-        """The current counts, ready for scoring."""
-        return TermCounts.of_tally(review_tally(self.ledger.read()))
+    def term_counts(self, as_of: int | None = None) -> TermCounts:
+        """The counts now or after an earlier version, ready for scoring."""
+        return TermCounts.of_tally(review_tally(self.ledger.read(as_of)))
+
+    def selection_shift(self, version: int, k: int = DEFAULT_K) -> DataFrame:
+        """The terms whose place in a category's list has changed since an earlier version.
+
+        `rank_before` is null for a term that has entered the list, and `rank` for one that left.
+        """
+        before, now = (select_terms(self.term_counts(as_of), k) for as_of in (version, None))
+        return (
+            before.selectExpr("category", "term", "rank AS rank_before")
+            .join(now.drop("chi2"), ["category", "term"], "full")
+            .where("rank IS DISTINCT FROM rank_before")
+        )
 
     def bad_lines(self) -> int:
         """How many bad lines all merged files had."""

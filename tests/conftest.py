@@ -8,10 +8,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from termlens import Corpus, build_session, limits
+from termlens import Corpus, build_session
 from termlens.sources.local import local_table
 from tests import samples
-from tests.helpers import session_settings
+from tests.helpers import BEYOND_LIMITS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -31,26 +31,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(params=["small", "large"])
 def either_size(request: pytest.FixtureRequest, spark: SparkSession) -> None:
-    """Run a test twice: as it is, and with the plans that take over beyond the size limits."""
+    """Run a test twice: as it is, and beyond the size limits."""
     if request.param == "large":
         request.getfixturevalue("beyond_limits")
 
 
 @pytest.fixture
 def beyond_limits(spark: SparkSession) -> Iterator[None]:
-    """Make every table count as too large to broadcast, inline or hold in one partition."""
-    switches = (
-        limits.BROADCAST_BYTES,
-        limits.INLINE_WORDS,
-        limits.WINDOW_LABELS,
-        limits.MATRIX_CATEGORIES,
-    )
-    settings = {
-        **{limit.setting: "0" for limit in switches},
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    """Run a test with the plans that take over beyond the size limits."""
+    with session_settings(spark, BEYOND_LIMITS):
         yield
 
 

@@ -14,11 +14,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens import Corpus
+from termlens import Corpus, limits
 from termlens.sources.local import local_table
 from termlens.sources.versions import VersionedTable
 from tests.samples import SCHEMAS
 
+# Under these settings, every table is too large to broadcast, inline or hold in one partition.
+BEYOND_LIMITS = {
+    limits.BROADCAST_BYTES.setting: "0",
+    limits.INLINE_WORDS.setting: "0",
+    limits.WINDOW_LABELS.setting: "0",
+    limits.MATRIX_CATEGORIES.setting: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])

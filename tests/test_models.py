@@ -8,7 +8,9 @@ from itertools import product
 import numpy as np
 import pytest
 
+from termlens.analysis.dictionary import merged_dictionary
 from termlens.models import evaluation
+from termlens.models.clusters import cluster_reviews
 from termlens.models.linear import LinearModel
 from termlens.models.logistic import fit_logistic
 from termlens.models.naive_bayes import fit_naive_bayes
@@ -112,6 +114,12 @@ def test_clusters_are_settled_and_named_by_their_best_terms(spark, tables):
         assert name == " ".join(term for term, _ in rankings[number][:5])
 
 
+def test_equal_vectors_make_a_single_cluster(spark):
+    corpus = corpus_of(spark, [("A", "aa bb"), ("A", "bb aa"), ("A", "42")])
+    found = cluster_reviews(corpus, merged_dictionary(corpus.counts()))
+    assert_rows(found, [(1, 0, "aa bb"), (2, 0, "aa bb")])
+
+
 def test_topics_recover_two_themes_that_cross_categories(spark):
     rng = random.Random(5)
     sound, soil = ["bass", "loud", "echo", "tone"], ["hose", "seed", "root", "leaf"]

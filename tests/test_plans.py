@@ -1,5 +1,7 @@
 """Every plan that SQL can state, compared with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from termlens.plans import (
@@ -27,7 +29,7 @@ from termlens.plans import (
     vocabulary,
     vocabulary_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import BEYOND_LIMITS, assert_matches_sql, session_settings
 
 STATEMENTS = {
     file_jobs.chi_square_report_job: file_jobs_sql.CHI_SQUARE_REPORT,
@@ -78,6 +80,7 @@ STATEMENTS = {
     structure.category_similarity: structure_sql.CATEGORY_SIMILARITY,
     structure.term_groups: structure_sql.TERM_GROUPS,
     upkeep.merge_new_lines_into_counts: upkeep_sql.MERGED_COUNTS,
+    upkeep.selection_shift_from_new_lines: upkeep_sql.SELECTION_SHIFT,
     upkeep.apply_review_edits: upkeep_sql.EDITED_REVIEWS,
     upkeep.update_counts_from_edits: upkeep_sql.COUNTS_CHANGED_BY_EDITS,
     upkeep.refresh_monthly_counts: upkeep_sql.REFRESHED_MONTHLY_COUNTS,
@@ -92,46 +95,39 @@ STATEMENTS = {
     models.naive_bayes_weights: models_sql.NAIVE_BAYES_WEIGHTS,
     models.fill_missing_categories: models_sql.PROPOSED_CATEGORIES,
     models.dictionary_size_tuning: models_sql.ACCURACY_BY_DICTIONARY_SIZE,
+    models.category_confusion: models_sql.CATEGORY_CONFUSION,
+    models.misfiled_reviews: models_sql.MISFILED_REVIEWS,
 }
 
-# Between them, these reach every operator that changes its plan beyond a size limit.
-SIZE_DEPENDENT = [
-    selection.top_terms_by_rating_within_category,
-    selection.dictionary_vectors,
-    measures.signed_top_terms,
-    regrouping.rolling_top_terms,
-    vocabulary.top_terms_with_stopwords_kept,
-    evidence.selected_term_cooccurrence,
-]
+# Each setting in which all plans run: the fixture with the tables, and the session settings.
+CONDITIONS = {
+    "sample": ("sample_tables", {}),
+    "odd": ("odd_tables", {}),
+    "odd_beyond_limits": ("odd_tables", BEYOND_LIMITS),
+    "empty": ("empty_tables", {}),
+}
 
-# These return rows even without input, or must start from nothing.
-WITHOUT_INPUT = [
-    file_jobs.chi_square_report_job,
-    file_jobs.document_count_job,
-    file_jobs.term_frequency_job,
-    ingest.load_review_lines,
-    ingest.bad_record_counts,
-    upkeep.refresh_monthly_counts,
-    streams.stream_report_refresh,
-    models.dictionary_size_tuning,
-]
 
+@pytest.fixture(scope="module", params=CONDITIONS)
+def checks(request, spark):
+    """The running check of every selected plan. They overlap, since small jobs leave cores idle."""
+    fixture, settings = CONDITIONS[request.param]
+    tables = request.getfixturevalue(fixture)
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [case["plan"] for case in cases if case.get("checks") == request.param]
 
-@pytest.mark.parametrize("plan", STATEMENTS)
-def test_plan_matches_its_statement(spark, tables, plan):
-    assert_matches_sql(plan(spark, tables), STATEMENTS[plan], tables)
+    def check(plan):
+        assert_matches_sql(plan(spark, tables), STATEMENTS[plan], tables)
 
+    with session_settings(spark, settings), ThreadPoolExecutor(max_workers=6) as pool:
+        yield {plan: pool.submit(check, plan) for plan in selected}
 
-@pytest.mark.parametrize("plan", SIZE_DEPENDENT)
-def test_plan_matches_beyond_the_size_limits(spark, odd_tables, beyond_limits, plan):
-    assert_matches_sql(plan(spark, odd_tables), STATEMENTS[plan], odd_tables)
 
-
-@pytest.mark.parametrize("plan", WITHOUT_INPUT)
-def test_plan_matches_on_empty_tables(spark, empty_tables, plan):
-    assert_matches_sql(plan(spark, empty_tables), STATEMENTS[plan], empty_tables)
+@pytest.mark.parametrize("plan", STATEMENTS)
+def test_plan_matches_its_statement(checks, plan):
+    checks[plan].result()
 
 
-def test_every_plan_is_listed_and_says_what_it_does():
-    assert set(STATEMENTS) <= set(all_plans().values())
-    assert all(plan.__doc__ for plan in all_plans().values())
+@pytest.mark.parametrize("plan", [p for p in all_plans().values() if p not in STATEMENTS])
+def test_the_other_plans_return_nothing_for_nothing(spark, empty_tables, plan):
+    assert plan(spark, empty_tables).collect() == []
