@@ -26,7 +26,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.termlens.broadcastBytes", 64 * 1024 * 1024)
 
 # A word list up to this long becomes a hash set inside the plan; a longer one is joined.
-INLINE_WORDS = Limit("spark.termlens.inlineWords", 20_000)
+INLINE_WORDS = Limit("spark.termlens.inlineWords", 100_000)
 
 # With up to this many labels, all rows of one term may meet in one window.
 WINDOW_LABELS = Limit("spark.termlens.windowLabels", 100_000)
