@@ -73,9 +73,10 @@ def coverage_curve(corpus: Corpus, selected: DataFrame, sizes: DataFrame) -> Dat
 
 def example_reviews(corpus: Corpus, selected: DataFrame, examples: int = 3) -> DataFrame:
     """For each selected term, its category's distinct reviews with the most `helpful_votes`."""
+    terms = materialize_sized(selected.select("category", "term"))
     reviews = corpus.carrying("review_id", "helpful_votes", "summary")
-    matching = _own_matches(reviews, materialize(selected), "term")
-    uses = collapse_copies(matching).withColumn("term", F.explode("matches"))
+    distinct = collapse_copies(reviews.matches(word_list(terms.rows)))
+    uses = postings(distinct).join(terms.lookup, ["category", "term"], "left_semi")
     order = [F.desc_nulls_last("helpful_votes"), "review_id"]
     return top_k(uses, ["category", "term"], order, examples, "example_no").select(
         "category", "term", "example_no", "review_id", "helpful_votes", "summary"
@@ -85,7 +86,8 @@ def example_reviews(corpus: Corpus, selected: DataFrame, examples: int = 3) -> D
 def term_concentration(corpus: Corpus, selected: DataFrame) -> DataFrame:
     """How many products and reviewers are behind each selected term, and the leading product."""
     keys = ["category", "term"]
-    uses = corpus.postings().join(lookup_table(selected.select(*keys)), keys, "left_semi")
+    terms = materialize_sized(selected.select(*keys))
+    uses = postings(corpus.matches(word_list(terms.rows))).join(terms.lookup, keys, "left_semi")
     # Each use goes by twice, for its product and for its reviewer, so one shuffle counts both.
     sources = "stack(2, true, nullif(product_id, ''), false, nullif(reviewer_id, ''))"
     leader = "min(IF(is_product AND source IS NOT NULL, struct(-n AS negated, source), NULL))"

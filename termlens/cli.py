@@ -124,6 +124,9 @@ def build_parser() -> argparse.ArgumentParser:
         "termlens", description="Find the terms that best distinguish each category."
     )
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     inputs = _option("inputs", nargs="+", help="files, folders or patterns")
@@ -171,4 +174,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("termlens").setLevel(logging.INFO)
-    args.handler(build_session(args.master), args)
+    settings = {name: value for name, _, value in (pair.partition("=") for pair in args.conf)}
+    args.handler(build_session(args.master, settings), args)

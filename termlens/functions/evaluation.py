@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def computed_once(value: Column) -> Column:
     filter. It cannot do so below the generator that produces the column.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value evaluated once even if `body` uses it inside a lambda."""
+    return F.transform(F.array(value), body)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
-from termlens.functions.evaluation import computed_once
+from termlens.functions.evaluation import computed_once, let
 from termlens.operators.joins import collapse_copies
 from termlens.operators.materialize import lookup_table
 from termlens.operators.wordlists import WordList, word_list, word_table
@@ -21,9 +21,7 @@ _WEIGHT_SCHEMA = "k INT, category STRING, term STRING, weight DOUBLE"
 _WORD_SCHEMA = "term STRING"
 
 # Scores within 1e-9 of each other are tied, so the order of summation decides nothing.
-_FIRST_BEST = "int(array_position(transform(scores, s -> s >= highest - 1e-9), true)) - 1"
-# Scores are taken relative to the best, so that a long text cannot underflow the sum.
-_SOFTMAX_OF_BEST = "1 / aggregate(scores, 0D, (total, s) -> total + exp(s - scores[best]))"
+_FIRST_BEST = "int(array_position(transform(odds, x -> x >= exp(-1e-9)), true)) - 1"
 
 
 @dataclass(frozen=True)
@@ -80,15 +78,14 @@ class LinearModel:
             .join(columns.drop("candidates"), "term")
             .groupBy(*review)
             .agg(F.collect_list("weights").alias("addends"))
-            .withColumn("scores", computed_once(_elementwise_sum(F.col("addends"))))
-            .withColumn("highest", F.array_max("scores"))
+            .withColumn("odds", computed_once(let(_elementwise_sum(F.col("addends")), _odds)))
             .withColumn("best", F.expr(_FIRST_BEST))
             .join(columns.where(F.col("term") == INTERCEPT).select("k", "candidates"), "k")
             .selectExpr(
                 *review,
                 "bigint(size(addends) - 1) AS n_matched",
                 "candidates[best] AS predicted",
-                f"{_SOFTMAX_OF_BEST} AS probability",
+                "odds[best] / aggregate(odds, 0D, (total, x) -> total + x) AS probability",
             )
         )
 
@@ -96,3 +93,8 @@ class LinearModel:
 def _elementwise_sum(arrays: Column) -> Column:
     zeros = F.array_repeat(F.lit(0.0), F.size(arrays[0]))
     return F.aggregate(arrays, zeros, lambda sums, more: F.zip_with(sums, more, lambda x, y: x + y))
+
+
+def _odds(scores: Column) -> Column:
+    """Each category's probability relative to the best one's, which no long text can underflow."""
+    return let(F.array_max(scores), lambda top: F.transform(scores, lambda s: F.exp(s - top)))
