@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType, Va
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "_unreadable",
 }
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'

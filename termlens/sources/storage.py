@@ -83,8 +83,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        is_local = context.master == "local" or context.master.startswith("local[")
-        if not configured and not is_local:
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(
             configured or _make_temporary(spark, f"file:{tempfile.gettempdir()}", "checkpoints")

@@ -16,8 +16,9 @@ from tests.helpers import BEYOND_LIMITS, session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """Four cores, on which a failed task is tried a second time."""
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from termlens import FREQUENCY
@@ -97,6 +98,18 @@ def test_doubling_the_corpus_doubles_every_score(shop):
     assert_rows(doubled.select_terms(), [(*row[:3], 2 * row[-1]) for row in SHOP_SCORES])
 
 
+def test_tasks_that_fail_midway_and_run_again_change_no_score(shop):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this attempt is lost")
+
+    docs = shop.docs.mapInArrow(lose_first_attempt, shop.docs.schema)
+    tally = replace(shop, docs=docs).tally()
+    counts = TermCounts.of_tally(tally.mapInArrow(lose_first_attempt, tally.schema))
+    assert_rows(select_terms(counts), [(*row[:3], row[-1]) for row in SHOP_SCORES])
+
+
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(st.lists(ANY_REVIEW, min_size=9))
 def test_the_selection_follows_the_textbook_for_any_corpus(spark, reviews):
