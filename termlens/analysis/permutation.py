@@ -124,7 +124,7 @@ def _chance_tops(
     shuffles = Shuffles([size for _, size in labels], n_shuffles, seed)
 
     # Reviews differ in their copies, so a category's number of rows varies between shuffles. It is
-    # the count of a term that every review has.
+    # the count of a term that every review has: one row per shuffle and label, as checked above.
     every_review = reviews.withColumns({"term": F.lit(""), "n_split": F.lit(counts.n_docs)})
     sizes = _recount(every_review, segment_size, shuffles).collect()
     n_cat = np.zeros((n_shuffles, len(labels)))

@@ -64,23 +64,20 @@ class LinearModel:
         """
         # Every term has a weight for every category, so sorted arrays of them line up.
         in_order = F.sort_array(F.collect_list(F.struct("category", "weight")))
-        columns = lookup_table(
-            self.weights.groupBy("k", "term").agg(
-                in_order["weight"].alias("weights"),
-                F.when(F.col("term") == INTERCEPT, in_order["category"]).alias("candidates"),
-            )
-        )
+        by_term = self.weights.groupBy("k", "term").agg(in_order["weight"].alias("weights"))
+        intercepts = self.weights.where(F.col("term") == INTERCEPT)
+        candidates = intercepts.groupBy("k").agg(in_order["category"].alias("candidates"))
         matches = corpus.carrying("review_id").matches(word_list(self.dictionary))
         review = ["review_id", "k", "category", "copies"]
         return (
             collapse_copies(matches)
             .withColumn("term", F.explode(F.array_append("tokens", INTERCEPT)))
-            .join(columns.drop("candidates"), "term")
+            .join(lookup_table(by_term), "term")
             .groupBy(*review)
             .agg(F.collect_list("weights").alias("addends"))
             .withColumn("odds", computed_once(let(_elementwise_sum(F.col("addends")), _odds)))
             .withColumn("best", F.expr(_FIRST_BEST))
-            .join(columns.where(F.col("term") == INTERCEPT).select("k", "candidates"), "k")
+            .join(lookup_table(candidates), "k")
             .selectExpr(
                 *review,
                 "bigint(size(addends) - 1) AS n_matched",

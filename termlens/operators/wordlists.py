@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.limits import INLINE_WORDS
+from termlens.operators.joins import collapse_copies, join_summary
 from termlens.operators.materialize import lookup_table
 from termlens.sources.local import local_table
 
@@ -77,15 +78,16 @@ def _filter_arrays(tokenized: DataFrame, words: WordList, keep: bool) -> DataFra
 
     # Rows need no id: each distinct array is filtered once and found again by its digest.
     keyed = tokenized.withColumn("_digest", F.unhex(F.sha2(F.to_json("tokens"), 256)))
-    survivors = (
-        keyed.dropDuplicates(["_digest"])
-        .select("_digest", F.posexplode("tokens").alias("position", "term"))
-        .join(words, "term", "left_semi" if keep else "left_anti")
-        .groupBy("_digest")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "term")))["term"].alias("_kept"))
+    arrays = collapse_copies(keyed.select("_digest", "tokens"), "_digest")
+    terms = arrays.selectExpr(
+        "_digest", "copies AS _copies", "posexplode_outer(tokens) AS (position, term)"
     )
-    return (
-        keyed.join(survivors, "_digest", "left")
-        .withColumn("tokens", F.coalesce("_kept", F.array()))
-        .select(*tokenized.columns)
+    stays = F.col("term").isNotNull() & (F.col("is_listed") == keep)
+    in_order = F.sort_array(F.collect_list(F.when(stays, F.struct("position", "term"))))["term"]
+    filtered = (
+        flag_words(terms, words, "is_listed")
+        .groupBy("_digest", "_copies")
+        .agg(in_order.alias("tokens"))
     )
+    rejoined = join_summary(keyed.drop("tokens"), filtered, ["_digest"], "_copies")
+    return rejoined.select(*tokenized.columns)
