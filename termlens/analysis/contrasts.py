@@ -32,11 +32,10 @@ def select_signed(counts: TermCounts, k: int = DEFAULT_K) -> DataFrame:
     """
     ranked = number_rows(term_counts(counts.pairs), [F.desc("n_term"), "term"], "position")
     # Band b holds the 2^(b-1) terms whose position by frequency has b binary digits.
-    terms, measured = materialize_observing(
-        ranked.select("term", "n_term", F.length(F.bin("position")).alias("band")),
-        bands=F.max("band"),
+    terms = ranked.select("term", "n_term", F.length(F.bin("position")).alias("band"))
+    observed, measured = materialize_observing(
+        join_summary(counts.pairs, terms, ["term"], "n_term"), bands=F.max("band")
     )
-    observed = materialize(join_summary(counts.pairs, terms, ["term"], "n_term"))
     bands = lookup_table(_bands_to_search(counts.sizes, observed, measured["bands"] or 1, k))
     used = observed.join(bands, ["category", "band"], "left_semi")
     unused = terms.join(bands, "band").join(used, ["category", "term"], "left_anti")

@@ -61,7 +61,7 @@ def count_occurrences(
 def select_from_counts(counts: DataFrame, output_folder: str, k: int = DEFAULT_K) -> DataFrame:
     """Store each category's `k` best terms, given nothing but a count table."""
     require_absent(counts.sparkSession, output_folder)
-    selected = select_terms(TermCounts.of_tally(tally_of_count_table(counts)), k)
+    selected = select_terms(TermCounts.of_stored(tally_of_count_table(counts)), k)
     return write_table(selected, output_folder)
 
 

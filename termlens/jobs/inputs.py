@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.operators.line_counting import count_bad_lines, review_tally, tally_lines
-from termlens.operators.materialize import materialize
+from termlens.operators.line_counting import bad_line_count, review_tally, tally_lines
+from termlens.operators.materialize import materialize_observing
 from termlens.operators.records import Fields
 from termlens.profiles import Profile
 from termlens.sources.files import Paths, read_stopwords, scan_reviews
@@ -28,8 +28,10 @@ def tally_files(
 ) -> JobResult:
     """Read review files once, and return their tally by category."""
     stopwords = read_stopwords(spark, stopword_path)
-    line_tally = materialize(tally_lines(scan_reviews(spark, inputs), stopwords, profile, fields))
-    bad_records = count_bad_lines(line_tally)
+    line_tally, measured = materialize_observing(
+        tally_lines(scan_reviews(spark, inputs), stopwords, profile, fields), bad=bad_line_count()
+    )
+    bad_records = measured["bad"]
     if bad_records:
         log.warning("skipped %d bad lines under the %s profile", bad_records, profile.name)
     return JobResult(review_tally(line_tally), bad_records)

@@ -33,7 +33,7 @@ def report_from_files(
     """Turn JSON Lines files into one text file: each category's `k` best terms, then all."""
     require_absent(spark, output_path)
     tally, bad_records = tally_files(spark, inputs, stopword_path, profile, fields)
-    report = render_report(select_terms(TermCounts.of_tally(tally), k))
+    report = render_report(select_terms(TermCounts.of_stored(tally), k))
     write_report(report, output_path)
     return JobResult(report, bad_records)
 
@@ -66,5 +66,5 @@ def selection_from_files(
     """Write each label's `k` best terms as a table, which suits any number of labels."""
     require_absent(spark, output_folder)
     tally, bad_records = tally_files(spark, inputs, stopword_path, profile, fields)
-    selected = select_terms(TermCounts.of_tally(tally), k)
+    selected = select_terms(TermCounts.of_stored(tally), k)
     return JobResult(write_table(selected, output_folder), bad_records)

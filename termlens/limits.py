@@ -1,6 +1,7 @@
 """Sizes at which an operator switches from its fast plan to its fully distributed one.
 
-Both plans return the same rows. Each limit can be changed through its session setting.
+Both plans return the same rows; only the last limit changes what a job does. Each limit can be
+changed through its session setting.
 """
 
 from __future__ import annotations

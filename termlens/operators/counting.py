@@ -7,7 +7,7 @@ Both kinds come out of one pass over the text, and tallies of separate documents
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -92,6 +92,15 @@ def tally_of_count_table(counts: DataFrame) -> DataFrame:
     return counts.where("kind IN ('term_category', 'category')").select("category", "term", "n")
 
 
+def _size_metrics(tally: DataFrame) -> dict[str, Column]:
+    is_size = F.col("term").isNull()
+    return {
+        "labels": F.count_if(is_size),
+        "label_bytes": F.sum(F.when(is_size, row_bytes(tally))),
+        "documents": F.sum(F.when(is_size, F.col("n"))),
+    }
+
+
 @dataclass(frozen=True)
 class TermCounts:
     """A tally that has been computed and measured, ready to be scored any number of times.
@@ -122,14 +131,20 @@ class TermCounts:
         cls, tally: DataFrame, label: str = "category", within: Sequence[str] = ()
     ) -> TermCounts:
         """Compute a tally. This is the step that reads and cleans the text."""
-        is_size = F.col("term").isNull()
-        stored, measured = materialize_observing(
-            tally,
-            labels=F.count_if(is_size),
-            label_bytes=F.sum(F.when(is_size, row_bytes(tally))),
-            documents=F.sum(F.when(is_size, F.col("n"))),
-        )
-        spark = tally.sparkSession
+        stored, measured = materialize_observing(tally, **_size_metrics(tally))
+        return cls._of_measured(stored, measured, label, within)
+
+    @classmethod
+    def of_stored(cls, tally: DataFrame) -> TermCounts:
+        """Measure a tally by category that is stored already, and leave it where it is."""
+        metrics = [metric.alias(name) for name, metric in _size_metrics(tally).items()]
+        return cls._of_measured(tally, tally.agg(*metrics).first().asDict(), "category", ())
+
+    @classmethod
+    def _of_measured(
+        cls, stored: DataFrame, measured: Mapping[str, int], label: str, within: Sequence[str]
+    ) -> TermCounts:
+        spark = stored.sparkSession
         fits_window = measured["labels"] <= WINDOW_LABELS.of(spark)
         fits_broadcast = (measured["label_bytes"] or 0) <= BROADCAST_BYTES.of(spark)
         return cls(

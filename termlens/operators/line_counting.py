@@ -7,7 +7,7 @@ takes no second pass, and unlike an accumulator it stays exact when a stage is r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators.cleaning import tokenize
@@ -44,6 +44,6 @@ def review_tally(line_tally: DataFrame) -> DataFrame:
     return line_tally.where("category IS NOT NULL")
 
 
-def count_bad_lines(line_tally: DataFrame) -> int:
-    """The number of bad lines in a stored line tally."""
-    return line_tally.where("category IS NULL").agg(F.sum("n")).first()[0] or 0
+def bad_line_count() -> Column:
+    """The aggregate that gives the number of bad lines in a line tally."""
+    return F.expr("coalesce(sum(IF(category IS NULL, n, 0)), 0)")

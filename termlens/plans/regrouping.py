@@ -18,7 +18,7 @@ def top_terms_by_department(
     warehouse = Warehouse(spark, tables)
     stored = write_table(warehouse.reviews().tally(), f"{folder_or_scratch(spark, store)}/counts")
     departments = warehouse.table("category_departments")
-    return regrouping.select_by_department(TermCounts.of_tally(stored), departments)
+    return regrouping.select_by_department(TermCounts.of_stored(stored), departments)
 
 
 def yearly_top_term_drift(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
 from termlens.operators.counting import TermCounts, count_table
-from termlens.operators.line_counting import count_bad_lines, review_tally, tally_lines
+from termlens.operators.line_counting import bad_line_count, review_tally, tally_lines
 from termlens.operators.materialize import materialize_sized
 from termlens.operators.scoring import DEFAULT_K, select_terms
 from termlens.operators.wordlists import WordList
@@ -99,4 +99,4 @@ class CountStore:
 
     def bad_lines(self) -> int:
         """How many bad lines all merged files had."""
-        return count_bad_lines(self.ledger.uncombined())
+        return self.ledger.uncombined().agg(bad_line_count()).first()[0]

@@ -34,16 +34,10 @@ class MonthlyCounts:
             return
         if load_no < (self.table.latest() or 0):
             raise ValueError(f"load {load_no} comes after load {self.table.latest()}")
-        added, measured = materialize_observing(
-            arrivals.by_month().tally(["review_month", "category"]),
-            months=F.collect_set("review_month"),
-        )
-        stored = self.read(measured["months"]).withColumn("n_new", F.lit(0))
-        months = (
-            stored.unionByName(added.withColumn("n_new", F.col("n")))
-            .groupBy("review_month", "category", "term")
-            .agg(F.sum("n").alias("n"), F.sum("n_new").alias("n_new"))
-        )
+        months = arrivals.by_month().tally(["review_month", "category"])
+        months = months.withColumn("n_new", F.col("n"))
+        if self.table.versions():
+            months = self._on_top_of_stored(months)
         # Rebalancing gives a small month one file, and splits a large one over many tasks.
         self.table.write(load_no, months.hint("rebalance", "review_month"), ["review_month"])
 
@@ -67,6 +61,15 @@ class MonthlyCounts:
             .select("review_month", "category", "term", "n", "n_new")
         )
 
+    def _on_top_of_stored(self, arrivals: DataFrame) -> DataFrame:
+        added, measured = materialize_observing(arrivals, months=F.collect_set("review_month"))
+        stored = self.read(measured["months"]).withColumn("n_new", F.lit(0))
+        return (
+            stored.unionByName(added)
+            .groupBy("review_month", "category", "term")
+            .agg(F.sum("n").alias("n"), F.sum("n_new").alias("n_new"))
+        )
+
     def _last_loads(self) -> dict[date, int]:
         return {
             date.fromisoformat(name.removeprefix(_MONTH_FOLDER)): load_no

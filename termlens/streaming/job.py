@@ -1,8 +1,8 @@
 """What all streaming jobs share: a file source, and exactly-once updates of stored tables.
 
 Reviews can be months late and must still count, so no watermark could ever release a term's
-state. The jobs therefore keep their sums in stored tables and not in Spark's state store. A batch
-is written under its own number, and one that is replayed after a stop finds its work done.
+state. Sums by term are therefore kept in stored tables and not in Spark's state store. A batch is
+written under its own number, and one that is replayed after a stop finds its work done.
 """
 
 from __future__ import annotations

@@ -22,7 +22,10 @@ def _parse(lines: DataFrame) -> DataFrame:
 
 
 class BadRecordMonitor(StreamJob):
-    """Counts each day's lines by status. A row per day is small enough for the state store."""
+    """Counts each day's lines by status. A row per day is small enough for the state store.
+
+    Spark keeps one store per shuffle partition, so first start this job with only a few of them.
+    """
 
     input_schema = LINE_SCHEMA
     output_mode = "complete"
