@@ -66,3 +66,10 @@ def was_string(line: Column, name: str, decoded: Column) -> Column:
     """
     variant = F.from_json(line, StructType().add(name, VariantType()), _OPTIONS)[name]
     return ~decoded.rlike(_RENDERED_VALUE) | F.schema_of_variant(variant).eqNullSafe("STRING")
+
+
+def without_added_quotes(line: Column, name: str, decoded: Column) -> Column:
+    """A decoded field without the quotes that Spark puts around NaN and Infinity."""
+    is_quoted = decoded.isin('"NaN"', '"Infinity"', '"-Infinity"')
+    was_number = is_quoted & ~was_string(line, name, decoded)
+    return F.when(was_number, F.btrim(decoded, F.lit('"'))).otherwise(decoded)

@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.evaluation import computed_once
-from termlens.functions.json_fields import parse_sealed, sole_object, was_string
+from termlens.functions.json_fields import (
+    parse_sealed,
+    sole_object,
+    was_string,
+    without_added_quotes,
+)
 from termlens.operators.joins import join_summary
 from termlens.operators.materialize import materialize
 from termlens.profiles import EMPTY, FREQUENCY, MALFORMED, MISSING, OK, STANDARD, Profile
@@ -48,11 +53,12 @@ def parse_reviews(lines: DataFrame, fields: Fields = REVIEW_FIELDS) -> DataFrame
         .otherwise(OK)
     )
     is_decoded = has_status([OK, EMPTY])
+    category = without_added_quotes(line, fields.label, label)
     return (
         lines.withColumn("_parsed", parse_sealed(line, names))
         .withColumn("_record", sole_object(line, F.col("_parsed"), names))
         .withColumn("status", computed_once(status))
-        .withColumns({"category": F.when(is_decoded, label), "text": F.when(is_decoded, text)})
+        .withColumns({"category": F.when(is_decoded, category), "text": F.when(is_decoded, text)})
         .drop("_parsed", "_record")
     )
 

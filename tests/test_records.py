@@ -1,6 +1,7 @@
 """Decoding JSON lines, and sorting out the bad ones."""
 
 import json
+import math
 import random
 
 import pytest
@@ -67,6 +68,12 @@ def test_status_agrees_with_pythons_decoder_on_randomly_damaged_lines(spark):
     assert [row for row in parsed if row.status != status_by_python(row.value)] == []
 
 
+def test_a_label_that_is_no_finite_number_keeps_its_json_text(spark):
+    labels = [math.nan, -math.inf, '"NaN"']
+    parsed = parse_reviews(as_lines(spark, [review_line(label, "hose") for label in labels]))
+    assert_rows(parsed.select("category"), zip(["NaN", "-Infinity", '"NaN"']))
+
+
 def test_other_fields_can_be_chosen(spark):
     lines = as_lines(spark, ['{"a.b": 0, "say \\"it\\"": "Fine"}', review_line("A", "hose")])
     parsed = parse_reviews(lines, Fields(label="a.b", text='say "it"'))
