@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
-from termlens.functions.evaluation import computed_once
 from termlens.operators.cleaning import postings
 from termlens.operators.joins import collapse_copies
 from termlens.operators.materialize import lookup_table, materialize, materialize_sized
@@ -21,19 +20,18 @@ from termlens.operators.wordlists import word_list
 
 
 def _own_matches(corpus: Corpus, selected: DataFrame, value: str) -> DataFrame:
-    """The documents that have a term which their own category selected.
+    """Per document, its `category` and the terms in it that this category selected.
 
     `matches` holds the `value` column of those terms, sorted. `selected` must be materialized.
     """
     by_term = F.map_from_entries(F.collect_list(F.struct("term", value)))
     lists = lookup_table(selected.groupBy("category").agg(by_term.alias("by_term")))
-    matches = F.expr("sort_array(array_compact(transform(tokens, term -> by_term[term])))")
+    values = "transform(array_intersect(map_keys(by_term), tokens), term -> by_term[term])"
     return (
-        corpus.matches(word_list(selected))
+        corpus.carrying()
+        .matches(word_list(selected))
         .join(lists, "category")
-        .withColumn("matches", computed_once(matches))
-        .where("size(matches) > 0")
-        .drop("tokens", "by_term")
+        .selectExpr("category", f"sort_array({values}) AS matches")
     )
 
 
@@ -118,7 +116,7 @@ def term_cooccurrence(corpus: Corpus, selected: DataFrame) -> DataFrame:
     numbered = materialize(
         selected.select("category", "term", F.monotonically_increasing_id().alias("item"))
     )
-    matching = _own_matches(corpus.carrying(), numbered, "item")
+    matching = _own_matches(corpus, numbered, "item")
     return (
         with_diagonal(materialize(gram_matrix(matching, F.col("matches"))))
         .join(numbered.selectExpr("item AS item_a", "category", "term AS one"), "item_a")
@@ -141,7 +139,7 @@ def greedy_cover(corpus: Corpus, selected: DataFrame, picks: int = 10) -> DataFr
     """
     selected = materialize(selected.select("category", "rank", "term"))
     patterns = materialize(
-        _own_matches(corpus.carrying(), selected, "rank")
+        _own_matches(corpus, selected, "rank")
         .groupBy("category", "matches")
         .agg(F.count("*").alias("reviews"))
     )

@@ -99,7 +99,7 @@ def misfiled_reviews(corpus: Corpus, confidence: float = 0.99, k: int = DEFAULT_
 
 
 def _predict_held_out(corpus: Corpus, model_folder: str, k: int) -> DataFrame:
-    """Fit and store a model, and predict with what is read back from storage."""
+    """Fit and store a model, and predict with it as read back. No training reviews, no rows."""
     training, held_out = hold_out(corpus)
     fit_logistic(training, k).save(model_folder)
     return LinearModel.load(corpus.docs.sparkSession, model_folder).predict(held_out)
