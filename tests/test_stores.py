@@ -93,6 +93,7 @@ def test_files_are_merged_once_even_across_a_stop(spark, shop, tmp_path):
 @pytest.mark.parametrize("loads", [[EDITS], [EDITS[:4], EDITS[4:]], [EDITS[4:], EDITS[:4]]])
 def test_edits_give_the_same_reviews_in_any_order_and_when_repeated(spark, tmp_path, loads):
     store = ReviewStore(spark, str(tmp_path))
+    store.changes.snapshot_every = 2
     store.start_from(archive_of(spark))
     for edits in loads:
         store.merge(local_table(spark, edits, EDIT_SCHEMA))

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import datetime
+from itertools import batched
 
 import pytest
 
@@ -12,7 +13,7 @@ from termlens.streaming.counts import DocumentCountStream, ReportStream
 from termlens.streaming.edits import EditStream
 from termlens.streaming.lines import BadRecordMonitor, NewTermStream, TaggingStream
 from termlens.streaming.trends import BurstStream, MonthlyFrequencyStream
-from tests.helpers import assert_rows, review_line, stopping_before_completing
+from tests.helpers import assert_rows, review_line, stopping_before_completing, write_lines
 from tests.samples import SHOP, SHOP_REPORT_OF_FOUR, SHOP_STOPWORDS
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2025, month, 1) for month in range(1, 5))
@@ -52,6 +53,21 @@ def test_document_counts_resume(spark, shop, tmp_path):
     assert resumed.counts.bad_lines() == 2
 
 
+def test_a_live_job_takes_one_file_at_a_time_and_snapshots_its_counts(spark, shop, tmp_path):
+    for number, lines in enumerate(batched(SHOP_LINES, 2)):
+        write_lines(tmp_path / "inbox" / f"{number}.jsonl", [line for (line,) in lines] + ["?"])
+    job = DocumentCountStream(spark, str(tmp_path), SHOP_STOPWORDS)
+    job.counts.ledger.snapshot_every = 3
+    query = job.start(job.watch(f"{tmp_path}/inbox", max_files=1), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert list(job.counts.ledger.snapshots.versions()) == [3]
+    assert_rows(job.result(), count_table(shop.tally()).collect())
+    assert job.counts.bad_lines() == 4
+
+
 @pytest.mark.parametrize("deliveries", [1, 2])
 def test_a_stopped_backfill_goes_on_where_it_was(spark, shop, tmp_path, deliveries):
     rows = [(*line, datetime(2025, 1, day)) for day, line in enumerate(SHOP_LINES, start=1)]
