@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -74,20 +73,21 @@ def _make_temporary(spark: SparkSession, parent: str, purpose: str) -> str:
     return folder
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder, below the one named in `spark.checkpoint.dir`.
+def checkpoint_parent(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`, or else a new one in the SQL warehouse.
 
-    A local session without that setting gets a temporary folder. A cluster must name one, since
-    files on one machine would be invisible to the others and lost with it.
+    The warehouse is where executors write tables, so it is shared under every master.
     """
+    return spark.conf.get(CHECKPOINT_SETTING, None) or _make_temporary(
+        spark, spark.conf.get("spark.sql.warehouse.dir"), "checkpoints"
+    )
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's checkpoint folder, which all executors can read and write."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(
-            configured or _make_temporary(spark, f"file:{tempfile.gettempdir()}", "checkpoints")
-        )
+        context.setCheckpointDir(checkpoint_parent(spark))
     return context.getCheckpointDir()
 
 
@@ -96,6 +96,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _make_temporary(spark, shared_folder(spark), purpose)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new empty folder on shared storage that is removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def folder_or_scratch(spark: SparkSession, folder: str | None) -> str:
     """The folder that a caller named for stored results, or else a scratch folder."""
     return folder or scratch_folder(spark, "results")

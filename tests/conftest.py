@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from termlens import Corpus, build_session
+from termlens.session import session_settings
 from termlens.sources.local import local_table
 from tests import samples
-from tests.helpers import BEYOND_LIMITS, session_settings
+from tests.helpers import BEYOND_LIMITS
 
 
 @pytest.fixture(scope="session")

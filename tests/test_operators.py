@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 from itertools import combinations_with_replacement, pairwise
-from types import SimpleNamespace
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from termlens.operators import joins, matrix
 from termlens.operators.graph import connected_components
 from termlens.operators.materialize import collect_bounded, materialize_sized
 from termlens.operators.ranking import for_every_label, number_rows, top_k
+from termlens.session import session_settings
 from termlens.sources.local import local_table
-from termlens.sources.storage import scratch_folder, shared_folder
-from tests.helpers import assert_rows, physical_plan, session_settings
+from termlens.sources.storage import checkpoint_parent, scratch_folder, working_folder
+from tests.helpers import assert_rows, physical_plan
 
 
 @pytest.mark.parametrize("k", [3, 1500])
@@ -104,7 +107,14 @@ def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_that_setting_checkpoints_lie_in_the_sql_warehouse(spark, tmp_path):
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    with mock.patch.object(spark.conf, "get", settings.get):
+        assert Path(checkpoint_parent(spark)).parent == tmp_path
+
+
+def test_a_working_folder_is_removed_when_its_block_ends(spark):
+    with working_folder(spark, "test") as folder:
+        spark.range(3).write.parquet(f"{folder}/rows")
+        assert Path(urlparse(folder).path).exists()
+    assert not Path(urlparse(folder).path).exists()

@@ -29,7 +29,8 @@ from termlens.plans import (
     vocabulary,
     vocabulary_sql,
 )
-from tests.helpers import BEYOND_LIMITS, assert_matches_sql, session_settings
+from termlens.session import session_settings
+from tests.helpers import BEYOND_LIMITS, assert_matches_sql
 
 STATEMENTS = {
     file_jobs.chi_square_report_job: file_jobs_sql.CHI_SQUARE_REPORT,
