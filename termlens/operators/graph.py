@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.materialize import materialize_observing
+from termlens.operators.materialize import materialize, materialize_observing
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of a two-column edge list with `component`: the lowest node that it reaches.
 
     Each step hangs neighbours onto the lowest node in sight, until only stars are left. The number
-    of edges never grows, and long chains take a logarithmic number of steps.
+    of edges never grows, and long chains take a logarithmic number of steps. A hub's edges are
+    aggregated where they lie and then joined, so they never have to meet in one task.
     """
-    links = edges.toDF("node", "neighbour").where("node != neighbour")
-    by_node = Window.partitionBy("node")
-    lowest = F.least("node", F.min("neighbour").over(by_node))
+    links = edges.toDF("node", "neighbour")
+    lowest = F.least("node", F.min("neighbour")).alias("lowest")
     while True:
+        links = materialize(links.where("node != neighbour").distinct())
         both_ways = links.selectExpr(
             "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
         )
-        adjacency, measured = materialize_observing(
-            both_ways.withColumns({"lowest": lowest, "degree": F.count("*").over(by_node)}),
-            unsettled=F.expr("count_if(lowest < node AND degree > 1)"),
+        nodes, measured = materialize_observing(
+            both_ways.groupBy("node").agg(lowest, F.max("neighbour").alias("highest")),
+            unsettled=F.expr("count_if(lowest < node AND highest != lowest)"),
         )
         if not measured["unsettled"]:
-            return adjacency.selectExpr("node", "lowest AS component").distinct()
+            return nodes.selectExpr("node", "lowest AS component")
 
-        large_star = adjacency.where("neighbour > node").selectExpr(
-            "neighbour AS node", "lowest AS neighbour"
+        large_star = (
+            both_ways.where("neighbour > node")
+            .join(nodes, "node")
+            .selectExpr("neighbour AS node", "lowest AS neighbour")
         )
-        small_star = large_star.withColumn("lowest", lowest).selectExpr(
+        links = large_star.join(large_star.groupBy("node").agg(lowest), "node").selectExpr(
             "explode(array(node, neighbour)) AS node", "lowest AS neighbour"
         )
-        links = small_star.where("node != neighbour").distinct()
