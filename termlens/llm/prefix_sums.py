@@ -1,0 +1,36 @@
+"""Running totals within groups of any size."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_total_before(
+    rows: DataFrame, group: str, identity: Sequence[str], weight: Column, name: str, n_rows: int
+) -> DataFrame:
+    """Add the `weight` of the rows before each one in its group, in a fixed pseudo-random order.
+
+    A group is split into salted tranches that are summed apart and then shifted by the tranches
+    before them. With `n_rows` near the table's size, no window holds much over its square root.
+    """
+    n_tranches = math.isqrt(n_rows) // 4 + 1
+    salted = rows.withColumns(
+        {"_tranche": F.pmod(F.xxhash64(*identity), F.lit(n_tranches)), "_weight": weight}
+    )
+
+    def before(window: Window) -> Column:
+        return F.sum("_weight").over(window) - F.col("_weight")
+
+    shifts = (
+        salted.groupBy(group, "_tranche")
+        .agg(F.sum("_weight").alias("_weight"))
+        .withColumn("_shift", before(Window.partitionBy(group).orderBy("_tranche")))
+        .drop("_weight")
+    )
+    within = before(Window.partitionBy(group, "_tranche").orderBy(*identity))
+    shifted = salted.join(shifts, [group, "_tranche"])
+    return shifted.select(*rows.columns, (within + F.col("_shift")).alias(name))

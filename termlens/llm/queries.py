@@ -9,8 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.llm.exact_dedup import find_exact_copies
+from termlens.llm.bpe import encode_texts, load_vocabulary
+from termlens.llm.documents import SPACES
+from termlens.llm.exact_dedup import find_exact_copies, sha256
+from termlens.llm.near_dedup import find_near_copies
+from termlens.llm.packing import Packer
 from termlens.llm.quality_rules import judge_quality, learn_quality_rules
+from termlens.llm.substring_dedup import find_repeated_passages
 from termlens.sources.tables import Warehouse
 
 
@@ -30,3 +35,31 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return find_exact_copies(_documents(spark, folder)).select(
         "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
     )
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, a similarity of 0.75 or more."""
+    return find_near_copies(_documents(spark, folder)).drop("key")
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 13-word windows that an earlier one has."""
+    kept_words = F.trim(F.regexp_replace("text", f"[{SPACES}]+", " "))
+    return find_repeated_passages(_documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", sha256(kept_words).alias("kept_sha256")
+    )
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
+    return encode_texts(_documents(spark, folder), load_vocabulary(spark), decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        sha256(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
+        sha256(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return Packer(load_vocabulary(spark)).layout(_documents(spark, folder))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,17 +25,12 @@ _WRITE_OPTIONS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "4",
 }
-
-
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, Spark deletes the shuffle files of each query when it ends."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    return session_settings(spark, {setting: "true"})
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
-    with releasing_shuffles(spark):
+    with session_settings(spark, _RELEASE_SHUFFLES):
         rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
