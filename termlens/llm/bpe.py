@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.llm.documents import spread_small, whole_text
-from termlens.llm.tasks import Columns, map_partitions
+from termlens.llm.tasks import Columns, map_batches, map_partitions
 from termlens.llm.vocabulary import Vocabulary
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -64,11 +64,9 @@ def encode_texts(table: DataFrame, vocabulary: Vocabulary, decoded: bool = False
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row: `doc_id` and the `text` of its `ids`. Null and unknown ids decode to nothing."""
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "text": vocabulary.decode(batch["ids"])}
-            )
+            yield {"doc_id": batch["doc_id"], "text": vocabulary.decode(batch["ids"])}
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(run, "doc_id BIGINT, text STRING")
+    return map_batches(rows, run, "doc_id BIGINT, text STRING")

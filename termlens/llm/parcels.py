@@ -31,7 +31,7 @@ def pack(records: np.ndarray, destinations: np.ndarray) -> Columns:
     }
 
 
-def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
+def unpack(parcels: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     """The records of some rows of `PARCELS`."""
     records = np.empty(parcels["n_records"].to_numpy().sum(), dtype)
     table, filled = records.view(np.uint8).reshape(-1, dtype.itemsize), 0

@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 
 
 def with_total_before(
-    rows: DataFrame, group: str, identity: Sequence[str], weight: Column, name: str, n_rows: int
+    rows: DataFrame,
+    group: str,
+    identity: Sequence[str],
+    weight: Column,
+    name: str,
+    n_rows: int,
+    priority: Column | int = 0,
 ) -> DataFrame:
-    """Add the `weight` of the rows before each one in its group, in a fixed pseudo-random order.
+    """Add the `weight` of the rows before each one in its group.
 
-    A group is split into salted tranches that are summed apart and then shifted by the tranches
-    before them. With `n_rows` near the table's size, no window holds much over its square root.
+    Rows are ordered by `priority`, a small integer, and then in a fixed pseudo-random way. A group
+    is split into salted tranches that are summed apart and then shifted by the tranches before
+    them. With `n_rows` near the table's size, no window holds much more than its square root.
     """
-    n_tranches = math.isqrt(n_rows) // 4 + 1
-    salted = rows.withColumns(
-        {"_tranche": F.pmod(F.xxhash64(*identity), F.lit(n_tranches)), "_weight": weight}
-    )
+    n_salts = math.isqrt(n_rows) // 4 + 1
+    tranche = F.pmod(F.xxhash64(*identity), F.lit(n_salts)) + priority * n_salts
+    salted = rows.withColumns({"_tranche": tranche, "_weight": weight})
 
     def before(window: Window) -> Column:
         return F.sum("_weight").over(window) - F.col("_weight")

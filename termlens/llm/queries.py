@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.llm.bpe import encode_texts, load_vocabulary
-from termlens.llm.documents import SPACES
+from termlens.llm.documents import SPACES, in_fold
 from termlens.llm.exact_dedup import find_exact_copies, sha256
+from termlens.llm.language_id import identify_languages, learn_languages
+from termlens.llm.lm_scoring import score_documents, train_language_model
 from termlens.llm.near_dedup import find_near_copies
 from termlens.llm.packing import Packer
 from termlens.llm.quality_rules import judge_quality, learn_quality_rules
+from termlens.llm.sharding import assign_shards
 from termlens.llm.substring_dedup import find_repeated_passages
+from termlens.llm.suffix_dedup import find_repeated_bytes
 from termlens.sources.tables import Warehouse
 
 
@@ -50,6 +54,39 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur twice anywhere."""
+    return find_repeated_bytes(_documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a network that never saw a quarter of the documents."""
+    documents, held_out = _documents(spark, folder), in_fold(2, 4)
+    identified = identify_languages(documents, learn_languages(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability, by a model that never saw a seventh of the documents."""
+    documents, held_out = _documents(spark, folder), in_fold(2, 7)
+    model = train_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     return encode_texts(_documents(spark, folder), load_vocabulary(spark), decoded=True).select(
@@ -63,3 +100,10 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packing(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return Packer(load_vocabulary(spark)).layout(_documents(spark, folder))
+
+
+def sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 24 shards of near equal bytes, with equal texts kept together."""
+    return assign_shards(_documents(spark, folder), n_shards=24).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from termlens.llm.arrays import slices_of
 
 Columns = dict[str, np.ndarray | pa.Array | list]
+PartitionFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
 BLOCK_BYTES = 4 << 20
 
@@ -43,22 +44,24 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         yield pa.concat_batches(held)
 
 
-def map_partitions(
-    rows: DataFrame,
-    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
-    schema: str,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Give a function each partition as blocks of whole rows with about `block_bytes` of `text`."""
+def map_batches(rows: DataFrame, function: PartitionFunction, schema: str) -> DataFrame:
+    """Give a function each partition as Arrow batches."""
     arrow_schema = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(_blocks(batches, block_bytes)):
+        for columns in function(batches):
             yield pa.record_batch(columns, schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def map_partitions(
+    rows: DataFrame, function: PartitionFunction, schema: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Give a function each partition as blocks of whole rows with about `block_bytes` of `text`."""
+    return map_batches(rows, lambda batches: function(_blocks(batches, block_bytes)), schema)
+
+
 def map_blocks(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
