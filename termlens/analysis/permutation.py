@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 import random
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
-from termlens.limits import MODEL_COEFFICIENTS
 from termlens.operators.counting import TermCounts, tally_documents, term_counts
-from termlens.operators.materialize import collect_bounded, lookup_table, materialize
+from termlens.operators.joins import collapse_copies
+from termlens.operators.materialize import lookup_table, materialize, materialize_observing
 from termlens.operators.ranking import number_rows
 from termlens.operators.scoring import chi_square, score_terms
 from termlens.sources.local import local_table
@@ -33,28 +34,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CELL_SCHEMA = "shuffle BIGINT, label BIGINT, term STRING, n_term BIGINT, a BIGINT"
 _CELLS_AT_ONCE = 1_000_000
 
+Sieve = Callable[..., np.ndarray]
 
-class Shuffles:
-    """Random deals of labels to the positions 0 to n - 1, each label keeping its size.
 
-    Every label owns a run of slots, and a deal maps positions to slots one to one.
-    """
+class Shuffles:
+    """Random one-to-one deals of the positions 0 to n - 1 to as many slots."""
 
-    def __init__(self, label_sizes: Sequence[int], count: int, seed: int) -> None:
-        self.n_labels = len(label_sizes)
-        self.slot_ends = np.cumsum(label_sizes, dtype=np.int64)
-        self.n = max(sum(label_sizes), 1)
+    def __init__(self, n: int, count: int, seed: int) -> None:
+        self.n = max(n, 1)
         self.maps: list[tuple[int, int]] = []
         rng = random.Random(seed)
         while len(self.maps) < count:
-            stride = rng.randint(1, min(self.n, 2**62 // self.n))
+            stride = rng.randint(1, self.n)
             if math.gcd(stride, self.n) == 1:
                 self.maps.append((stride, rng.randrange(self.n)))
 
     def deal(self, positions: np.ndarray) -> Iterator[np.ndarray]:
-        """The labels that some positions draw, for one deal after the other."""
+        """The slots that some positions draw, for one deal after the other."""
         for stride, offset in self.maps:
-            yield np.searchsorted(self.slot_ends, (positions * stride + offset) % self.n, "right")
+            # Both products may wrap around, but their difference is small and comes out exact.
+            turns = (positions * (stride / self.n)).astype(np.int64)
+            yield (positions * stride - turns * self.n + offset) % self.n
 
 
 def chance_thresholds(
@@ -63,6 +63,7 @@ def chance_thresholds(
     level: float = 0.05,
     seed: int = 0,
     segment_size: int = 20_000,
+    labels_at_once: int = 2000,
 ) -> DataFrame:
     """Per category with a term, the score above which a term is unlikely to be there by chance.
 
@@ -71,7 +72,8 @@ def chance_thresholds(
     exceeds `threshold_chi2` with a probability of `level`, over all terms together. `top_chi2` is
     the true best score, `p_value` the share of deals that reach it (counting the true one), and
     `terms_above_threshold` the number of terms worth selecting. The postings of a common term are
-    split into segments of about `segment_size`, which does not change the result.
+    split into segments of about `segment_size`, and categories are tried `labels_at_once`. Neither
+    changes the result.
     """
     place = math.floor(level * (shuffles + 1) + 1e-9)
     if not 1 <= place <= shuffles:
@@ -80,7 +82,7 @@ def chance_thresholds(
     reviews = in_random_order(corpus, seed)
     counts = TermCounts.of_tally(tally_documents(reviews, weight="copies"))
     chance = lookup_table(
-        _chance_tops(reviews, counts, shuffles, seed, segment_size)
+        _chance_tops(reviews, counts, shuffles, seed, segment_size, labels_at_once)
         .groupBy("category")
         .agg(F.sort_array(F.collect_list("top"), asc=False).alias("tops"))
         .withColumn("threshold_chi2", F.col("tops")[place - 1])
@@ -110,51 +112,61 @@ def chance_thresholds(
 def in_random_order(corpus: Corpus, seed: int) -> DataFrame:
     """The distinct reviews with their terms and a `position` from 0 that depends on the seed."""
     order = [F.xxhash64("review_id", F.lit(seed)), "review_id"]
-    numbered = number_rows(corpus.without_copies().docs, order, "position", first=0)
-    return materialize(Corpus(numbered, corpus.stopwords, corpus.profile).term_sets())
+    positions = number_rows(corpus.docs.select("review_id").distinct(), order, "position", first=0)
+    term_sets = collapse_copies(corpus.carrying("review_id").term_sets())
+    return materialize(term_sets.join(positions.hint("shuffle_hash"), "review_id"))
 
 
 def _chance_tops(
-    reviews: DataFrame, counts: TermCounts, n_shuffles: int, seed: int, segment_size: int
+    reviews: DataFrame,
+    counts: TermCounts,
+    n_shuffles: int,
+    seed: int,
+    segment_size: int,
+    labels_at_once: int,
 ) -> DataFrame:
     """The best score (`top`) of every category in every shuffle; 0 if it draws no term."""
     spark = reviews.sparkSession
-    most_labels = MODEL_COEFFICIENTS.of(spark) // n_shuffles
-    labels = sorted(collect_bounded(reviews.groupBy("category").count(), most_labels, "categories"))
-    shuffles = Shuffles([size for _, size in labels], n_shuffles, seed)
-
-    # Reviews differ in their copies, so a category's number of rows varies between shuffles. It is
-    # the count of a term that every review has: one row per shuffle and label, as checked above.
-    every_review = reviews.withColumns({"term": F.lit(""), "n_split": F.lit(counts.n_docs)})
-    sizes = _recount(every_review, segment_size, shuffles).collect()
-    n_cat = np.zeros((n_shuffles, len(labels)))
-    for size in sizes:
-        n_cat[size.shuffle, size.label] = size.a
-    named_sizes = local_table(
-        spark,
-        [(size.shuffle, size.label, labels[size.label].category, size.a) for size in sizes],
-        "shuffle BIGINT, label BIGINT, category STRING, n_cat BIGINT",
-    )
-
+    labels, measured = materialize_observing(reviews.groupBy("category").count(), n=F.sum("count"))
+    shuffles = Shuffles(measured["n"] or 0, n_shuffles, seed)
     common = term_counts(counts.pairs).where(F.col("n_term") > segment_size)
     postings = reviews.withColumn("term", F.explode("tokens")).join(
         lookup_table(common.withColumnRenamed("n_term", "n_split")), "term", "left"
     )
-    cells = _recount(postings, segment_size, shuffles, n_cat)
-    tables = named_sizes.join(cells, ["shuffle", "label"], "left")
-    scores = chi_square(tables.withColumn("n_docs", F.lit(counts.n_docs)))
-    return scores.groupBy("shuffle", "category").agg(F.max("chi2").alias("top"))
+    segments = materialize(_segments(postings, segment_size))
+    # Reviews differ in their copies, so a category's number of rows varies between shuffles. It is
+    # the count of a term that every review has.
+    every_review = reviews.withColumns({"term": F.lit(""), "n_split": F.lit(counts.n_docs)})
+    everyone = materialize(_segments(every_review, segment_size))
+
+    tops = local_table(spark, [], "shuffle BIGINT, category STRING, top DOUBLE")
+    slot_bounds = np.zeros(1, np.int64)
+    for block in batched(labels.orderBy("category").toLocalIterator(), labels_at_once):
+        # Every label owns a run of as many slots as it has reviews.
+        slot_bounds = np.cumsum([slot_bounds[-1], *(size for _, size in block)])
+        sizes = _recount(everyone, shuffles, slot_bounds).collect()
+        shares = np.zeros((n_shuffles, len(block)))
+        for size in sizes:
+            shares[size.shuffle, size.label] = size.a / counts.n_docs
+        named_sizes = local_table(
+            spark,
+            [(size.shuffle, size.label, block[size.label].category, size.a) for size in sizes],
+            "shuffle BIGINT, label BIGINT, category STRING, n_cat BIGINT",
+        )
+        cells = _recount(segments, shuffles, slot_bounds, partial(_is_best, shares, counts.n_docs))
+        tables = named_sizes.join(cells, ["shuffle", "label"], "left")
+        scores = chi_square(tables.withColumn("n_docs", F.lit(counts.n_docs)))
+        tops = tops.union(materialize(scores.groupBy("shuffle", "category").agg(F.max("chi2"))))
+    return tops
 
 
-def _recount(
-    postings: DataFrame, segment_size: int, shuffles: Shuffles, n_cat: np.ndarray | None = None
-) -> DataFrame:
-    """Count postings per shuffle, label and term. Given `n_cat`, hopeless cells are left out.
+def _segments(postings: DataFrame, segment_size: int) -> DataFrame:
+    """The positions and copies of each term's reviews, as arrays of bounded length.
 
     `n_split` is the total of a term that is common enough to be split, and null for any other.
     """
     segment = F.expr(f"pmod(position, ceil(n_split / {segment_size}))")
-    segments = (
+    return (
         postings.groupBy("term", "n_split", segment)
         .agg(
             F.collect_list(F.struct("position", "copies")).alias("members"),
@@ -168,35 +180,39 @@ def _recount(
             "members.copies",
         )
     )
-    cells = segments.mapInArrow(partial(_recount_batches, shuffles, n_cat), _CELL_SCHEMA)
-    return cells.groupBy("shuffle", "label", "term", "n_term").agg(F.sum("a").alias("a"))
 
 
-def _recount_batches(
-    shuffles: Shuffles, n_cat: np.ndarray | None, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    step = max(_CELLS_AT_ONCE // max(shuffles.n_labels, 1), 1)
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            yield from _recount_segments(shuffles, n_cat, batch.slice(start, step))
+def _recount(
+    segments: DataFrame, shuffles: Shuffles, slot_bounds: np.ndarray, is_best: Sieve | None = None
+) -> DataFrame:
+    """Count per shuffle, label and term: all split terms, and the whole ones that pass a sieve."""
+    step = max(_CELLS_AT_ONCE // len(slot_bounds), 1)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                yield from _count_cells(batch.slice(start, step), shuffles, slot_bounds, is_best)
+
+    cells = segments.mapInArrow(run, _CELL_SCHEMA)
+    return cells.groupBy("shuffle", "label", "term", "n_term").agg(F.sum("a").alias("a"))
 
 
-def _recount_segments(
-    shuffles: Shuffles, n_cat: np.ndarray | None, segments: pa.RecordBatch
+def _count_cells(
+    segments: pa.RecordBatch, shuffles: Shuffles, slot_bounds: np.ndarray, is_best: Sieve | None
 ) -> Iterator[pa.RecordBatch]:
-    """Per shuffle: all partial counts of the split terms, and each label's best whole term."""
     positions, copies = (segments[name].flatten().to_numpy() for name in ("position", "copies"))
-    lengths = segments["position"].value_lengths().to_numpy()
-    first_cell = np.repeat(np.arange(len(segments)) * shuffles.n_labels, lengths)
+    # A segment's first and last cell take the slots before and after these labels' own.
+    width = len(slot_bounds) + 1
+    first_cell = np.repeat(np.arange(len(segments)) * width, segments["position"].value_lengths())
     n_term = segments["n_term"].to_numpy()
     is_split = segments["is_split"].to_numpy(zero_copy_only=False)
-    for shuffle, drawn in enumerate(shuffles.deal(positions)):
-        counted = np.bincount(first_cell + drawn, copies)
-        cells = np.flatnonzero(counted)
-        (row, label), a = np.divmod(cells, shuffles.n_labels), counted[cells]
-        keep = is_split[row]
-        if n_cat is not None:
-            keep = keep | _is_best(label, a, n_term[row], n_cat[shuffle], ~keep)
+    for shuffle, slots in enumerate(shuffles.deal(positions)):
+        drawn = first_cell + np.searchsorted(slot_bounds, slots, "right")
+        counted = np.bincount(drawn, copies, len(segments) * width).reshape(-1, width)[:, 1:-1]
+        row, label = counted.nonzero()
+        a, keep = counted[row, label], is_split[row]
+        if is_best:
+            keep = keep | is_best(shuffle, label, a, n_term[row], ~keep)
         yield pa.record_batch(
             {
                 "shuffle": np.full(keep.sum(), shuffle),
@@ -209,13 +225,19 @@ def _recount_segments(
 
 
 def _is_best(
-    label: np.ndarray, a: np.ndarray, n_term: np.ndarray, n_cat: np.ndarray, competes: np.ndarray
+    label_shares: np.ndarray,
+    n_docs: int,
+    shuffle: int,
+    label: np.ndarray,
+    a: np.ndarray,
+    n_term: np.ndarray,
+    competes: np.ndarray,
 ) -> np.ndarray:
     """Mark one competing cell per label that has the highest chi-square."""
-    n_docs = n_cat.sum()
     # The score without its factors that are equal for all cells of a label.
-    merit = (a * n_docs - n_term * n_cat[label]) ** 2 / np.maximum(n_term * (n_docs - n_term), 1)
-    highest = np.zeros(len(n_cat))
+    spread = np.maximum(n_term * (float(n_docs) - n_term), 1)
+    merit = (a - n_term * label_shares[shuffle, label]) ** 2 / spread
+    highest = np.zeros(label_shares.shape[1])
     np.maximum.at(highest, label, merit * competes)
     tied = np.flatnonzero(competes & (merit == highest[label]))
     marks = np.zeros(len(label), dtype=bool)

@@ -124,20 +124,41 @@ def test_the_merge_tree_with_ties_and_unrelated_categories(spark, either_size):
     assert_rows(tree, merges(tokenized(reviews)))
 
 
-def test_every_shuffle_keeps_the_label_sizes():
-    deals = [deal.tolist() for deal in permutation.Shuffles([3, 1, 26], 20, 0).deal(np.arange(30))]
-    assert all(Counter(deal) == {0: 3, 1: 1, 2: 26} for deal in deals)
+def test_every_shuffle_is_one_to_one():
+    deals = [deal.tolist() for deal in permutation.Shuffles(30, 20, 0).deal(np.arange(30))]
+    assert all(sorted(deal) == list(range(30)) for deal in deals)
     assert len(set(map(tuple, deals))) > 15
 
 
-@pytest.mark.parametrize("segment_size", [7, 10_000])
-def test_chance_thresholds_equal_rescoring_every_shuffle(spark, odd_tables, segment_size):
+def test_shuffles_of_a_trillion_reviews_do_not_overflow():
+    shuffles, positions = permutation.Shuffles(10**12, 20, 0), [0, 123_456_789_012, 10**12 - 1]
+    assert max(shuffles.maps)[0] > 10**11
+    for (stride, offset), slots in zip(shuffles.maps, shuffles.deal(np.array(positions))):
+        assert slots.tolist() == [(place * stride + offset) % 10**12 for place in positions]
+
+
+def test_chance_thresholds_agree_with_independent_shuffles(spark):
+    reviews, rng = skewed_reviews(3, signal=False), random.Random(8)
+    labels, texts = zip(*tokenized(reviews))
+    runs = [brute_force.rankings(list(zip(rng.sample(labels, 401), texts))) for _ in range(299)]
+    found = permutation.chance_thresholds(corpus_of(spark, reviews), 299, level=0.2)
+    for row in found.where("n_cat > 20").collect():
+        tops = np.array([run[row.category][0][1] for run in runs])
+        assert row.mean_chance_chi2 == pytest.approx(tops.mean(), rel=0.08)
+        assert row.threshold_chi2 == pytest.approx(np.quantile(tops, 0.8), rel=0.15)
+
+
+@pytest.mark.parametrize(("segment_size", "labels_at_once"), [(7, 4), (10_000, 2000)])
+def test_chance_thresholds_equal_rescoring_every_shuffle(
+    spark, odd_tables, segment_size, labels_at_once
+):
     corpus = Warehouse(spark, odd_tables).reviews()
     reviews = sorted(permutation.in_random_order(corpus, 0).collect(), key=lambda r: r.position)
     names, sizes = zip(*sorted(Counter(review.category for review in reviews).items()))
     tops = {name: [] for name in names}
-    for deal in permutation.Shuffles(sizes, 19, 0).deal(np.arange(len(reviews))):
-        dealt = [(names[d], r.tokens) for d, r in zip(deal, reviews) for _ in range(r.copies)]
+    owners = [name for name, size in zip(names, sizes) for _ in range(size)]
+    for deal in permutation.Shuffles(len(reviews), 19, 0).deal(np.arange(len(reviews))):
+        dealt = [(owners[d], r.tokens) for d, r in zip(deal, reviews) for _ in range(r.copies)]
         rankings = brute_force.rankings(dealt)
         for name in names:
             tops[name].append(rankings[name][0][1] if name in rankings else 0.0)
@@ -148,7 +169,7 @@ def test_chance_thresholds_equal_rescoring_every_shuffle(spark, odd_tables, segm
         p_value = (1 + sum(chance >= top for chance in tops[name])) / 20
         above = sum(chi2 > threshold for _, chi2 in ranking)
         expected.append((name, 19, sum(tops[name]) / 19, threshold, top, p_value, above))
-    found = permutation.chance_thresholds(corpus, 19, level=0.1, segment_size=segment_size)
+    found = permutation.chance_thresholds(corpus, 19, 0.1, 0, segment_size, labels_at_once)
     assert_rows(found.drop("n_cat"), expected)
 
 
