@@ -6,13 +6,14 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
 from termlens.limits import MATRIX_CATEGORIES
 from termlens.operators.counting import TermCounts
 from termlens.operators.graph import connected_components
+from termlens.operators.joins import join_summary
 from termlens.operators.materialize import materialize, materialize_observing
 from termlens.operators.matrix import gram_matrix, with_diagonal
 from termlens.operators.ranking import for_every_label
@@ -87,7 +88,7 @@ def _merge_in_memory(products: DataFrame) -> Iterator[Merge]:
     while len(names) > 1:
         rows, columns = np.triu_indices(len(names), k=1)
         cosines = gram[rows, columns] / np.sqrt(gram[rows, rows] * gram[columns, columns])
-        best = np.argmax(cosines.round(_COSINE_DECIMALS))
+        best = np.argmax(np.rint(cosines * 10**_COSINE_DECIMALS))
         a, b = rows[best], columns[best]
         yield names[a], names.pop(b), float(cosines[best])
         gram[a, :] += gram[b, :]
@@ -101,7 +102,7 @@ def _merge_on_cluster(products: DataFrame) -> Iterator[Merge]:
         if len(first_two) < 2:
             return
         cosines = with_diagonal(products).selectExpr("item_a", "item_b", f"{_COSINE} AS cosine")
-        rounded = F.round("cosine", _COSINE_DECIMALS)
+        rounded = F.rint(F.col("cosine") * 10**_COSINE_DECIMALS)
         # Groups without a common term have no cell. If all tie at 0, the first two merge.
         first, second = (row.item_a for row in first_two)
         are_first_two = (F.col("item_a") == first) & (F.col("item_b") == second)
@@ -137,8 +138,9 @@ def term_groups(
         & (F.expr("product / (square_a + square_b - product)") >= min_jaccard)
     )
     components = connected_components(links.select("item_a", "item_b")).toDF("term", "component")
-    return (
-        dictionary.join(components, "term", "left")
-        .select("term", F.coalesce("component", "term").alias("group_term"))
-        .withColumn("group_size", F.count("*").over(Window.partitionBy("group_term")))
+    grouped = dictionary.join(components, "term", "left").selectExpr(
+        "term", "coalesce(component, term) AS group_term"
     )
+    sizes = grouped.groupBy("group_term").agg(F.count("*").alias("group_size"))
+    sized = join_summary(grouped, sizes, ["group_term"], "group_size")
+    return sized.select("term", "group_term", "group_size")
