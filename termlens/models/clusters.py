@@ -3,59 +3,73 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from termlens.analysis.dictionary import dictionary_vectors
 from termlens.corpus import Corpus
-from termlens.limits import MODEL_COEFFICIENTS
-from termlens.models.features import drop_zero_vectors, vectorize
-from termlens.operators.cleaning import distinct_terms
 from termlens.operators.counting import TermCounts, tally_documents
-from termlens.operators.materialize import collect_bounded, lookup_table, materialize
+from termlens.operators.joins import collapse_copies
+from termlens.operators.materialize import lookup_table, materialize
 from termlens.operators.scoring import select_terms
 from termlens.sources.local import local_table
 
 CLUSTER_SCHEMA = "review_id BIGINT, cluster_no INT, cluster_name STRING"
 
+_UNLIMITED = 2**31 - 1
+
 
 def cluster_reviews(
     corpus: Corpus,
     dictionary: DataFrame,
     clusters: int = 20,
     name_terms: int = 5,
-    iterations: int = 20,
+    tolerance: float = 0.005,
+    dimensions: int = 2**18,
     seed: int = 0,
 ) -> DataFrame:
     """Put each distinct review that has a dictionary term into one of `clusters` clusters.
 
-    The vectors are TF-IDF of length 1 over the dictionary (`term`, `idf`). A cluster's name is
-    its `name_terms` best terms by chi-square, from the whole vocabulary.
+    The vectors are TF-IDF of length 1 over a merged dictionary. Term numbers wrap around at
+    `dimensions`, which bounds the centres that every executor holds and leaves no term out.
+    Fitting ends when no centre moves by `tolerance`. A cluster's name is its `name_terms` best
+    terms by chi-square, from the whole vocabulary.
     """
-    spark = corpus.docs.sparkSession
-    most_terms = MODEL_COEFFICIENTS.of(spark) // clusters
-    entries = sorted(collect_bounded(dictionary.select("term", "idf"), most_terms, "terms"))
-    if not entries:
-        return local_table(spark, [], CLUSTER_SCHEMA)
-
-    vocabulary, idf = zip(*entries, strict=True)
-    counted = drop_zero_vectors(vectorize(corpus.without_copies().term_sequences(), vocabulary))
-    weigh = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="features", outputCol="raw")
-    scaled = Normalizer(inputCol="raw", outputCol="vector").transform(weigh.transform(counted))
-    reviews = materialize(distinct_terms(scaled).select("review_id", "tokens", "vector"))
+    dimensions = min(dimensions, dictionary.count())
+    if not dimensions:
+        return local_table(corpus.docs.sparkSession, [], CLUSTER_SCHEMA)
 
+    vectors = materialize(
+        dictionary_vectors(corpus, dictionary)
+        .groupBy("review_id", (F.col("term_index") % dimensions).alias("index"))
+        .agg(F.sum("weight").alias("value"))
+        .groupBy("review_id")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
+        .select("review_id", _sparse_vector(F.col("entries"), dimensions).alias("features"))
+    )
     # The row solver suits sparse vectors, and copes with fewer distinct vectors than clusters.
-    k_means = KMeans(k=clusters, maxIter=iterations, seed=seed, solver="row")
-    k_means.setFeaturesCol("vector").setPredictionCol("cluster_no")
-    assigned = k_means.fit(reviews.select("vector")).transform(reviews)
-    counts = TermCounts.of_tally(tally_documents(assigned, ["cluster_no"]), "cluster_no")
+    k_means = KMeans(k=clusters, tol=tolerance, maxIter=_UNLIMITED, seed=seed, solver="row")
+    fitted = k_means.setPredictionCol("cluster_no").fit(vectors)
+    assigned = materialize(fitted.transform(vectors).drop("features"))
+
+    terms = collapse_copies(corpus.term_sets().select("review_id", "tokens"))
+    tally = tally_documents(terms.join(assigned, "review_id"), ["cluster_no"])
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     names = (
-        select_terms(counts, name_terms)
+        select_terms(TermCounts.of_tally(tally, "cluster_no"), name_terms)
         .groupBy("cluster_no")
         .agg(F.array_join(in_rank_order, " ").alias("cluster_name"))
     )
     return assigned.join(lookup_table(names), "cluster_no").select(
         "review_id", "cluster_no", "cluster_name"
     )
+
+
+def _sparse_vector(entries: Column, size: int) -> Column:
+    """An MLlib vector from sorted entries. JSON is the one built-in way to make one."""
+    fields = {"type": 0, "size": size, "indices": entries["index"], "values": entries["value"]}
+    vector = F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+    written = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]

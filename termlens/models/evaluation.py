@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
-from termlens.models.linear import INTERCEPT, LinearModel
+from termlens.models.linear import LinearModel
 from termlens.models.logistic import fit_logistic
 from termlens.models.naive_bayes import fit_naive_bayes
-from termlens.operators.materialize import materialize, materialize_observing
+from termlens.operators.materialize import materialize_observing
 from termlens.operators.scoring import DEFAULT_K
 from termlens.operators.wordlists import WordList
+from termlens.sources.files import write_table
+from termlens.sources.local import local_table
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +52,7 @@ def tune_dictionary_size(corpus: Corpus, ks: Sequence[int] = (10, 25, 75, 200))
             F.expr("try_divide(0, n_test) AS accuracy"),
         )
 
-    fitted = fit_naive_bayes(counts, corpus.stopwords, ks)
-    model = LinearModel(materialize(fitted.weights), fitted.dictionary, fitted.stopwords)
-    sizes = model.weights.groupBy("k").agg(
-        F.count_distinct(F.nullif("term", F.lit(INTERCEPT))).alias("dictionary_size")
-    )
+    model = fit_naive_bayes(counts, corpus.stopwords, ks)
     outcomes = (
         model.predict(held_out)
         .groupBy("k")
@@ -64,7 +62,8 @@ def tune_dictionary_size(corpus: Corpus, ks: Sequence[int] = (10, 25, 75, 200))
         )
     )
     return (
-        sizes.join(outcomes, "k", "left")
+        model.dictionary_sizes()
+        .join(outcomes, "k", "left")
         .fillna(0)
         .withColumn("accuracy", F.try_divide("n_correct", "n_test"))
     )
@@ -87,22 +86,45 @@ def confusion_matrix(corpus: Corpus, k: int = DEFAULT_K) -> DataFrame:
     )
 
 
-def misfiled_reviews(corpus: Corpus, confidence: float = 0.99, k: int = DEFAULT_K) -> DataFrame:
+def misfiled_reviews(
+    corpus: Corpus, confidence: float = 0.99, k: int = DEFAULT_K, folds: int = 5
+) -> DataFrame:
     """Distinct reviews that naive Bayes puts in another category with at least `confidence`.
 
-    The model has seen each review under its own category, so the list errs on the short side.
+    A review's fold is the remainder of its id. It is judged by the dictionary and the model of the
+    other folds, so a wrong label cannot vote for itself.
     """
-    predictions = fit_naive_bayes(corpus.counts(), corpus.stopwords, [k]).predict(corpus)
-    return predictions.where(
-        (F.col("predicted") != F.col("category")) & (F.col("probability") >= confidence)
-    ).select("review_id", "category", "predicted", "probability", "n_matched")
+    folded = corpus.keyed_by("fold", F.pmod("review_id", F.lit(folds)))
+
+    def into_other_folds(rows: DataFrame) -> DataFrame:
+        each_fold = F.explode(F.sequence(F.lit(0), F.lit(folds - 1)))
+        return rows.withColumn("left_out", each_fold).where("left_out != fold")
+
+    counts = folded.counts(within=["fold"]).regroup(into_other_folds, within=["left_out"])
+    model = fit_naive_bayes(counts, corpus.stopwords, [k])
+    return (
+        model.predict(folded, ["fold"], "left_out = fold")
+        .where((F.col("predicted") != F.col("category")) & (F.col("probability") >= confidence))
+        .select("review_id", "category", "predicted", "probability", "n_matched")
+    )
 
 
 def _predict_held_out(corpus: Corpus, model_folder: str, k: int) -> DataFrame:
-    """Fit and store a model, and predict with it as read back. No training reviews, no rows."""
+    """Fit and store a model, and predict with it as read back; null without training reviews."""
     training, held_out = hold_out(corpus)
     fit_logistic(training, k).save(model_folder)
-    return LinearModel.load(corpus.docs.sparkSession, model_folder).predict(held_out)
+    model = LinearModel.load(corpus.docs.sparkSession, model_folder)
+    if not model.weights.isEmpty():
+        return model.predict(held_out)
+    unknown = ["string(NULL) AS predicted", "double(NULL) AS probability"]
+    return held_out.docs.selectExpr("review_id", "category", *unknown).distinct()
+
+
+def _record_quality(spark: SparkSession, model_folder: str, name: str, value: float | None) -> None:
+    """Log a held-out measure, and store it with the model as the table `quality`."""
+    log.info("held-out %s: %s", name, value)
+    quality = local_table(spark, [(name, value)], "measure STRING, value DOUBLE")
+    write_table(quality, f"{model_folder}/quality")
 
 
 def evaluate_classifier(corpus: Corpus, model_folder: str, k: int = DEFAULT_K) -> Evaluation:
@@ -111,7 +133,7 @@ def evaluate_classifier(corpus: Corpus, model_folder: str, k: int = DEFAULT_K) -
         _predict_held_out(corpus, model_folder, k).select("review_id", "category", "predicted"),
         accuracy=F.expr("avg(IF(predicted = category, 1, 0))"),
     )
-    log.info("held-out accuracy: %s", measured["accuracy"])
+    _record_quality(predictions.sparkSession, model_folder, "accuracy", measured["accuracy"])
     return Evaluation(predictions, measured["accuracy"])
 
 
@@ -120,8 +142,8 @@ def evaluate_polarity(
 ) -> Evaluation:
     """Train and store a model that tells 4 or 5 stars from 1 or 2 by the text alone.
 
-    Each held-out review gets the `probability` that it is `favourable`. The quality is the area
-    under the ROC curve.
+    Each held-out review gets the `probability` that it is `favourable`, which is 0.5 without
+    training reviews. The quality is the area under the ROC curve.
     """
     rated = reviews.where("rating IN (1, 2, 4, 5)").withColumn("favourable", F.expr("rating >= 4"))
     corpus = Corpus.from_table(rated, "favourable", "review_text", stopwords)
@@ -129,7 +151,7 @@ def evaluate_polarity(
         _predict_held_out(corpus, model_folder, k).selectExpr(
             "review_id",
             "boolean(category) AS favourable",
-            "IF(boolean(predicted), probability, 1 - probability) AS probability",
+            "coalesce(IF(boolean(predicted), probability, 1 - probability), 0.5D) AS probability",
         ),
         has_both=F.expr("bool_or(favourable) AND bool_or(NOT favourable)"),
     )
@@ -137,5 +159,5 @@ def evaluate_polarity(
     if measured["has_both"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
         area = evaluator.evaluate(predictions.withColumn("label", F.expr("double(favourable)")))
-    log.info("held-out area under the ROC curve: %s", area)
+    _record_quality(reviews.sparkSession, model_folder, "area under the ROC curve", area)
     return Evaluation(predictions, area)

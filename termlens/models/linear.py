@@ -1,7 +1,8 @@
-"""A linear classifier kept as a table of weights, and applied by a join."""
+"""A linear classifier kept as a sparse table of weights, and applied by a join."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,7 @@ from termlens.sources import storage
 # No term is empty, so the empty term can carry a category's intercept.
 INTERCEPT = ""
 
-_WEIGHT_SCHEMA = "k INT, category STRING, term STRING, weight DOUBLE"
-_WORD_SCHEMA = "term STRING"
+_WEIGHT_COLUMNS = ("category", "term", "weight", "per_term")
 
 # Scores within 1e-9 of each other are tied, so the order of summation decides nothing.
 _FIRST_BEST = "int(array_position(transform(odds, x -> x >= exp(-1e-9)), true)) - 1"
@@ -29,8 +29,9 @@ class LinearModel:
     """A category's score is its intercept plus its weights of a review's distinct terms.
 
     Attributes:
-        weights: `k`, `category`, `term` and `weight`. Each `k`, the number of terms selected per
-            category, is a model of its own, so that several can be applied in one pass.
+        weights: `category`, `term`, `weight` and `per_term`. An absent weight is 0. On the row of
+            an intercept, `per_term` is added once for each dictionary term of a review. Further
+            columns, such as the list length `k`, tell apart models that are applied in one pass.
         dictionary: Each `term` that has weights.
         stopwords: The stopwords that the model was trained with.
     """
@@ -39,6 +40,11 @@ class LinearModel:
     dictionary: DataFrame
     stopwords: WordList
 
+    @property
+    def variants(self) -> list[str]:
+        """The columns that tell the models apart."""
+        return [name for name in self.weights.columns if name not in _WEIGHT_COLUMNS]
+
     def save(self, folder: str) -> None:
         """Publish the weights, the dictionary and the stopwords together."""
         spark = self.weights.sparkSession
@@ -50,48 +56,56 @@ class LinearModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         """A model that `save` published."""
-        return cls(
-            weights=spark.read.schema(_WEIGHT_SCHEMA).parquet(f"{folder}/weights"),
-            dictionary=spark.read.schema(_WORD_SCHEMA).parquet(f"{folder}/dictionary"),
-            stopwords=spark.read.schema(_WORD_SCHEMA).parquet(f"{folder}/stopwords"),
-        )
+        parts = ("weights", "dictionary", "stopwords")
+        return cls(*(spark.read.parquet(f"{folder}/{part}") for part in parts))
+
+    def dictionary_sizes(self) -> DataFrame:
+        """The `dictionary_size` of each variant."""
+        terms = F.count_distinct(F.nullif("term", F.lit(INTERCEPT)))
+        return self.weights.groupBy(*self.variants).agg(terms.alias("dictionary_size"))
 
-    def predict(self, corpus: Corpus) -> DataFrame:
-        """One row per distinct review and `k`, with its own `category` and its `copies`.
+    def predict(
+        self, corpus: Corpus, carried: Sequence[str] = (), applies: str = "true"
+    ) -> DataFrame:
+        """One row per distinct review and variant, with its own `category` and its `copies`.
 
         `predicted` has the highest score, ties going to the first category. `probability` is its
-        softmax share, and `n_matched` counts the review's dictionary terms.
+        softmax share, and `n_matched` counts the review's dictionary terms. `applies` is a
+        condition on the variant and the review's `carried` columns that pairs them up.
         """
-        # Every term has a weight for every category, so sorted arrays of them line up.
-        in_order = F.sort_array(F.collect_list(F.struct("category", "weight")))
-        by_term = self.weights.groupBy("k", "term").agg(in_order["weight"].alias("weights"))
-        intercepts = self.weights.where(F.col("term") == INTERCEPT)
-        candidates = intercepts.groupBy("k").agg(in_order["category"].alias("candidates"))
-        matches = corpus.carrying("review_id").matches(word_list(self.dictionary))
-        review = ["review_id", "k", "category", "copies"]
+        # One more weight of 1 for each term, under no category, counts the matched terms.
+        counters = self.weights.where(F.col("term") != INTERCEPT).selectExpr(
+            *self.variants, "NULL AS category", "term", "1D AS weight", "0D AS per_term"
+        )
+        weights = self.weights.unionByName(counters.distinct())
+        matches = corpus.carrying("review_id", *carried).matches(word_list(self.dictionary))
+        review = ["review_id", *carried, *self.variants, "category", "copies"]
+        scores = F.expr("transform(candidates, own -> own.weight + n_matched * own.per_term)")
         return (
             collapse_copies(matches)
             .withColumn("term", F.explode(F.array_append("tokens", INTERCEPT)))
-            .join(lookup_table(by_term), "term")
+            .join(lookup_table(weights.withColumnRenamed("category", "name")), "term")
+            .where(applies)
+            .groupBy(*review, "name")
+            .agg(F.sum("weight").alias("weight"), F.sum("per_term").alias("per_term"))
             .groupBy(*review)
-            .agg(F.collect_list("weights").alias("addends"))
-            .withColumn("odds", computed_once(let(_elementwise_sum(F.col("addends")), _odds)))
+            .agg(F.expr("sort_array(collect_list(struct(name, weight, per_term))) AS sums"))
+            .selectExpr(
+                *review,
+                "IF(sums[0].name IS NULL, bigint(sums[0].weight), 0) AS n_matched",
+                "filter(sums, own -> own.name IS NOT NULL) AS candidates",
+            )
+            .withColumn("odds", computed_once(let(scores, _odds)))
             .withColumn("best", F.expr(_FIRST_BEST))
-            .join(lookup_table(candidates), "k")
             .selectExpr(
                 *review,
-                "bigint(size(addends) - 1) AS n_matched",
-                "candidates[best] AS predicted",
+                "n_matched",
+                "candidates[best].name AS predicted",
                 "odds[best] / aggregate(odds, 0D, (total, x) -> total + x) AS probability",
             )
         )
 
 
-def _elementwise_sum(arrays: Column) -> Column:
-    zeros = F.array_repeat(F.lit(0.0), F.size(arrays[0]))
-    return F.aggregate(arrays, zeros, lambda sums, more: F.zip_with(sums, more, lambda x, y: x + y))
-
-
 def _odds(scores: Column) -> Column:
     """Each category's probability relative to the best one's, which no long text can underflow."""
     return let(F.array_max(scores), lambda top: F.transform(scores, lambda s: F.exp(s - top)))

@@ -1,63 +1,143 @@
-"""Logistic regression on which dictionary terms a review contains."""
+"""Logistic regression of each category against the rest, on which of its terms a review has.
+
+A category's problem has `k` + 1 weights however many categories there are. Tasks sum its gradient
+and Hessian and take its Newton step, so the weights stay a distributed table throughout.
+"""
 
 from __future__ import annotations
 
-import logging
+import math
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexerModel
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
-from termlens.limits import MODEL_COEFFICIENTS
-from termlens.models.features import vectorize
 from termlens.models.linear import INTERCEPT, LinearModel
-from termlens.models.naive_bayes import fit_naive_bayes
-from termlens.operators.materialize import materialize, materialize_sized
-from termlens.operators.scoring import DEFAULT_K, select_terms
+from termlens.operators.cleaning import postings
+from termlens.operators.counting import TermCounts
+from termlens.operators.joins import collapse_copies
+from termlens.operators.materialize import (
+    Sized,
+    materialize,
+    materialize_observing,
+    materialize_sized,
+)
+from termlens.operators.scoring import DEFAULT_K, label_totals, select_terms
+from termlens.operators.wordlists import word_list
+
+# The task code below travels with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-log = logging.getLogger(__name__)
+_SUMS = "label STRING, weights ARRAY<DOUBLE>, loss DOUBLE, system BINARY"
+_STEPS = "label STRING, weights ARRAY<DOUBLE>, loss DOUBLE"
+# Just enough to keep the intercept of a corpus with one category finite.
+_INTERCEPT_PENALTY = 0.01
 
 
 def fit_logistic(
-    corpus: Corpus, k: int = DEFAULT_K, penalty: float = 0.03, iterations: int = 10
+    corpus: Corpus, k: int = DEFAULT_K, penalty: float = 1.0, tolerance: float = 0.01
 ) -> LinearModel:
-    """Select `k` terms per category, then fit a softmax regression on their union.
+    """Select `k` terms per category, then fit their weights under an L2 `penalty`.
 
-    The L2 `penalty` applies to standardized features; on raw ones it would flatten the rare terms
-    that selection favours. Naive Bayes stands in where there is nothing to fit, or where the
-    coefficients would not fit in memory.
+    Fitting ends when a step lowers the total loss by less than the share `tolerance`.
     """
-    spark = corpus.docs.sparkSession
     counts = corpus.counts()
-    dictionary = materialize_sized(select_terms(counts, k).select("term").distinct())
-    n_categories = counts.sizes.count()
-    coefficients = n_categories * dictionary.n_rows
-    if n_categories < 2 or not 0 < coefficients <= MODEL_COEFFICIENTS.of(spark):
-        log.warning("%d categories, %d coefficients: using naive Bayes", n_categories, coefficients)
-        return fit_naive_bayes(counts, corpus.stopwords, [k])
-
-    vocabulary = sorted(row.term for row in dictionary.rows.collect())
-    categories = sorted(row.category for row in counts.sizes.collect())
-    indexer = StringIndexerModel.from_labels(categories, inputCol="category", outputCol="label")
-    examples = indexer.transform(vectorize(corpus.carrying().tokenized(), vocabulary, binary=True))
-    regression = LogisticRegression(family="multinomial", regParam=penalty, maxIter=iterations)
-    fitted = regression.fit(materialize(examples.select("label", "features")))
-
-    terms = [*vocabulary, INTERCEPT]
-    matrix = np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()])
-    rows, columns = np.indices(matrix.shape).reshape(2, -1)
-    weights = pa.table(
-        {
-            "category": pa.array(categories).take(rows),
-            "term": pa.array(terms).take(columns),
-            "weight": matrix[rows, columns],
-        }
+    selected = materialize_sized(
+        select_terms(counts, k).selectExpr("category AS label", "int(rank) AS rank", "term")
     )
-    return LinearModel(
-        spark.createDataFrame(weights).select(F.lit(k).alias("k"), "*"),
-        dictionary.rows,
-        corpus.stopwords,
+    examples = _examples(corpus, counts, selected)
+    # Start values as long in print as fitted ones, so that their measured size holds for all steps.
+    start = F.array_repeat(F.lit(math.pi / 1e9), k + 1).alias("weights")
+    fitted = materialize_sized(counts.sizes.select(F.col("category").alias("label"), start))
+
+    loss, earlier_loss = math.inf, None
+    while earlier_loss is None or loss < (1 - tolerance) * earlier_loss:
+        weighted = examples.join(fitted.lookup, "label").sortWithinPartitions("label")
+        sums = weighted.mapInArrow(_sum_up, _SUMS).repartition("label").sortWithinPartitions("label")
+        stepped, measured = materialize_observing(
+            sums.mapInArrow(partial(_step, penalty=penalty), _STEPS), loss=F.sum("loss")
+        )
+        fitted = Sized(stepped.drop("loss"), fitted.n_rows, fitted.is_small)
+        earlier_loss, loss = loss, measured["loss"] or 0
+
+    # Each log-odds is against all other categories, so their softmax would count evidence twice.
+    scale = 1 - 1 / max(fitted.n_rows, 1)
+    intercepts = fitted.rows.select("label", F.lit(0), F.lit(INTERCEPT))
+    weights = (
+        selected.rows.union(intercepts)
+        .join(fitted.lookup, "label")
+        .select(
+            F.lit(k).alias("k"),
+            F.col("label").alias("category"),
+            "term",
+            (F.expr("weights[rank]") * scale).alias("weight"),
+            F.lit(0.0).alias("per_term"),
+        )
+    )
+    return LinearModel(weights, selected.rows.select("term").distinct(), corpus.stopwords)
+
+
+def _examples(corpus: Corpus, counts: TermCounts, selected: Sized) -> DataFrame:
+    """Per label, the `ranks` of its terms that `n` reviews have, and its `members` among those."""
+    matches = corpus.carrying("review_id").matches(word_list(selected.rows))
+    matched = materialize(
+        postings(collapse_copies(matches))
+        .join(selected.lookup, "term")
+        .groupBy("review_id", "label", "category", "copies")
+        .agg(F.collect_list("rank").alias("ranks"))
+        .selectExpr("label", "ranks", "copies AS n", "IF(category = label, copies, 0) AS members")
     )
+    # All reviews that have none of a label's terms make one example.
+    totals = label_totals(counts).selectExpr("category AS label", "n_docs AS n", "n_cat AS members")
+    others = totals.union(matched.selectExpr("label", "-n", "-members")).groupBy("label")
+    unmatched = others.agg(F.array().cast("array<int>"), F.sum("n"), F.sum("members"))
+    return matched.union(materialize(unmatched))
+
+
+def _by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of sorted batches that each hold one label."""
+    for batch in batches:
+        codes = batch["label"].dictionary_encode().indices.to_numpy()
+        cuts = np.flatnonzero(np.diff(codes, prepend=-1, append=-1))
+        yield from (batch[start:end] for start, end in pairwise(cuts))
+
+
+def _sum_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per label: the loss of some examples, and their Hessian with their gradient below it."""
+    for examples in _by_label(batches):
+        weights, ranks = examples["weights"][0].values.to_numpy(), examples["ranks"]
+        n, members = examples["n"].to_numpy(), examples["members"].to_numpy()
+        features = np.zeros((len(examples), len(weights)))
+        features[:, 0] = 1
+        features[np.repeat(np.arange(len(n)), ranks.value_lengths()), ranks.flatten()] = 1
+
+        logits = features @ weights
+        surprise = np.logaddexp(0, logits)
+        shares = np.exp(logits - surprise)
+        hessian = (features.T * (n * shares * (1 - shares))) @ features
+        system = np.vstack([hessian, (n * shares - members) @ features])
+        loss = n @ surprise - members @ logits
+        head = examples.select(["label", "weights"])[:1]
+        yield head.append_column("loss", [loss]).append_column("system", [system.tobytes()])
+
+
+def _step(batches: Iterable[pa.RecordBatch], penalty: float) -> Iterator[pa.RecordBatch]:
+    """Per label: the weights after a Newton step, and the penalized loss before it."""
+    for label, parts in groupby(_by_label(batches), lambda part: part["label"][0].as_py()):
+        loss = system = 0
+        for part in parts:
+            weights = part["weights"][0].values.to_numpy()
+            loss += part["loss"].to_numpy().sum()
+            system += sum(np.frombuffer(cell.as_buffer()) for cell in part["system"])
+        system = system.reshape(-1, len(weights))
+        penalties = np.append(_INTERCEPT_PENALTY, np.full(len(weights) - 1, penalty))
+        step = np.linalg.solve(system[:-1] + np.diag(penalties), system[-1] + penalties * weights)
+        loss += penalties @ weights**2 / 2
+        yield pa.record_batch({"label": [label], "weights": [weights - step], "loss": [loss]})

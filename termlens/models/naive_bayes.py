@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.models.linear import INTERCEPT, LinearModel
 from termlens.operators.counting import TermCounts
-from termlens.operators.materialize import materialize_sized
-from termlens.operators.ranking import for_every_label
+from termlens.operators.materialize import materialize, materialize_sized
 from termlens.operators.scoring import DEFAULT_K, label_totals, select_terms
 from termlens.operators.wordlists import WordList
 
@@ -18,35 +17,59 @@ from termlens.operators.wordlists import WordList
 def fit_naive_bayes(
     counts: TermCounts, stopwords: WordList = (), ks: Sequence[int] = (DEFAULT_K,)
 ) -> LinearModel:
-    """One add-one smoothed model for each number of terms per category in `ks`.
+    """One add-one smoothed model for each corpus of the counts and each list length in `ks`.
 
-    A shorter list is a prefix of a longer one, so a single selection serves all of them.
+    A shorter list is a prefix of a longer one, so a single selection serves all of them. A term's
+    log-likelihood is ln(a + 1), which is 0 wherever it is not observed, minus the logarithm of the
+    category's smoothed total. So only observed pairs get a row.
     """
+    term_keys, variants = [*counts.within, "term"], [*counts.within, "k"]
     dictionary = materialize_sized(
-        select_terms(counts, max(ks)).groupBy("term").agg(F.min("rank").alias("best_rank"))
+        select_terms(counts, max(ks)).groupBy(term_keys).agg(F.min("rank").alias("best_rank"))
     )
-    each_k = F.explode(F.lit(list(ks))).alias("k")
-    observed = counts.pairs.join(dictionary.lookup, "term", "left_semi")
-    smoothed = (
-        for_every_label(dictionary.rows, counts.sizes.select("category"), "category")
-        .join(observed, ["category", "term"], "left")
-        .select("category", "term", "best_rank", F.expr("coalesce(a, 0) + 1 AS mass"), each_k)
-        .where("best_rank <= k")
+
+    def for_each_k(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("k", F.explode(F.lit(list(ks))))
+
+    observed = materialize(
+        for_each_k(counts.pairs.join(dictionary.lookup, term_keys)).where("best_rank <= k")
     )
-    share = F.col("mass") / F.sum("mass").over(Window.partitionBy("k", "category"))
-    likelihoods = smoothed.select("k", "category", "term", F.ln(share).alias("weight"))
-    priors = label_totals(counts).select(
-        each_k, "category", F.lit(INTERCEPT).alias("term"), F.expr("ln(n_cat / n_docs) AS weight")
+    sizes = for_each_k(dictionary.rows).where("best_rank <= k").groupBy(variants).count()
+    masses = observed.groupBy(*variants, "category").agg(F.sum("a").alias("mass"))
+    priors = (
+        for_each_k(label_totals(counts))
+        .join(sizes, variants, "left")
+        .join(masses, [*variants, "category"], "left")
+        .select(
+            *variants,
+            "category",
+            F.lit(INTERCEPT).alias("term"),
+            F.expr("ln(n_cat / n_docs) AS weight"),
+            F.expr("-ln(coalesce(mass, 0) + coalesce(count, 1)) AS per_term"),
+        )
     )
-    return LinearModel(likelihoods.unionByName(priors), dictionary.rows.select("term"), stopwords)
+    likelihoods = observed.selectExpr(*variants, "category", "term", "ln(a + 1)", "0D")
+    terms = dictionary.rows.select("term")
+    weights = materialize(priors).union(likelihoods)
+    return LinearModel(weights, terms.distinct() if counts.within else terms, stopwords)
 
 
 def describe_weights(model: LinearModel) -> DataFrame:
-    """A row per `k`, category and dictionary term, with `log_prior` and `log_weight`."""
-    is_prior = F.col("term") == INTERCEPT
-    priors = model.weights.where(is_prior).selectExpr("k", "category", "weight AS log_prior")
+    """A row per variant, category and dictionary term, with `log_prior` and `log_weight`.
+
+    This full grid is for reading. Predictions never need it.
+    """
+    variants, is_prior = model.variants, F.col("term") == INTERCEPT
+    priors = model.weights.where(is_prior).selectExpr(
+        *variants, "category", "weight AS log_prior", "per_term"
+    )
+    observed = model.weights.where(~is_prior).drop("per_term")
     return (
-        model.weights.where(~is_prior)
-        .join(priors, ["k", "category"])
-        .selectExpr("k", "category", "term", "log_prior", "weight AS log_weight")
+        observed.select(*variants, "term")
+        .distinct()
+        .join(materialize_sized(priors).lookup, variants)
+        .join(observed, [*variants, "category", "term"], "left")
+        .selectExpr(
+            *variants, "category", "term", "log_prior", "nvl(weight, 0) + per_term AS log_weight"
+        )
     )

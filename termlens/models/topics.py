@@ -1,87 +1,190 @@
-"""Topics learned from term frequencies by online LDA, and each category's mix of them."""
+"""Topics learned from term frequencies by expectation-maximization, and each category's mix.
+
+The model is latent Dirichlet allocation with smoothed point estimates (Asuncion et al., "On
+Smoothing and Inference for Topic Models", 2009). Terms are hashed into a fixed number of buckets,
+so every term and every review enters each pass while the model stays bounded. The vocabulary is
+never collected: topics are named by joining it with the buckets.
+"""
 
 from __future__ import annotations
 
+import math
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
-from termlens.models.features import drop_zero_vectors, vectorize
-from termlens.operators.counting import term_counts
+from termlens.functions.evaluation import computed_once
 from termlens.operators.materialize import materialize
+from termlens.operators.ranking import top_k
 from termlens.sources.local import local_table
 
+# The task code below travels with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOPIC_SCHEMA = (
     "category STRING, topic_no INT, share DOUBLE, corpus_share DOUBLE, topic_terms ARRAY<STRING>"
 )
 
+# Each bucket's row in the model, each row's weight, and each row's mass in each topic.
+Model = tuple[np.ndarray, np.ndarray, np.ndarray]
+# A log-likelihood, and expected masses.
+Sums = tuple[float, np.ndarray]
 
-# A term in more than this share of the reviews, and more than this many, belongs to no one topic.
-_COMMON_SHARE = 0.05
-_COMMON_REVIEWS = 100
+_FAN_IN = 16
+_REVIEW_SMOOTHING, _TERM_SMOOTHING = 0.1, 0.1
+# A review's mix is settled when it changes by less than this, on average.
+_MIX_TOLERANCE = 0.01
+_TOKENS_AT_ONCE = 20_000
+# The passes start from topics fitted to about this many occurrences, which saves most of them.
+_STARTING_TOKENS = 100_000
 
 
 def topic_mix(
     corpus: Corpus,
     topics: int = 12,
-    vocabulary_size: int = 5000,
+    buckets: int = 2**17,
     described_by: int = 10,
-    iterations: int = 20,
-    min_batch: int = 2000,
+    tolerance: float = 0.002,
     seed: int = 0,
 ) -> DataFrame:
     """One row per category and topic, to find themes that cross categories.
 
-    `share` is the topic's mean weight in the category's reviews, and `corpus_share` that in all
-    reviews. `topic_terms` are its `described_by` most telling terms. The model knows the
-    `vocabulary_size` most widespread terms that are not common to everything, and trains on
-    `iterations` mini-batches of `min_batch` reviews or more, which add up to at least the whole
-    corpus. Every review with such a term counts towards the shares.
+    `share` is the topic's mean weight in the category's reviews that have a term, and
+    `corpus_share` that in all of them. `topic_terms` are its `described_by` most telling terms.
+    Occurrences weigh by their inverse document frequency, so common terms count for little.
+    Fitting ends when a pass raises the log-likelihood by less than the share `tolerance`.
     """
-    counts = corpus.counts()
-    too_common = max(_COMMON_SHARE * counts.n_docs, _COMMON_REVIEWS)
-    candidates = term_counts(counts.pairs).where(F.col("n_term") <= too_common)
-    widespread = candidates.orderBy(F.desc("n_term"), "term").take(vocabulary_size)
-    vocabulary = [row.term for row in widespread]
-    if not vocabulary:
-        return local_table(corpus.docs.sparkSession, [], TOPIC_SCHEMA)
-
-    vectors = drop_zero_vectors(vectorize(corpus.carrying().tokenized(), vocabulary))
-    reviews = materialize(vectors.select("category", "features"))
-    model = LDA(
-        k=topics,
-        optimizer="online",
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(1 / iterations, min_batch / counts.n_docs)),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(reviews)
-
-    descriptions = _describe(model.topicsMatrix().toArray(), vocabulary, described_by)
-    weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "weight")
-    by_topic = Window.partitionBy("topic_no")
-    corpus_share = F.sum("weight").over(by_topic) / F.sum("reviews").over(by_topic)
-    return (
-        model.transform(reviews)
-        .select("category", weights)
+    spark = corpus.docs.sparkSession
+    bucket = f"int(pmod(xxhash64(term), {buckets}))"
+    sequences = corpus.carrying().term_sequences()
+    reviews = materialize(
+        sequences.select("category", computed_once(F.col("tokens")).alias("tokens"))
+        .where("size(tokens) > 0")
+        .selectExpr("category", f"transform(tokens, term -> {bucket}) AS buckets")
+    )
+    n_reviews, n_tokens = reviews.selectExpr("count(*)", "sum(size(buckets))").first()
+    if not n_reviews:
+        return local_table(spark, [], TOPIC_SCHEMA)
+
+    used = reviews.selectExpr("explode(array_distinct(buckets)) AS bucket").groupBy("bucket").count()
+    used = used.toArrow().sort_by("bucket")
+    rows = np.zeros(buckets, np.int32)
+    rows[used["bucket"]] = np.arange(len(used))
+    idf = np.log((n_reviews + 1) / used["count"].to_numpy()).astype(np.float32)
+
+    is_early = F.pmod(F.xxhash64("buckets"), F.lit(n_tokens)) < _STARTING_TOKENS
+    early = reviews.where(is_early).select("buckets").distinct().toArrow().to_batches()
+    start = np.random.default_rng(seed).gamma(4, size=(len(used), topics))
+    masses = _fit(start, lambda masses: _expect(early, (rows, idf, masses)), tolerance / 10)
+    masses = _fit(masses, lambda masses: _expect_all(reviews, (rows, idf, masses)), tolerance)
+
+    shared = spark.sparkContext.broadcast((rows, idf, masses))
+    mixes = materialize(
+        reviews.mapInArrow(partial(_mixes, shared), "category STRING, mix ARRAY<DOUBLE>")
+        .select("category", F.posexplode("mix").alias("topic_no", "weight"))
         .groupBy("category", "topic_no")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("reviews"))
-        .select(
-            "category",
-            "topic_no",
-            F.expr("weight / reviews AS share"),
-            corpus_share.alias("corpus_share"),
-            F.get(F.lit(descriptions), "topic_no").alias("topic_terms"),
-        )
+        .agg(F.avg("weight").alias("share"), F.sum("weight").alias("weight"))
     )
+    overall = mixes.groupBy("topic_no").agg((F.sum("weight") / n_reviews).alias("corpus_share"))
+    terms = corpus.occurrences().groupBy("term").count().withColumn("bucket", F.expr(bucket))
+    merits = used.select(["bucket"]).append_column("merits", _lists(_merits(masses, idf)))
+    names = _describe(terms, spark.createDataFrame(merits), described_by)
+    # One row per topic.
+    described = F.broadcast(overall.join(names, "topic_no"))
+    return mixes.join(described, "topic_no").select(
+        "category", "topic_no", "share", "corpus_share", "topic_terms"
+    )
+
+
+def _fit(masses: np.ndarray, expect: Callable[[np.ndarray], Sums], tolerance: float) -> np.ndarray:
+    """Replace each bucket's mass in each topic by its expectation, until that stops helping."""
+    best, gain = -np.inf, 0.0
+    while True:
+        likelihood, masses = expect(masses)
+        # From a random start the gains first grow, so a small one counts only once they shrink.
+        earlier_gain, gain = gain, likelihood - best
+        if gain <= tolerance * -likelihood and gain <= earlier_gain < np.inf:
+            return masses
+        best = likelihood
+
+
+def _expect_all(reviews: DataFrame, model: Model) -> Sums:
+    """`_expect` over all reviews, added up in a tree."""
+    shared = reviews.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"sums": [np.append(*_expect(batches, shared.value)).tobytes()]})
 
+    parts = reviews.select("buckets").mapInArrow(run, "sums BINARY").rdd
+    depth = math.ceil(math.log(parts.getNumPartitions() + 1, _FAN_IN))
+    sums = parts.map(lambda row: np.frombuffer(row.sums)).treeReduce(np.add, depth)
+    shared.destroy()
+    return sums[0], sums[1:].reshape(model[2].shape)
 
-def _describe(term_weights: np.ndarray, vocabulary: list[str], size: int) -> list[list[str]]:
-    """Per topic, the terms that add most to its divergence from all topics together."""
-    in_topic = term_weights / term_weights.sum(axis=0)
-    overall = term_weights.sum(axis=1, keepdims=True) / term_weights.sum()
-    order = np.argsort(-in_topic * np.log(in_topic / overall), axis=0, kind="stable")
-    return [[vocabulary[index] for index in topic] for topic in order[:size].T]
+
+def _expect(batches: Iterable[pa.RecordBatch], model: Model) -> Sums:
+    """The log-likelihood of some reviews, and the mass that they give each bucket in each topic."""
+    likelihood, masses = 0.0, np.zeros(model[2].shape[::-1])
+    for _, _, rows, shares, own_likelihood in _infer(batches, model):
+        likelihood += own_likelihood
+        for topic_masses, topic_shares in zip(masses, shares):
+            np.add.at(topic_masses, rows, topic_shares.astype(np.float64))
+    return likelihood, masses.T
+
+
+def _mixes(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for reviews, mixes, *_ in _infer(batches, shared.value):
+        mixes = mixes / mixes.sum(axis=0, dtype=np.float64)
+        yield pa.record_batch({"category": reviews["category"], "mix": _lists(mixes.T)})
+
+
+def _infer(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[tuple]:
+    """For a few reviews at a time: their mixes, each token's row and shares, and the likelihood."""
+    row_of_bucket, idf, masses = model
+    smoothed = masses + _TERM_SMOOTHING
+    in_topic = np.ascontiguousarray((smoothed / smoothed.sum(axis=0)).T, np.float32)
+    for batch in batches:
+        portions = batch["buckets"].offsets.to_numpy()[:-1] // _TOKENS_AT_ONCE
+        for start, end in pairwise(np.flatnonzero(np.diff(portions, prepend=-1, append=-1))):
+            reviews = batch[start:end]
+            lengths = reviews["buckets"].value_lengths().to_numpy()
+            rows = row_of_bucket[reviews["buckets"].flatten()]
+            fits, weights = in_topic.take(rows, axis=1), idf[rows]
+            mixes, change = np.full((len(fits), len(reviews)), 1 / len(fits), np.float32), 1.0
+            while change > _MIX_TOLERANCE:
+                shares = fits * np.repeat(mixes, lengths, axis=1)
+                chances = shares.sum(axis=0)
+                shares *= weights / chances
+                sums = np.add.reduceat(shares, lengths.cumsum() - lengths, 1) + _REVIEW_SMOOTHING
+                earlier, mixes = mixes, sums / sums.sum(axis=0)
+                change = np.abs(mixes - earlier).sum(axis=0).mean()
+            yield reviews, mixes, rows, shares, float(weights @ np.log(chances))
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _merits(masses: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """What one occurrence in a bucket adds to each topic's divergence from all topics together."""
+    smoothed = masses + _TERM_SMOOTHING
+    in_topic, totals = smoothed / smoothed.sum(axis=0), smoothed.sum(axis=1, keepdims=True)
+    return in_topic * np.log(in_topic * totals.sum() / totals) * idf[:, None] / totals
+
+
+def _describe(terms: DataFrame, merits: DataFrame, size: int) -> DataFrame:
+    """The most telling `topic_terms` of each topic. `merits` has at most a row per bucket."""
+    scored = terms.join(F.broadcast(merits), "bucket").select(
+        "term", "count", F.posexplode("merits").alias("topic_no", "merit")
+    )
+    best = top_k(scored, ["topic_no"], [F.expr("merit * count").desc(), "term"], size)
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return best.groupBy("topic_no").agg(in_rank_order.alias("topic_terms"))

@@ -71,8 +71,14 @@ CATEGORY_CONFUSION = f"""
         n / sum(n) OVER (PARTITION BY predicted) AS share_of_predicted
     FROM ({_HELD_OUT}) JOIN predictions USING (review_id) GROUP BY category, predicted"""
 
-MISFILED_REVIEWS = f"""
-    WITH {_naive_bayes(parts.REVIEWS, "[75]")}, {_predictions(parts.REVIEWS)}
+
+def _misfiled_in_fold(fold: int) -> str:
+    own, others = (f"{parts.REVIEWS} AND (review_id % 5 + 5) % 5 {x} {fold}" for x in ("=", "!="))
+    return f"""(
+    WITH {_naive_bayes(others, "[75]")}, {_predictions(own)}
     SELECT DISTINCT review_id, category, predicted, probability, n_matched
     FROM reviews JOIN predictions USING (review_id)
-    WHERE predicted != category AND probability >= 0.99"""
+    WHERE predicted != category AND probability >= 0.99)"""
+
+
+MISFILED_REVIEWS = " UNION ALL ".join(map(_misfiled_in_fold, range(5)))

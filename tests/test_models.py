@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from termlens import Corpus
 from termlens.analysis.dictionary import merged_dictionary
 from termlens.models import evaluation
 from termlens.models.clusters import cluster_reviews
@@ -16,6 +17,7 @@ from termlens.models.logistic import fit_logistic
 from termlens.models.naive_bayes import fit_naive_bayes
 from termlens.models.topics import topic_mix
 from termlens.plans import models, selection
+from termlens.sources.local import local_table
 from termlens.sources.tables import Warehouse
 from tests import brute_force
 from tests.helpers import assert_rows, corpus_of
@@ -61,9 +63,44 @@ def test_the_classifier_keeps_up_with_naive_bayes(spark, sample_tables, tmp_path
     predictions, accuracy = evaluation.evaluate_classifier(corpus, f"{tmp_path}/model")
     is_right = [row.predicted == row.category for row in predictions.collect()]
     assert accuracy == pytest.approx(np.mean(is_right))
+    assert_rows(spark.read.parquet(f"{tmp_path}/model/quality"), [("accuracy", accuracy)])
     assert accuracy >= 0.9 * evaluation.tune_dictionary_size(corpus, [75]).first().accuracy
 
 
+def test_hundreds_of_categories_get_the_same_kind_of_model(spark, tmp_path, beyond_limits):
+    names = ["".join(letters) for letters in product("abcdefg", repeat=3)]
+    corpus = corpus_of(spark, [(name, f"{name} shared") for name in names for _ in range(5)])
+    assert evaluation.evaluate_classifier(corpus, f"{tmp_path}/model", k=2).quality == 1
+    weights = LinearModel.load(spark, f"{tmp_path}/model").weights
+    assert weights.count() == weights.where("per_term = 0").count() == 3 * len(names)
+
+
+def test_without_training_reviews_held_out_ones_still_get_a_row(spark, tmp_path):
+    reviews = local_table(
+        spark,
+        [(5, "A", 5, "aa"), (5, "A", 5, "aa"), (10, "B", 1, "bb")],
+        "review_id BIGINT, category STRING, rating INT, review_text STRING",
+    )
+    polarity = evaluation.evaluate_polarity(reviews, (), f"{tmp_path}/polarity")
+    assert_rows(polarity.predictions, [(5, True, 0.5), (10, False, 0.5)])
+    corpus = Corpus.from_table(reviews, text="review_text")
+    classified = evaluation.evaluate_classifier(corpus, f"{tmp_path}/categories")
+    assert_rows(classified.predictions, [(5, "A", None), (10, "B", None)])
+
+
+def test_reviews_that_were_refiled_on_purpose_are_found(spark):
+    rng = random.Random(9)
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    reviews, refiled = [], set(rng.sample(range(1, 801), 40))
+    for review_id in range(1, 801):
+        own = rng.randrange(20)
+        text = " ".join(rng.sample(words[own * 25 :][:25], 6) + rng.sample(words, 8))
+        reviews.append((str((own + rng.randrange(1, 20) * (review_id in refiled)) % 20), text))
+    found = evaluation.misfiled_reviews(corpus_of(spark, reviews)).collect()
+    n_right = sum(row.review_id in refiled for row in found)
+    assert n_right >= 0.9 * len(refiled) and n_right >= 0.95 * len(found)
+
+
 def test_the_classifier_answers_once_for_every_held_out_review(spark, odd_tables):
     reviews = brute_force.reviews(odd_tables)
     found = models.classify_held_out_reviews(spark, odd_tables)
@@ -120,6 +157,21 @@ def test_equal_vectors_make_a_single_cluster(spark):
     assert_rows(found, [(1, 0, "aa bb"), (2, 0, "aa bb")])
 
 
+def test_a_dictionary_wider_than_the_vectors_loses_no_review(spark):
+    corpus = corpus_of(spark, [("A", "aa bb"), ("A", "aa bb"), ("B", "cc"), ("B", "dd ee ff")])
+    found = cluster_reviews(corpus, merged_dictionary(corpus.counts()), dimensions=3)
+    names = [(1, "aa bb"), (2, "aa bb"), (3, "cc"), (4, "dd ee ff")]
+    assert_rows(found.drop("cluster_no"), names)
+
+
+def test_a_small_category_of_rare_words_gets_its_topic_mix(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=3)]
+    large = [("Large", " ".join(words[start : start + 40])) for start in range(0, 8000, 20)]
+    corpus = corpus_of(spark, [*large, ("Small", "zither"), ("Small", "zyzzyva")])
+    shares = [row.share for row in topic_mix(corpus, topics=3).where("category = 'Small'").collect()]
+    assert len(shares) == 3 and math.isclose(sum(shares), 1)
+
+
 def test_topics_recover_two_themes_that_cross_categories(spark):
     rng = random.Random(5)
     sound, soil = ["bass", "loud", "echo", "tone"], ["hose", "seed", "root", "leaf"]
