@@ -43,6 +43,15 @@ def spread_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores).sortWithinPartitions("doc_id", "text")
 
 
+def join_notes(texts: DataFrame, notes: DataFrame, how: str, on: str | list = "key") -> DataFrame:
+    """Join texts with notes about them, which are hashed partition by partition.
+
+    The texts are then never sorted. Nor are the notes broadcast on the strength of their file
+    size, which understates by far what they take in memory.
+    """
+    return texts.join(notes.hint("shuffle_hash"), on, how)
+
+
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
@@ -88,11 +97,11 @@ class Documents:
 
     def only(self, keys: DataFrame) -> DataFrame:
         """The table's rows whose `key` is among `keys`, with the table's own columns."""
-        return self._restore(self.rows.join(keys.select("key"), "key", "left_semi"))
+        return self._restore(join_notes(self.rows, keys.select("key"), "left_semi"))
 
     def rewritten(self, changes: DataFrame) -> DataFrame:
         """The table with the `text` that `changes` has for a `key`, where it has one."""
-        changed = self.rows.join(changes.selectExpr("key", "text AS new_text"), "key", "left")
+        changed = join_notes(self.rows, changes.selectExpr("key", "text AS new_text"), "left")
         return self._restore(changed.withColumn("text", F.coalesce("new_text", "text")))
 
     def _restore(self, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Running totals within groups of any size."""
+"""Window functions over groups of any size.
+
+A group is split into salted tranches. With `n_rows` near the table's size, no window or join key
+then holds much more than its square root, even if one group has most of the rows.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _n_salts(n_rows: int) -> int:
+    return math.isqrt(n_rows) // 4 + 1
+
+
+def with_first_key(rows: DataFrame, group: str, n_rows: int) -> DataFrame:
+    """Add `first_key`, the lowest `key` in each row's group."""
+    salted = rows.withColumn("_tranche", F.pmod(F.xxhash64("key"), F.lit(_n_salts(n_rows))))
+    firsts = (
+        salted.groupBy(group, "_tranche")
+        .agg(F.min("key").alias("first_key"))
+        .withColumn("first_key", F.min("first_key").over(Window.partitionBy(group)))
+    )
+    return salted.join(firsts, [group, "_tranche"]).select(*rows.columns, "first_key")
+
+
 def with_total_before(
     rows: DataFrame,
     group: str,
@@ -20,11 +39,9 @@ def with_total_before(
 ) -> DataFrame:
     """Add the `weight` of the rows before each one in its group.
 
-    Rows are ordered by `priority`, a small integer, and then in a fixed pseudo-random way. A group
-    is split into salted tranches that are summed apart and then shifted by the tranches before
-    them. With `n_rows` near the table's size, no window holds much more than its square root.
+    Rows are ordered by `priority`, a small integer, and then in a fixed pseudo-random way.
     """
-    n_salts = math.isqrt(n_rows) // 4 + 1
+    n_salts = _n_salts(n_rows)
     tranche = F.pmod(F.xxhash64(*identity), F.lit(n_salts)) + priority * n_salts
     salted = rows.withColumns({"_tranche": tranche, "_weight": weight})
 

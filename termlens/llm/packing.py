@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from termlens.llm.arrays import bounds_of, list_array, owners_of, ranges
 from termlens.llm.bpe import map_encoded
 from termlens.llm.documents import Documents
+from termlens.llm.groups import with_total_before
 from termlens.llm.packing_plan import Pattern, padding_share, plan_packing
-from termlens.llm.prefix_sums import with_total_before
 from termlens.llm.staging import store
 from termlens.llm.tasks import Columns
 from termlens.llm.vocabulary import Vocabulary

@@ -6,16 +6,22 @@ plane by byte plane, so that the shuffle's compression removes the bytes that ha
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 
-from termlens.llm.arrays import run_starts
+from termlens.llm.arrays import binary_array, bounds_of, bytes_of, run_starts
 from termlens.llm.tasks import Columns
 
 PARCELS = "destination INT, n_records BIGINT, parcel BINARY"
 
+# Fewer records stay as they are, so very many tiny parcels cost no more than plain rows.
+_FEWEST_IN_PLANES = 32
+
+
+def _large_parcels(table: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    large = np.flatnonzero(np.diff(bounds) >= _FEWEST_IN_PLANES)
+    return [table[start:end] for start, end in zip(bounds[large], bounds[large + 1])]
+
 
 def pack(records: np.ndarray, destinations: np.ndarray) -> Columns:
     """Rows of `PARCELS` for a structured array. Records keep their order within a parcel."""
@@ -24,19 +30,19 @@ def pack(records: np.ndarray, destinations: np.ndarray) -> Columns:
     destinations = destinations[order]
     table = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
     bounds = np.append(run_starts(destinations), len(records))
+    for parcel in _large_parcels(table, bounds):
+        parcel[:] = parcel.T.reshape(parcel.shape)
     return {
         "destination": destinations[bounds[:-1]],
         "n_records": np.diff(bounds),
-        "parcel": [table[start:end].T.tobytes() for start, end in pairwise(bounds)],
+        "parcel": binary_array(table.ravel(), bounds * records.itemsize),
     }
 
 
 def unpack(parcels: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     """The records of some rows of `PARCELS`."""
-    records = np.empty(parcels["n_records"].to_numpy().sum(), dtype)
-    table, filled = records.view(np.uint8).reshape(-1, dtype.itemsize), 0
-    for parcel in parcels["parcel"]:
-        planes = np.frombuffer(parcel.as_buffer(), np.uint8).reshape(dtype.itemsize, -1)
-        table[filled : filled + planes.shape[1]] = planes.T
-        filled += planes.shape[1]
-    return records
+    parts = [bytes_of(chunk)[0] for chunk in pa.table(parcels)["parcel"].chunks]
+    table = np.concatenate([np.zeros(0, np.uint8), *parts]).reshape(-1, dtype.itemsize)
+    for parcel in _large_parcels(table, bounds_of(parcels["n_records"].to_numpy())):
+        parcel[:] = parcel.reshape(dtype.itemsize, -1).T
+    return table.ravel().view(dtype)

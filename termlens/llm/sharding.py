@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm.documents import Documents
-from termlens.llm.prefix_sums import with_total_before
+from termlens.llm.groups import with_first_key, with_total_before
 from termlens.llm.staging import Stage, staging, store
 from termlens.sources.local import local_table
 from termlens.sources.storage import publishing
@@ -63,7 +63,7 @@ class _Balancer:
     def propagate(self, links: DataFrame, slack: float) -> DataFrame:
         """The `shard` of each linked node, and its number of `own_votes` there."""
         pairs = links.toDF("one", "other").where("one != other")
-        # A node is its own neighbour, so that it takes more than a tie to keep it moving.
+        # A node is its own neighbour, so its own shard is always among its choices.
         ends = "stack(4, one, other, other, one, one, one, other, other) AS (key, neighbour)"
         edges = self.stage(pairs.selectExpr(ends).distinct())
         degrees = edges.groupBy("key").agg(
@@ -156,11 +156,10 @@ class _Balancer:
         return sums
 
 
-def _keyed_links(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
+def _keyed_links(nodes: DataFrame, n_nodes: int, links: DataFrame | None) -> DataFrame:
     """Links between keys. Without given links, each text is linked with its first copy."""
     if links is None:
-        firsts = nodes.groupBy("digest").agg(F.min("key").alias("first"))
-        return nodes.join(firsts, "digest").select("key", "first")
+        return with_first_key(nodes.select("key", "digest"), "digest", n_nodes).drop("digest")
     keys = nodes.groupBy("doc_id").agg(F.min("key"))
     ends = links.toDF("one", "other").join(keys.toDF("one", "one_key"), "one")
     return ends.join(keys.toDF("other", "other_key"), "other").select("one_key", "other_key")
@@ -194,9 +193,11 @@ def assign_shards(
         )
         total = nodes.agg(F.sum("size")).first()[0] or 0
         balancer = _Balancer(nodes.select("key", "size"), documents.n_rows, total, n_shards, stage)
-        linked = balancer.trim(balancer.propagate(_keyed_links(nodes, links), slack))
+        pairs = _keyed_links(nodes, documents.n_rows, links)
+        linked = balancer.trim(balancer.propagate(pairs, slack))
         placed = stage(nodes.drop("digest").join(balancer.fill(linked).drop("size"), "key"))
-        return store(with_total_before(placed, "shard", ["key"], F.lit(1), "slot", balancer.n_nodes))
+        slotted = with_total_before(placed, "shard", ["key"], F.lit(1), "slot", documents.n_rows)
+        return store(slotted)
 
 
 def write_shards(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from termlens.llm.anchors import cut_segments
 from termlens.llm.arrays import bytes_of, merge_spans, ranges
-from termlens.llm.documents import Documents
+from termlens.llm.documents import Documents, join_notes
 from termlens.llm.spans import SPANS, cut_bytes, flatten_spans, span_lists
 from termlens.llm.staging import Stage, staging, store
 from termlens.llm.suffix_array import permuted_prefixes, suffix_array
@@ -126,7 +126,8 @@ class _Search:
         candidates = self.stage(segments.join(seen.where("is_shared"), "anchor", "left_semi"))
         specimens = self.stage(self._route(candidates, may_defer=len(anchors) > 1))
         runs = F.sort_array(F.collect_list(F.struct("start", "end", "route"))).alias("runs")
-        wanted = stretches.join(specimens.groupBy("key", "origin").agg(runs), ["key", "origin"])
+        stretch = ["key", "origin"]
+        wanted = join_notes(stretches, specimens.groupBy(stretch).agg(runs), "inner", stretch)
         excerpts = self.stage(map_blocks(wanted, partial(_excerpt, window=self.window), _STRETCHES))
 
         n_bytes, n_deferred = excerpts.selectExpr(
@@ -184,4 +185,4 @@ def find_repeated_bytes(
         found = _Search(window, shard_bytes, stage).repeated_runs(whole, anchors)
         runs = F.collect_list(F.struct("start", "end")).alias("runs")
         cuts = store(found.groupBy("key").agg(runs))
-    return map_blocks(texts.join(cuts, "key", "left"), partial(_cut_runs, window=window), _RESULT)
+    return map_blocks(join_notes(texts, cuts, "left"), partial(_cut_runs, window=window), _RESULT)
