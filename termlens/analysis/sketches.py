@@ -10,16 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
-from termlens.operators.counting import TermCounts
-from termlens.operators.materialize import lookup_table, materialize
+from termlens.operators.counting import TermCounts, tally_rows
+from termlens.operators.materialize import lookup_table, materialize, materialize_sized
 from termlens.operators.scoring import (
     DEFAULT_K,
     attach_label_totals,
     chi_square,
     score_terms,
     select_terms,
-    top_terms,
 )
+from termlens.operators.wordlists import flag_words
+
+# A frequent-items sketch that tracks m items errs by at most this over m of what it has seen.
+_SKETCH_ERROR = 3.5 * 0.75
+_TRACKED_PER_LISTED = 3
 
 
 def vocabulary_sketches(corpus: Corpus, log2_registers: int = 14) -> DataFrame:
@@ -56,9 +60,8 @@ def frequent_terms(corpus: Corpus, share: float = 0.005, error: float = 0.001) -
     """
     if not 0 < error < share:
         raise ValueError("error must lie between 0 and share")
-    # A sketch that tracks m items errs by at most 3.5 · 0.75 / m of what it has seen.
     most_returned = math.ceil(1 / (share - error))
-    tracked = max(math.ceil(3.5 * 0.75 / (error / 2)), most_returned)
+    tracked = max(math.ceil(_SKETCH_ERROR / (error / 2)), most_returned)
     sketched = (
         corpus.occurrences()
         .groupBy("category")
@@ -128,32 +131,69 @@ class CountMinSketch:
 
 
 def select_from_shortlist(
-    counts: TermCounts, k: int = DEFAULT_K, quality: float = 0.95, support: float = 0.002
+    corpus: Corpus, k: int = DEFAULT_K, quality: float = 0.95, per_category: int = 4000
 ) -> DataFrame:
-    """Nearly each label's `k` best terms, with exact scores, leaving the long tail unscored.
+    """Nearly each category's `k` best terms, with exact scores, never counting the long tail.
 
-    The shortlist has the terms in at least `support` of some label's documents. Any other term is
-    rare everywhere, which bounds its score. It is scored only if that bound could beat the list's
-    last place by more than `quality` allows, so the returned scores always add up to at least
-    `quality` of the best ones. The tail is filtered where it lies, never shuffled or sorted.
+    A frequent-items sketch lists each category's `per_category` commonest terms, and a second pass
+    drops all others before they are counted or shuffled. The sketches also cap how often a dropped
+    term can occur, which bounds its score. That proves that the returned scores add up to at least
+    `quality` of the best ones. A category for which it does not has all its terms listed instead.
     """
+    tracked = _TRACKED_PER_LISTED * per_category
+    # The sketch withholds only terms that are rarer than those it lists, or that lie within twice
+    # its error. If it lists a term with a count of 1, it has made no error.
+    withheld = f"floor(2D * {_SKETCH_ERROR} * n_postings / {tracked})"
+    sketched = materialize(
+        corpus.postings()
+        .groupBy("category")
+        .agg(
+            F.expr(f"approx_top_k(term, {per_category}, {tracked})").alias("hitters"),
+            F.count("*").alias("n_postings"),
+        )
+        .withColumn("rarest", F.array_min("hitters.count"))
+        .selectExpr(
+            "category",
+            "hitters.item AS terms",
+            f"""CASE WHEN size(hitters) = {per_category} THEN rarest WHEN rarest = 1 THEN 0
+                ELSE least(rarest, {withheld}) END AS ceiling""",
+        )
+    )
+    shortlist = sketched.select(F.explode("terms").alias("term"))
+    counts = _count_listed(corpus, shortlist)
+    selected = materialize(select_terms(counts, k))
+    unproven = materialize_sized(_unproven(selected, counts, sketched.drop("terms"), k, quality))
+    if not unproven.n_rows:
+        return selected
+    theirs = replace(corpus, docs=corpus.docs.join(unproven.lookup, "category", "left_semi"))
+    return select_terms(_count_listed(corpus, shortlist.union(theirs.postings().select("term"))), k)
 
-    def select_among(terms: DataFrame) -> DataFrame:
-        return select_terms(replace(counts, pairs=counts.pairs.join(terms, "term", "left_semi")), k)
-
-    sized = attach_label_totals(counts.pairs, counts)
-    supported = sized.where(F.col("a") >= support * F.col("n_cat"))
-    shortlist = lookup_table(supported.select("term").distinct())
-    provisional = materialize(select_among(shortlist))
-
-    bars = provisional.where(F.col("rank") == k).select(*counts.keys, F.col("chi2").alias("bar"))
-    # For a given `a`, the score is highest at one end of the range that `n_term` may have.
-    most_elsewhere = F.floor(support * F.expr("n_docs - n_cat"))
-    extremes = F.explode(F.array("a", F.col("a") + most_elsewhere))
-    tail = sized.join(shortlist, "term", "left_anti").join(lookup_table(bars), counts.keys, "left")
-    challengers = chi_square(tail.withColumn("n_term", extremes)).where(
-        F.col("bar").isNull() | (quality * F.col("chi2") > F.col("bar"))
+
+def _count_listed(corpus: Corpus, terms: DataFrame) -> TermCounts:
+    """The counts of some terms, among all documents."""
+    rows = flag_words(tally_rows(corpus.tokenized()), lookup_table(terms.distinct()), "is_listed")
+    tally = rows.where("is_listed OR term IS NULL").groupBy("category", "term")
+    return TermCounts.of_tally(tally.agg(F.count("*").alias("n")))
+
+
+def _unproven(
+    selected: DataFrame, counts: TermCounts, ceilings: DataFrame, k: int, quality: float
+) -> DataFrame:
+    """The categories whose list could fall short of `quality` if unlisted terms scored their most."""
+    all_ceilings = ceilings.agg(F.sum("ceiling")).scalar()
+    # An unlisted term scores most if it occurs only here, or else once here and often elsewhere.
+    extremes = (
+        attach_label_totals(ceilings.where("ceiling > 0"), counts)
+        .withColumn("own", F.least("ceiling", "n_cat"))
+        .withColumn("others", F.least(all_ceilings - F.col("ceiling"), F.expr("n_docs - n_cat")))
+        .selectExpr("*", "stack(2, own, own, 1L, 1 + others) AS (a, n_term)")
+    )
+    bounds = chi_square(extremes).groupBy("category").agg(F.max("chi2").alias("bound"))
+    best_possible = F.expr(f"sum(greatest(chi2 - bound, 0)) + {k} * bound")
+    return (
+        bounds.join(selected, "category", "left")
+        .groupBy("category", "bound")
+        .agg(((F.count("term") < k) | (F.sum("chi2") < quality * best_possible)).alias("is_short"))
+        .where("is_short")
+        .select("category")
     )
-    late_entries = select_among(lookup_table(challengers.select("term").distinct()))
-    contenders = provisional.unionByName(late_entries)
-    return top_terms(contenders.drop("rank"), k, counts.keys).select(*provisional.columns)

@@ -18,7 +18,14 @@ from termlens.operators.counting import (
 from termlens.operators.records import REVIEW_FIELDS, Fields, parse_reviews, reject_malformed
 from termlens.operators.scoring import DEFAULT_K, select_terms
 from termlens.profiles import FREQUENCY, STANDARD, Profile
-from termlens.sources.files import Paths, read_stopwords, scan_reviews, write_counts, write_table
+from termlens.sources.files import (
+    Paths,
+    fingerprint_files,
+    read_stopwords,
+    scan_reviews,
+    write_counts,
+    write_table,
+)
 from termlens.sources.storage import require_absent
 from termlens.sources.versions import VersionedTable
 
@@ -77,12 +84,13 @@ def count_then_select(
 ) -> DataFrame:
     """Count and select in two stages, with the count table stored in `work_folder` between them.
 
-    A later run with the same input paths and cleaning reuses a complete count table and reads no
-    review. An unfinished table is ignored, and so is one that was counted with other arguments.
+    A later run with the same files and cleaning reuses a complete count table and reads no review.
+    It counts again if the table is unfinished, or if a file was added, removed or changed since.
     """
     require_absent(spark, output_folder)
     paths = [inputs] if isinstance(inputs, str) else sorted(inputs)
-    arguments = hashlib.sha256(repr((paths, stopword_path, profile, fields)).encode())
+    files = fingerprint_files(spark, [*paths, stopword_path] if stopword_path else paths)
+    arguments = hashlib.sha256(repr((paths, stopword_path, files, profile, fields)).encode())
     folder = f"{work_folder}/counts-{arguments.hexdigest()[:16]}"
     stored = VersionedTable(spark, folder, COUNT_TABLE_SCHEMA)
     if stored.latest() is None:

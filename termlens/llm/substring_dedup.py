@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm.arrays import GOLDEN, bytes_of, merge_spans, mix, ranges, run_starts
-from termlens.llm.documents import Documents
+from termlens.llm.documents import Documents, join_notes
 from termlens.llm.parcels import PARCELS, pack, unpack
 from termlens.llm.spans import SPANS, cut_bytes, flatten_spans, span_lists
 from termlens.llm.staging import staging, store
@@ -170,7 +170,7 @@ def find_repeated_passages(
     """
     documents = Documents.of(table)
     spans = _repeated_spans(documents, window, seed_length, group_windows)
-    return map_blocks(documents.texts.join(spans, "key", "left"), _cut_words, _CUT).drop("key")
+    return map_blocks(join_notes(documents.texts, spans, "left"), _cut_words, _CUT).drop("key")
 
 
 def drop_repeated_passages(
@@ -179,5 +179,5 @@ def drop_repeated_passages(
     """All rows and columns, with the texts that `find_repeated_passages` leaves. Null stays."""
     documents = Documents.of(table)
     spans = _repeated_spans(documents, window, seed_length, group_windows)
-    changes = map_blocks(documents.texts.join(spans, "key"), _cut_words, _CUT)
+    changes = map_blocks(join_notes(documents.texts, spans, "inner"), _cut_words, _CUT)
     return documents.rewritten(store(changes.select("key", "text")))

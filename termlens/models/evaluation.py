@@ -109,6 +109,42 @@ def misfiled_reviews(
     )
 
 
+def backtest_ageing(corpus: Corpus, k: int = DEFAULT_K) -> DataFrame:
+    """How a dictionary and its naive Bayes model fare in each quarter after they were made.
+
+    Each model learns from all reviews that arrived up to the quarter `trained_through`. All of them
+    come from one count by quarter, and one more pass over the text applies them all.
+    """
+    dated = corpus.keyed_by("test_quarter", F.trunc(F.col("arrived_at").cast("date"), "quarter"))
+    quarterly = dated.counts(within=["test_quarter"])
+    quarters = quarterly.sizes.agg(F.sort_array(F.collect_set("test_quarter"))).first()[0]
+
+    def into_later_models(rows: DataFrame) -> DataFrame:
+        each_model = F.explode(F.lit(quarters[:-1]).cast("array<date>"))
+        return rows.withColumn("trained_through", each_model).where("test_quarter <= trained_through")
+
+    cumulative = quarterly.regroup(into_later_models, within=["trained_through"])
+    model = fit_naive_bayes(cumulative, corpus.stopwords, [k])
+    outcomes = (
+        model.predict(dated, ["test_quarter"], "trained_through < test_quarter")
+        .groupBy("trained_through", "test_quarter")
+        .agg(
+            F.expr("sum(copies) AS n_test"),
+            F.expr("sum(IF(n_matched > 0, copies, 0)) AS n_covered"),
+            F.expr("sum(IF(predicted = category, copies, 0)) AS n_correct"),
+        )
+    )
+    return outcomes.join(model.dictionary_sizes(), "trained_through").selectExpr(
+        "trained_through",
+        "test_quarter",
+        "dictionary_size",
+        "n_test",
+        "n_covered",
+        "n_correct",
+        "n_correct / n_test AS accuracy",
+    )
+
+
 def _predict_held_out(corpus: Corpus, model_folder: str, k: int) -> DataFrame:
     """Fit and store a model, and predict with it as read back; null without training reviews."""
     training, held_out = hold_out(corpus)

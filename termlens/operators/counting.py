@@ -33,6 +33,12 @@ def aggregate_terms(
     return remove_stopwords(postings, stopwords).groupBy(*labels, "term").agg(*aggregates)
 
 
+def tally_rows(tokenized: DataFrame) -> DataFrame:
+    """What a tally counts: a row per document and distinct `term`, and one with a null term."""
+    terms_and_document = F.concat("tokens", F.array(F.lit(None)))
+    return distinct_terms(tokenized).withColumn("term", F.explode(terms_and_document))
+
+
 def tally_documents(
     tokenized: DataFrame,
     labels: Sequence[str] = ("category",),
@@ -40,10 +46,8 @@ def tally_documents(
     weight: str | None = None,
 ) -> DataFrame:
     """The tally of tokenized documents, each counted once or `weight` times."""
-    terms_and_document = F.concat("tokens", F.array(F.lit(None)))
-    rows = distinct_terms(tokenized).withColumn("term", F.explode(terms_and_document))
     documents = F.sum(weight) if weight else F.count("*")
-    return aggregate_terms(rows, labels, stopwords, documents.alias("n"))
+    return aggregate_terms(tally_rows(tokenized), labels, stopwords, documents.alias("n"))
 
 
 def term_frequencies(

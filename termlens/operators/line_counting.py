@@ -7,6 +7,8 @@ takes no second pass, and unlike an accumulator it stays exact when a stage is r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,17 @@ def tally_lines(
     stopwords: WordList = (),
     profile: Profile = STANDARD,
     fields: Fields = REVIEW_FIELDS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """The line tally of raw JSON lines."""
+    """The line tally of raw JSON lines, for each value of the columns `within`."""
     parsed = enforce_strictness(parse_reviews(lines, fields), profile)
     is_accepted = has_status(profile.accepted)
     docs = parsed.where(~has_status(profile.skipped)).select(
+        *within,
         F.when(is_accepted, F.col("category")).alias("category"),
         F.when(is_accepted, F.col("text")).otherwise("").alias("text"),
     )
-    return tally_documents(tokenize(docs, profile), stopwords=stopwords)
+    return tally_documents(tokenize(docs, profile), [*within, "category"], stopwords)
 
 
 def review_tally(line_tally: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ These steps see at most k rows per category, whatever the size of the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +17,20 @@ from termlens.operators.ranking import number_rows
 REPORT_SCHEMA = "line_no BIGINT, section INT, category STRING, line STRING"
 
 
-def category_lines(selected: DataFrame) -> DataFrame:
+def category_lines(selected: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per category, the line `<category> term:score term:score …` in rank order."""
     entry = F.concat_ws(":", "term", six_decimals(F.col("chi2"))).alias("entry")
     entries = F.sort_array(F.collect_list(F.struct("rank", entry)))["entry"]
-    return selected.groupBy("category").agg(F.concat_ws(" ", "category", entries).alias("line"))
+    line = F.concat_ws(" ", "category", entries).alias("line")
+    return selected.groupBy(*within, "category").agg(line)
 
 
-def dictionary_line(selected: DataFrame, distinct: bool = False) -> DataFrame:
+def dictionary_line(
+    selected: DataFrame, distinct: bool = False, within: Sequence[str] = ()
+) -> DataFrame:
     """One line of all selected terms, sorted: once per selecting category, unless `distinct`."""
     terms = F.collect_set("term") if distinct else F.collect_list("term")
-    return selected.agg(F.array_join(F.sort_array(terms), " ").alias("line"))
+    return selected.groupBy(*within).agg(F.array_join(F.sort_array(terms), " ").alias("line"))
 
 
 def assemble_report(categories: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ def dictionary_size_tuning(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.tune_dictionary_size(Warehouse(spark, tables).reviews())
 
 
+def dictionary_ageing_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """How fast a dictionary and its category model go stale, quarter by quarter."""
+    return evaluation.backtest_ageing(Warehouse(spark, tables).reviews())
+
+
 def category_confusion(spark: SparkSession, tables: str) -> DataFrame:
     """Which categories the selected terms fail to tell apart, on held-out reviews."""
     return evaluation.confusion_matrix(Warehouse(spark, tables).reviews())

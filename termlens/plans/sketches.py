@@ -35,7 +35,7 @@ def approx_score_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_top_terms(spark: SparkSession, tables: str) -> DataFrame:
     """Nearly each category's 75 best terms, scoring only a shortlist of the vocabulary."""
-    return sketches.select_from_shortlist(Warehouse(spark, tables).reviews().counts())
+    return sketches.select_from_shortlist(Warehouse(spark, tables).reviews())
 
 
 def approx_term_count_lookup(

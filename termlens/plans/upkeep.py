@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termlens.operators.joins import spread
 from termlens.sources.storage import folder_or_scratch
 from termlens.sources.tables import Warehouse
 from termlens.stores.counts import ARCHIVE, CountStore
+from termlens.stores.history import ReportHistory
 from termlens.stores.monthly import MonthlyCounts
 from termlens.stores.reviews import CountedReviews, ReviewStore
 
@@ -59,13 +59,14 @@ def update_counts_from_edits(
 def refresh_monthly_counts(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """The monthly counts that the latest month's arrivals rewrite, late reviews included."""
     warehouse = Warehouse(spark, tables)
-    arrival_month = F.expr("year(arrived_at) * 100 + month(arrived_at)")
-    latest = warehouse.table("reviews").agg(F.max(arrival_month)).first()[0] or ARCHIVE
-    corpus, monthly = warehouse.reviews(), MonthlyCounts(spark, folder_or_scratch(spark, store))
-    # Loads are numbered by arrival month. The first catches up on all months before the latest.
-    loaded_through = monthly.table.latest() or ARCHIVE
-    if loaded_through < latest - 1:
-        earlier = arrival_month.between(loaded_through + 1, latest - 1)
-        monthly.load(latest - 1, corpus.where(earlier))
-    monthly.load(latest, corpus.where(arrival_month == latest))
-    return monthly.written_by(latest)
+    monthly = MonthlyCounts(spark, folder_or_scratch(spark, store))
+    return monthly.written_by(monthly.catch_up(warehouse.reviews(), warehouse.table("reviews")))
+
+
+def daily_report_history(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Each day's selection over the archive with the lines and edits that had arrived by then."""
+    warehouse = Warehouse(spark, tables)
+    history = ReportHistory(spark, folder_or_scratch(spark, store), warehouse.stopwords())
+    history.start_from(warehouse.table("reviews"))
+    history.catch_up(warehouse.lines(), warehouse.table("review_edits"))
+    return history.read()

@@ -56,3 +56,35 @@ REFRESHED_MONTHLY_COUNTS = f"""
     SELECT review_month, category, term, count(*) AS n,
         count(*) FILTER (doc IN (SELECT doc FROM arrivals)) AS n_new
     FROM postings WHERE review_month IN (SELECT review_month FROM arrivals) GROUP BY ALL"""
+
+_EVERY_VERSION = f"""
+    SELECT review_id, NULL AS edit_id, NULL::DATE AS arrived_on, category, text
+    FROM ({_DISTINCT_REVIEWS})
+    UNION ALL
+    SELECT DISTINCT review_id, edit_id, NULL, category, review_text FROM review_edits
+    WHERE edit_kind = 'upsert' AND category != '' AND review_text != ''
+    UNION ALL
+    SELECT NULL, NULL, arrived_at::DATE, category, text FROM ({parts.OK_LINES})"""
+
+DAILY_SELECTIONS = f"""
+    WITH {parts.cleaned(_EVERY_VERSION)},
+    days AS (
+        SELECT arrived_at::DATE AS as_of FROM review_lines
+        UNION SELECT arrived_at::DATE FROM review_edits
+    ),
+    winners AS (
+        SELECT as_of, review_id, edit_id AS winner
+        FROM days JOIN review_edits ON arrived_at::DATE <= as_of
+        WHERE edit_kind IN ('upsert', 'delete')
+        QUALIFY row_number() OVER (
+            PARTITION BY as_of, review_id ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1
+    ),
+    members AS (
+        SELECT as_of, doc, category
+        FROM days JOIN docs ON coalesce(arrived_on <= as_of, true)
+        LEFT JOIN winners USING (as_of, review_id)
+        WHERE edit_id IS NOT DISTINCT FROM winner
+    ),
+    member_postings AS (SELECT members.*, term FROM members JOIN postings USING (doc)),
+    {parts.scored(within=["as_of"], docs="members", postings="member_postings")}
+    SELECT as_of, category, rank, term, chi2, n_docs FROM ranked WHERE rank <= 75"""

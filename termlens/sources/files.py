@@ -6,6 +6,7 @@ nothing. An output path that is already taken is an error, never replaced.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from termlens.operators.joins import spread
 from termlens.operators.wordlists import WordList, word_list
 from termlens.sources import storage
 
+log = logging.getLogger(__name__)
+
 Paths = str | Sequence[str]
 
 TABLE_FORMATS = ("parquet", "json")
@@ -39,7 +42,17 @@ def scan_stopword_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_stopwords(spark: SparkSession, path: str | None) -> WordList:
     """The words of a file with one per line, stripped and lower-cased; none without a path."""
-    return word_list(stopword_entries(scan_stopword_lines(spark, path))) if path else ()
+    if not path:
+        log.warning("no stopword file was given, so no words are removed")
+        return ()
+    return word_list(stopword_entries(scan_stopword_lines(spark, path)))
+
+
+def fingerprint_files(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Sum up the names, sizes and times of the files at some paths, without opening any."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38)")
+    return str(files.agg(F.sum(digest)).first()[0])
 
 
 def write_table(

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termlens.sources import storage
 from termlens.sources.local import local_table
@@ -111,3 +115,37 @@ class Ledger:
         snapshot = [version for version in self.snapshots.versions() if version <= last][-1:]
         covered = max(snapshot, default=-1)
         return snapshot, [v for v in self.increments.versions() if covered < v <= last]
+
+
+class DatedTable(VersionedTable):
+    """A table of dates whose versions each replace only the dates that they have rows for."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, date_column: str) -> None:
+        super().__init__(spark, folder, f"{schema}, {date_column} DATE")
+        self.date_column = date_column
+
+    def replace(self, version: int, rows: DataFrame) -> None:
+        """Store a version, partitioned by date, unless it is complete already."""
+        # Rebalancing gives a small date one file, and splits a large one over many tasks.
+        self.write(version, rows.hint("rebalance", self.date_column), [self.date_column])
+
+    def dates_in(self, version: int) -> list[date]:
+        """The dates that a version replaced."""
+        return self._dates_below(self.versions()[version])
+
+    def current(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The latest rows of some dates, or of all. No other date's files are opened."""
+        last_folders = {
+            day: folder for folder in self.versions().values() for day in self._dates_below(folder)
+        }
+        wanted = defaultdict(list)
+        for day, folder in last_folders.items():
+            if dates is None or day in dates:
+                wanted[folder].append(day)
+        reader, column = self.spark.read.schema(self.schema), F.col(self.date_column)
+        parts = [reader.parquet(folder).where(column.isin(days)) for folder, days in wanted.items()]
+        return reduce(DataFrame.unionByName, parts) if parts else self.read([])
+
+    def _dates_below(self, folder: str) -> list[date]:
+        names = (name.partition("=") for name in storage.children(self.spark, folder))
+        return [date.fromisoformat(day) for column, _, day in names if column == self.date_column]

@@ -2,78 +2,82 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
 from termlens.operators.materialize import materialize_observing
-from termlens.sources import storage
-from termlens.sources.versions import VersionedTable
+from termlens.sources.versions import DatedTable
 
-_SCHEMA = "category STRING, term STRING, n BIGINT, n_new BIGINT, review_month DATE"
-_MONTH_FOLDER = "review_month="
+_SCHEMA = "category STRING, term STRING, n BIGINT, n_new BIGINT"
+_ARRIVAL_MONTH = "year(arrived_at) * 100 + month(arrived_at)"
+# A version's number is its load's number followed by this many revisions.
+_REVISIONS = 10**13
 
 
 class MonthlyCounts:
     """A tally by `review_month` and category. A load writes only the months that it touches.
 
-    Each load is one version, partitioned by month, and a month is read from the last version that
-    has it. `n_new` is what that load added to `n`.
+    `n_new` is what a month's last load added to `n`.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, folder, _SCHEMA)
+        self.table = DatedTable(spark, folder, _SCHEMA, "review_month")
+
+    def load(self, load_no: int, arrivals: Corpus, revision: int = 0) -> None:
+        """Add newly arrived reviews. Load numbers must ascend; repeating one changes nothing.
 
-    def load(self, load_no: int, arrivals: Corpus) -> None:
-        """Add newly arrived reviews. Load numbers must ascend; repeating one changes nothing."""
-        if load_no in self.table:
+        The last load may be given again with more reviews under a higher `revision`.
+        """
+        version, latest = load_no * _REVISIONS + revision, self.table.latest()
+        if version in self.table:
             return
-        if load_no < (self.table.latest() or 0):
-            raise ValueError(f"load {load_no} comes after load {self.table.latest()}")
+        if version < (latest or 0):
+            raise ValueError(f"load {load_no, revision} comes after {divmod(latest, _REVISIONS)}")
         months = arrivals.by_month().tally(["review_month", "category"])
         months = months.withColumn("n_new", F.col("n"))
-        if self.table.versions():
-            months = self._on_top_of_stored(months)
-        # Rebalancing gives a small month one file, and splits a large one over many tasks.
-        self.table.write(load_no, months.hint("rebalance", "review_month"), ["review_month"])
+        if latest is not None:
+            revised = [latest] if latest // _REVISIONS == load_no else []
+            months = self._on_top_of_stored(months, self.table.read(revised))
+        self.table.replace(version, months)
+
+    def catch_up(self, corpus: Corpus, arrivals: DataFrame) -> int:
+        """Load what the store lacks of a corpus, and return the number of the last load.
 
-    def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """The current counts of some months, or of all. No other month's files are opened."""
-        months_by_load = defaultdict(list)
-        for month, load_no in self._last_loads().items():
-            if months is None or month in months:
-                months_by_load[load_no].append(month)
-        counts = self.table.read([])
-        for load_no, current in months_by_load.items():
-            written = self.table.read([load_no])
-            counts = counts.unionByName(written.where(F.col("review_month").isin(current)))
-        return counts
+        `arrivals` has the `arrived_at` of every row received. Loads are numbered by arrival month
+        and revised by its number of rows, so a month that was loaded unfinished is completed.
+        """
+        n_rows = dict(arrivals.groupBy(F.expr(_ARRIVAL_MONTH)).count().collect())
+        month, latest = F.expr(_ARRIVAL_MONTH), max(n_rows, default=0)
+        loaded = (self.table.latest() or 0) // _REVISIONS
+        if loaded in n_rows:
+            self.load(loaded, corpus.where(month == loaded), n_rows[loaded])
+        if any(loaded < arrival_month < latest for arrival_month in n_rows):
+            between = corpus.where(month.between(loaded + 1, latest - 1))
+            self.load(latest - 1, between, n_rows.get(latest - 1, 0))
+        self.load(latest, corpus.where(month == latest), n_rows.get(latest, 0))
+        return latest
+
+    def read(self) -> DataFrame:
+        """The current counts of all months."""
+        return self.table.current()
 
     def written_by(self, load_no: int) -> DataFrame:
         """The term counts of the months that a load touched, as it left them."""
+        revisions = [version for version in self.table.versions() if version // _REVISIONS == load_no]
         return (
-            self.table.read([load_no])
+            self.table.read(revisions[-1:])
             .where("term IS NOT NULL")
             .select("review_month", "category", "term", "n", "n_new")
         )
 
-    def _on_top_of_stored(self, arrivals: DataFrame) -> DataFrame:
+    def _on_top_of_stored(self, arrivals: DataFrame, revised: DataFrame) -> DataFrame:
         added, measured = materialize_observing(arrivals, months=F.collect_set("review_month"))
-        stored = self.read(measured["months"]).withColumn("n_new", F.lit(0))
+        stored = self.table.current(measured["months"])
         return (
-            stored.unionByName(added)
+            stored.unionByName(revised.withColumn("n", -F.col("n_new")))
+            .withColumn("n_new", F.lit(0))
+            .unionByName(added)
             .groupBy("review_month", "category", "term")
             .agg(F.sum("n").alias("n"), F.sum("n_new").alias("n_new"))
         )
-
-    def _last_loads(self) -> dict[date, int]:
-        return {
-            date.fromisoformat(name.removeprefix(_MONTH_FOLDER)): load_no
-            for load_no, folder in self.table.versions().items()
-            for name in storage.children(self.table.spark, folder)
-            if name.startswith(_MONTH_FOLDER)
-        }

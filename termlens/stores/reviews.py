@@ -7,43 +7,57 @@ cleaning only the texts in the log.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
-from termlens.operators.joins import collapse_copies, spread
-from termlens.operators.materialize import lookup_table, materialize, materialize_observing
+from termlens.operators.joins import spread
+from termlens.operators.materialize import lookup_table, materialize_observing
 from termlens.operators.ranking import top_k
 from termlens.operators.wordlists import WordList
 from termlens.profiles import STANDARD, Profile
-from termlens.sources.versions import Ledger, VersionedTable
+from termlens.sources.versions import Ledger
+from termlens.stores.archive import REVIEW_SCHEMA, Archive
 from termlens.stores.counts import ARCHIVE, CountStore
 
-_REVIEW_SCHEMA = "review_id BIGINT, category STRING, review_text STRING"
-_CHANGE_SCHEMA = f"""{_REVIEW_SCHEMA}, edited_at TIMESTAMP_NTZ, edit_id BIGINT, is_deleted BOOLEAN,
-    is_archived BOOLEAN, replaced STRUCT<category: STRING, review_text: STRING>"""
+_CHANGE_SCHEMA = f"""{REVIEW_SCHEMA}, edited_at TIMESTAMP_NTZ, edit_id BIGINT, is_deleted BOOLEAN,
+    id_range INT, is_archived BOOLEAN, replaced STRUCT<category: STRING, review_text: STRING>"""
 # A change takes the replaced review out of the counts, and puts the new one in.
 _OUT_AND_IN = """stack(2, replaced.category, replaced.review_text, -1, category, review_text, 1)
     AS (category, review_text, sign)"""
 
 
-def _latest(edits: DataFrame) -> DataFrame:
+def counting_edits(edits: DataFrame, *carried: str) -> DataFrame:
+    """The upserts and deletes, each with the values that it leaves."""
+    return edits.where("edit_kind IN ('upsert', 'delete')").selectExpr(
+        "bigint(review_id) AS review_id",
+        "IF(edit_kind = 'upsert', category, NULL) AS category",
+        "IF(edit_kind = 'upsert', review_text, NULL) AS review_text",
+        "CAST(edited_at AS TIMESTAMP_NTZ) AS edited_at",
+        "edit_id",
+        "edit_kind = 'delete' AS is_deleted",
+        *carried,
+    )
+
+
+def latest_edits(edits: DataFrame, *within: str) -> DataFrame:
     """The edit of each review that was made last. One without a time is the oldest."""
     order = [F.desc_nulls_last("edited_at"), F.desc("edit_id")]
-    return top_k(edits, ["review_id"], order, 1).drop("rank")
+    return top_k(edits, ["review_id", *within], order, 1).drop("rank")
 
 
 class ReviewStore:
     """One row per review: the archive with the winning edit of each review applied."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.archive = VersionedTable(spark, f"{folder}/archive", _REVIEW_SCHEMA)
-        self.changes = Ledger(spark, f"{folder}/changes", _CHANGE_SCHEMA, _latest)
+        self.archive = Archive(spark, f"{folder}/archive")
+        self.changes = Ledger(spark, f"{folder}/changes", _CHANGE_SCHEMA, latest_edits)
 
     def start_from(self, reviews: DataFrame) -> None:
         """Store the archive without its repeated rows, unless that has been done."""
-        distinct = collapse_copies(reviews.select("review_id", "category", "review_text"))
-        self.archive.write(ARCHIVE, distinct.drop("copies"))
+        self.archive.start_from(reviews)
 
     def merge(self, edits: DataFrame) -> None:
         """Apply the edits whose `edit_kind` is `upsert` or `delete`.
@@ -51,22 +65,17 @@ class ReviewStore:
         An edit takes effect only if it is later than the review's last one, by `edited_at` and then
         `edit_id`. The order in which edits arrive, and repeating them, make no difference.
         """
-        winners = materialize(
-            _latest(edits.where("edit_kind IN ('upsert', 'delete')")).selectExpr(
-                "review_id",
-                "IF(edit_kind = 'upsert', category, NULL) AS category",
-                "IF(edit_kind = 'upsert', review_text, NULL) AS review_text",
-                "CAST(edited_at AS TIMESTAMP_NTZ) AS edited_at",
-                "edit_id",
-                "edit_kind = 'delete' AS is_deleted",
-            )
+        winners, touched = materialize_observing(
+            latest_edits(counting_edits(edits)).withColumn("id_range", self.archive.id_range()),
+            ranges=F.collect_set("id_range"),
         )
         # Both stored tables are narrowed to the edited reviews where they lie, before any shuffle.
-        ids = lookup_table(winners.select("review_id"))
         content, stamp = F.struct("category", "review_text"), F.struct("edited_at", "edit_id")
-        archived = self.archive.read_latest().join(ids, "review_id", "left_semi")
+        archived = self.archive.join(winners, "left_semi", touched["ranges"])
         original = archived.select("review_id", content.alias("archived"))
-        logged = _latest(self.changes.uncombined().join(ids, "review_id", "left_semi"))
+        nearby = self.changes.uncombined().where(F.col("id_range").isin(touched["ranges"]))
+        ids = lookup_table(winners.select("review_id"))
+        logged = latest_edits(nearby.join(ids, "review_id", "left_semi"))
         last_change = logged.select("review_id", content.alias("logged"), stamp.alias("last_stamp"))
         changes, measured = materialize_observing(
             winners.join(original, "review_id", "left")
@@ -84,8 +93,7 @@ class ReviewStore:
 
     def read(self) -> DataFrame:
         """The reviews that exist now, with their `origin`: `kept`, `updated` or `inserted`."""
-        edited_ids = lookup_table(self.changes.uncombined().select("review_id"))
-        kept = self.archive.read_latest().join(edited_ids, "review_id", "left_anti")
+        kept = self.archive.join(self.changes.uncombined(), "left_anti")
         upserted = (
             self.changes.read()
             .where("NOT is_deleted")
@@ -108,7 +116,7 @@ class CountedReviews:
     def start_from(self, reviews: DataFrame) -> None:
         """Store and count the archive, unless that has been done."""
         self.reviews.start_from(reviews)
-        self.counts.start_from(self._corpus(self.reviews.archive.read_latest()))
+        self.counts.start_from(self._corpus(self.reviews.archive.read()))
 
     def merge(self, edits: DataFrame) -> None:
         """Apply edits, then count each logged change that is not counted yet.
@@ -119,9 +127,12 @@ class CountedReviews:
         log, counted = self.reviews.changes.increments, self.counts.ledger.increments.versions()
         for version in log.versions():
             if version not in counted:
-                signed = log.read([version]).selectExpr(_OUT_AND_IN)
-                correction = self._corpus(signed).tally(weight="sign")
-                self.counts.ledger.append(version, correction.where("n != 0"))
+                self.counts.ledger.append(version, self.correction(log.read([version])))
+
+    def correction(self, changes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """What some changes, each with the review that it `replaced`, add to a tally."""
+        signed = changes.selectExpr(*within, _OUT_AND_IN)
+        return self._corpus(signed).tally([*within, "category"], weight="sign").where("n != 0")
 
     def _corpus(self, reviews: DataFrame) -> Corpus:
         return Corpus.from_table(

@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from termlens.sources import storage
 from termlens.sources.replay import DEFAULT_DELIVERIES, deliver_by_arrival
@@ -29,6 +30,7 @@ class StreamJob(ABC):
     input_format = "parquet"
     input_schema: str
     output_mode = "append"
+    max_batch_bytes = 256 << 30
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -47,10 +49,15 @@ class StreamJob(ABC):
         """The result over all batches so far, read from storage."""
 
     def watch(self, inbox: str, max_files: int | None = None) -> DataFrame:
-        """The files that arrive below a folder as a stream, at most `max_files` per batch."""
+        """The files that arrive below a folder as a stream.
+
+        A batch has at most `max_files`, or else `max_batch_bytes`, which bounds what a stop costs.
+        """
         reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         return reader.load(inbox, self.input_format)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -78,6 +85,7 @@ class StreamJob(ABC):
         inbox = f"{self.folder}/inbox"
         if storage.exists(self.spark, inbox):
             self.catch_up(inbox)
-        for _ in deliver_by_arrival(history, inbox, self.input_format, deliveries):
+        needed = dict.fromkeys([*StructType.fromDDL(self.input_schema).names, "arrived_at"])
+        for _ in deliver_by_arrival(history.select(*needed), inbox, self.input_format, deliveries):
             self.catch_up(inbox)
         return self.result()

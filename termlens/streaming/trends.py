@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
 from termlens.functions.statistics import excess
 from termlens.operators.joins import spread
-from termlens.operators.materialize import lookup_table
+from termlens.operators.materialize import lookup_table, materialize_observing
 from termlens.operators.scoring import chi_square
 from termlens.operators.wordlists import WordList
 from termlens.profiles import FREQUENCY
-from termlens.sources.versions import Ledger, VersionedTable
+from termlens.sources.local import local_table
+from termlens.sources.versions import DatedTable, Ledger
 from termlens.streaming.job import REVIEW_SCHEMA, StreamJob
 
 # The chi-square with one degree of freedom that chance exceeds once in a hundred times.
@@ -82,32 +86,45 @@ def term_bursts(
 
 
 class BurstStream(StreamJob):
-    """Keeps the list of term bursts current. Late reviews can revise a burst or withdraw it."""
+    """Keeps the list of term bursts current. Late reviews can revise a burst or withdraw it.
+
+    A batch recounts only the months of its reviews, and rescores those and the ones after them.
+    """
 
     input_schema = REVIEW_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str, stopwords: WordList = ()) -> None:
         super().__init__(spark, folder)
         self.stopwords = stopwords
-        schema = "review_month DATE, term STRING, n BIGINT"
-        self.counts = Ledger(spark, f"{folder}/counts", schema, _add_counts)
-        self.bursts = VersionedTable(
-            spark, f"{folder}/bursts", f"{schema}, n_previous BIGINT, chi2 DOUBLE"
+        schema = "term STRING, n BIGINT"
+        self.counts = DatedTable(spark, f"{folder}/counts", schema, "review_month")
+        self.bursts = DatedTable(
+            spark, f"{folder}/bursts", f"{schema}, n_previous BIGINT, chi2 DOUBLE", "review_month"
         )
 
     def update(self, batch: DataFrame, version: int) -> None:
         if version in self.bursts:
             return
-        corpus = Corpus.from_table(spread(batch), "category", "review_text", self.stopwords)
-        self.counts.append(version, corpus.by_month().tally(["review_month"]))
-
-        # Only months from the batch's earliest on can change, and they look back by one month.
-        added = self.counts.increments.read([version])
-        earliest = F.lit(added.agg(F.min("review_month")).first()[0]).cast("date")
-        is_affected = F.coalesce(F.col("review_month") >= earliest, F.lit(False))
-        recent = self.counts.uncombined().where(F.col("review_month") >= F.add_months(earliest, -1))
-        unchanged = self.bursts.read_latest().where(~is_affected)
-        self.bursts.write(version, unchanged.unionByName(term_bursts(recent)))
+        if version not in self.counts:
+            corpus = Corpus.from_table(spread(batch), "category", "review_text", self.stopwords)
+            added, measured = materialize_observing(
+                corpus.by_month().tally(["review_month"]), months=F.collect_set("review_month")
+            )
+            stored = self.counts.current(measured["months"])
+            self.counts.replace(version, _add_counts(stored.unionByName(added)))
+
+        affected = _with_neighbours(self.counts.dates_in(version), 1)
+        bursts = term_bursts(self.counts.current(_with_neighbours(affected, -1)))
+        # A row without a term replaces a month even if all its bursts are withdrawn.
+        markers = local_table(self.spark, zip(affected), "review_month DATE")
+        revised = bursts.where(F.col("review_month").isin(affected))
+        self.bursts.replace(version, revised.unionByName(markers, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
-        return self.bursts.read_latest()
+        bursts = self.bursts.current().where("term IS NOT NULL")
+        return bursts.select("review_month", "term", "n", "n_previous", "chi2")
+
+
+def _with_neighbours(months: Collection[date], step: int) -> set[date]:
+    """The first days of some months, and of the month after (1) or before (-1) each."""
+    return {*months, *((month + timedelta(15 + 30 * step)).replace(day=1) for month in months)}

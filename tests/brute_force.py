@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from fractions import Fraction
 from functools import cache
 from itertools import groupby
@@ -86,6 +87,24 @@ def rankings(docs: Collection[tuple[object, Iterable[str]]]) -> dict[object, lis
     return {label: sorted(terms, key=lambda t: (-t[1], t[0])) for label, terms in scored.items()}
 
 
+def naive_bayes(docs: Collection[tuple[str, Iterable[str]]], k: int) -> tuple[set[str], Callable]:
+    """The dictionary of each label's `k` best terms, and a function from terms to a label."""
+    dictionary = {term for ranking in rankings(docs).values() for term, _ in ranking[:k]}
+    sizes, counts = Counter(label for label, _ in docs), defaultdict(Counter)
+    for label, terms in docs:
+        counts[label].update(dictionary.intersection(terms))
+
+    def predict(terms: Iterable[str]) -> str:
+        def chance(label: str) -> Fraction:
+            own, total = counts[label], counts[label].total() + len(dictionary)
+            shares = (Fraction(own[term] + 1, total) for term in dictionary.intersection(terms))
+            return math.prod(shares, start=sizes[label])
+
+        return max(sorted(sizes), key=chance)
+
+    return dictionary, predict
+
+
 def labelled(tables: str) -> list[tuple[str, list[str]]]:
     """The archive as (category, terms) documents."""
     return [(review.category, review.terms) for review in reviews(tables)]

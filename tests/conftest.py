@@ -51,6 +51,15 @@ def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def dirty_sample_tables() -> str:
+    """The generated warehouse with nulls and repeated rows, where it lies beside the others."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"there is no {folder}")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small warehouse that is mostly edge cases."""

@@ -2,6 +2,7 @@
 
 import gzip
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -92,23 +93,35 @@ def test_the_strict_job_publishes_nothing_until_bad_lines_are_set_aside(spark, i
 
 
 def test_scoring_resumes_from_complete_counts_only(spark, shop, tmp_path, stopwords, out):
-    def run(output, stopword_path=stopwords):
+    def run(output):
         folders = f"{out}/work", f"{out}/{output}"
-        return counts.count_then_select(spark, path, stopword_path, *folders)
+        return counts.count_then_select(spark, path, stopwords, *folders)
 
     path = write_lines(tmp_path / "a.jsonl", SHOP_LINES)
     expected = shop.select_terms().collect()
     assert_rows(run("first"), expected)
 
-    # The input changes, which shows whether a run reads it again.
-    write_lines(tmp_path / "a.jsonl", [review_line("New", "fresh")])
-    recounted = [("New", 1, "fresh", 0.0)]
-    assert_rows(run("resumed"), expected)
-
-    (marker,) = (out / "work").glob("*/*/_SUCCESS")
-    assert_rows(run("other_stopwords", stopword_path=None), recounted)
-    marker.unlink()
-    assert_rows(run("unfinished"), recounted)
+    with mock.patch.object(counts, "tally_files", wraps=counts.tally_files) as reading:
+        assert_rows(run("resumed"), expected)
+        assert reading.call_count == 0
+        (marker,) = (out / "work").glob("*/*/_SUCCESS")
+        marker.unlink()
+        assert_rows(run("unfinished"), expected)
+        assert reading.call_count == 1
+
+
+def test_changed_files_are_counted_again(spark, tmp_path, out):
+    def terms(output):
+        paths = f"{tmp_path}/in", f"{tmp_path}/stop.txt", f"{out}/work", f"{out}/{output}"
+        return {row.term for row in counts.count_then_select(spark, *paths).collect()}
+
+    write_lines(tmp_path / "stop.txt", ["aa"])
+    write_lines(tmp_path / "in" / "a.jsonl", [review_line("Old", "aa bb")])
+    assert terms("first") == {"bb"}
+    write_lines(tmp_path / "in" / "b.jsonl", [review_line("New", "cc")])
+    assert terms("added") == {"bb", "cc"}
+    write_lines(tmp_path / "stop.txt", ["bb"])
+    assert terms("other_stopwords") == {"aa", "cc"}
 
 
 class TestCommandLine:

@@ -3,7 +3,8 @@
 import math
 import random
 from collections import defaultdict
-from itertools import product
+from datetime import date
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -101,6 +102,23 @@ def test_reviews_that_were_refiled_on_purpose_are_found(spark):
     assert n_right >= 0.9 * len(refiled) and n_right >= 0.95 * len(found)
 
 
+def test_the_backtest_equals_refitting_for_every_quarter(spark, odd_tables):
+    by_quarter = defaultdict(list)
+    for review in brute_force.reviews(odd_tables):
+        quarter = date(review.arrived_at.year, (review.arrived_at.month - 1) // 3 * 3 + 1, 1)
+        by_quarter[quarter].append((review.category, set(review.terms)))
+
+    expected = []
+    for trained, tested in combinations(sorted(by_quarter), 2):
+        training = [doc for quarter in by_quarter if quarter <= trained for doc in by_quarter[quarter]]
+        (dictionary, predict), docs = brute_force.naive_bayes(training, k=3), by_quarter[tested]
+        covered = sum(bool(terms & dictionary) for _, terms in docs)
+        right = sum(predict(terms) == category for category, terms in docs)
+        sizes = len(dictionary), len(docs), covered, right
+        expected.append((trained, tested, *sizes, right / len(docs)))
+    assert_rows(evaluation.backtest_ageing(Warehouse(spark, odd_tables).reviews(), k=3), expected)
+
+
 def test_the_classifier_answers_once_for_every_held_out_review(spark, odd_tables):
     reviews = brute_force.reviews(odd_tables)
     found = models.classify_held_out_reviews(spark, odd_tables)

@@ -85,6 +85,7 @@ STATEMENTS = {
     upkeep.apply_review_edits: upkeep_sql.EDITED_REVIEWS,
     upkeep.update_counts_from_edits: upkeep_sql.COUNTS_CHANGED_BY_EDITS,
     upkeep.refresh_monthly_counts: upkeep_sql.REFRESHED_MONTHLY_COUNTS,
+    upkeep.daily_report_history: upkeep_sql.DAILY_SELECTIONS,
     streams.stream_document_counts: file_jobs_sql.DOCUMENT_COUNTS,
     streams.stream_report_refresh: file_jobs_sql.CHI_SQUARE_REPORT,
     streams.stream_bad_record_monitor: streams_sql.DAILY_LINE_STATUSES,
@@ -103,6 +104,7 @@ STATEMENTS = {
 # Each setting in which all plans run: the fixture with the tables, and the session settings.
 CONDITIONS = {
     "sample": ("sample_tables", {}),
+    "dirty_sample": ("dirty_sample_tables", {}),
     "odd": ("odd_tables", {}),
     "odd_beyond_limits": ("odd_tables", BEYOND_LIMITS),
     "empty": ("empty_tables", {}),

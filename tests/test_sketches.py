@@ -3,16 +3,18 @@
 import math
 from collections import Counter, defaultdict
 from itertools import product
+from unittest import mock
 
 import pytest
 
 from termlens.analysis.sketches import CountMinSketch, frequent_terms, select_from_shortlist
+from termlens.operators.counting import TermCounts
 from termlens.operators.records import parse_reviews, reject_malformed
 from termlens.plans import sketches
 from termlens.profiles import FREQUENCY
 from termlens.sources.tables import Warehouse
 from tests import brute_force
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, corpus_of
 
 
 def test_vocabulary_sizes_at_every_grain(spark, tables):
@@ -109,8 +111,17 @@ def test_the_shortlist_keeps_nearly_all_of_the_best_scores(spark, tables):
         assert sum(row.chi2 for row in rows) >= 0.95 * sum(chi2 for _, chi2 in top)
 
 
-@pytest.mark.parametrize("support", [0.02, 0.3])
-def test_at_full_quality_any_shortlist_gives_the_best_scores(spark, sample_tables, support):
+@pytest.mark.parametrize("per_category", [5, 300])
+def test_at_full_quality_any_shortlist_gives_the_best_scores(spark, sample_tables, per_category):
     corpus = Warehouse(spark, sample_tables).reviews()
-    found = select_from_shortlist(corpus.counts(), k=10, quality=1.0, support=support)
+    found = select_from_shortlist(corpus, k=10, quality=1.0, per_category=per_category)
     assert_rows(found.drop("term"), corpus.select_terms(k=10).drop("term").collect())
+
+
+def test_the_long_tail_is_never_counted(spark):
+    rare = ["".join(letters) for letters in product("abcdefghijkl", repeat=3)]
+    reviews = [("AB"[n % 2], f"{('xx', 'yy')[n % 2]} {word}") for n, word in enumerate(rare)]
+    with mock.patch.object(TermCounts, "of_tally", wraps=TermCounts.of_tally) as counting:
+        found = select_from_shortlist(corpus_of(spark, reviews), k=1, per_category=20)
+    assert_rows(found, [("A", 1, "xx", 1728.0), ("B", 1, "yy", 1728.0)])
+    assert counting.call_count == 1 and counting.call_args.args[0].count() <= 2 * 21

@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 from termlens import Corpus
 from termlens.operators.counting import count_table
 from termlens.sources.local import local_table
+from termlens.sources.tables import Warehouse
 from termlens.sources.versions import Ledger, VersionedTable
 from termlens.stores.counts import ARCHIVE, CountStore
+from termlens.stores.history import ReportHistory
 from termlens.stores.index import look_up, write_index
 from termlens.stores.monthly import MonthlyCounts
 from termlens.stores.reviews import CountedReviews, ReviewStore
 from termlens.streaming.job import EDIT_SCHEMA
-from tests.helpers import assert_rows, corpus_of, review_line, stopping_before_completing
+from tests.helpers import (
+    assert_rows,
+    corpus_of,
+    physical_plan,
+    review_line,
+    stopping_before_completing,
+)
 from tests.samples import SHOP, SHOP_STOPWORDS
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)
@@ -135,6 +143,72 @@ def test_a_load_rewrites_only_the_months_that_it_touches(spark, tmp_path):
         monthly.load(2, arrivals())
 
 
+def test_months_that_were_loaded_unfinished_are_completed(spark, sample_tables, tmp_path):
+    def catch_up(folder, until):
+        corpus = Warehouse(spark, sample_tables).reviews().where(f"arrived_at < '{until}'")
+        monthly = MonthlyCounts(spark, f"{tmp_path}/{folder}")
+        return monthly, monthly.written_by(monthly.catch_up(corpus, corpus.docs))
+
+    for until in ("2024-10-15", "2024-11-15", "2024-12-01", "2024-12-10", "2025-01-01"):
+        kept, touched = catch_up("kept", until)
+    fresh, expected = catch_up("fresh", until)
+    assert_rows(touched, expected.collect())
+    assert_rows(kept.read().drop("n_new"), fresh.read().drop("n_new").collect())
+    versions = kept.table.versions()
+    assert catch_up("kept", until)[0].table.versions() == versions
+
+
+def test_a_small_merge_opens_one_range_and_no_plan_shuffles_the_archive(
+    spark, tmp_path, beyond_limits
+):
+    store = ReviewStore(spark, str(tmp_path))
+    store.archive.reviews_per_file = 100
+    store.start_from(spark.range(900).selectExpr("id review_id", "'A' category", "'old' review_text"))
+    for table in spark.catalog.listTables(pattern="termlens_archive_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+
+    reopened = ReviewStore(spark, str(tmp_path))
+    reopened.merge(local_table(spark, [(1, 7, "delete", None, None, LATE)], EDIT_SCHEMA))
+    assert reopened.read().count() == 899
+    for how in ("left_semi", "left_anti"):
+        plan = physical_plan(reopened.archive.join(spark.range(9).toDF("review_id"), how))
+        above_scan, scan = plan.split("FileScan", 1)
+        assert "Exchange" not in above_scan and "Sort" not in above_scan and "Bucketed: true" in scan
+
+    other_ranges = list(tmp_path.glob("archive/*/id_range=[1-9]/*.parquet"))
+    assert len(other_ranges) == 12
+    for file in other_ranges:
+        file.write_text("corrupted on purpose")
+    reopened.merge(local_table(spark, [(2, 8, "upsert", "B", "new", LATE)], EDIT_SCHEMA))
+    assert_rows(reopened.changes.read().select("replaced.review_text"), [("old",)] * 2)
+
+
+def test_the_history_completes_a_day_survives_a_stop_and_keeps_past_reports(spark, tmp_path):
+    def catch_up(n_lines, n_edits):
+        lines = [(review_line("C", "ff"), EARLY), ("?", EARLY), (review_line("C", "gg"), EARLY)]
+        edits = [(*EDITS[1], EARLY), (*EDITS[6], LATE), (*EDITS[0], LATE)]
+        history.catch_up(
+            local_table(spark, lines[:n_lines], "value STRING, arrived_at TIMESTAMP_NTZ"),
+            local_table(spark, edits[:n_edits], f"{EDIT_SCHEMA}, arrived_at TIMESTAMP_NTZ"),
+            days_at_once=1,
+        )
+
+    history = ReportHistory(spark, str(tmp_path), k=1)
+    history.start_from(archive_of(spark))
+    catch_up(1, 0)
+    with stopping_before_completing(history.selections):
+        catch_up(3, 3)
+    assert_rows(history.read().select("term", "n_docs"), [("bb", 4), ("cc", 4), ("ff", 4)])
+    catch_up(3, 3)
+    versions = history.changes.versions()
+    catch_up(3, 3)
+    assert history.changes.versions() == versions and history.bad_lines() == 1
+
+    early, late = ([row.line for row in history.report(d.date()).collect()] for d in (EARLY, LATE))
+    assert early == ["A bb:4.000000", "C ff:1.333333", "bb ff"]
+    assert late == ["A bb:4.000000", "B aa:4.000000", "C ff:1.333333", "aa bb ff"]
+
+
 def test_a_look_up_reads_only_the_bucket_of_its_term(spark, shop, tmp_path):
     path = tmp_path / "index"
     index = write_index(replace(shop, docs=shop.docs.union(shop.docs)), str(path), buckets=3)

@@ -144,6 +144,14 @@ def test_late_reviews_withdraw_one_burst_and_leave_another(spark, tmp_path):
     assert_rows(job.result(), [hype])
 
 
+def test_one_late_review_rescores_only_its_month_and_the_next(spark, tmp_path):
+    job = BurstStream(spark, str(tmp_path))
+    run(job, [("A", "calm", month, APRIL) for month in (JANUARY, FEBRUARY, MARCH, APRIL)])
+    run(job, [("A", "late", JANUARY, APRIL)])
+    assert job.counts.dates_in(2) == [JANUARY.date()]
+    assert job.bursts.dates_in(2) == [JANUARY.date(), FEBRUARY.date()]
+
+
 def test_an_older_edit_in_a_later_batch_undoes_nothing(spark, archive, tmp_path):
     job = EditStream(spark, str(tmp_path), k=1)
     job.start_from(archive)
