@@ -11,14 +11,18 @@ from termlens.operators.materialize import lookup_table, materialize_sized
 
 HEAVY_KEYS = 10_000
 
+_CORES_PER_FILE = 4
+
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores. A scan with more splits than cores is left alone.
+    """Deal a scan out to all cores if it is small, and has far fewer files than there are cores.
 
-    A small table often has a single row group or compressed file, which one core would clean.
+    A small file often has a single row group or is compressed whole, so one core would clean it.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    cores, n_splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if n_splits > cores or (len(rows.inputFiles()) or n_splits) * _CORES_PER_FILE > cores:
+        return rows
+    return rows.repartition(cores)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
