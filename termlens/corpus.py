@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from termlens.operators.cleaning import distinct_terms, drop_incomplete, postings, tokenize
 from termlens.operators.counting import TermCounts, tally_documents, term_frequencies
-from termlens.operators.joins import collapse_copies
 from termlens.operators.scoring import DEFAULT_K, select_terms
 from termlens.operators.wordlists import WordList, drop_words, keep_words, remove_stopwords
 from termlens.profiles import STANDARD, Profile
@@ -67,7 +66,9 @@ class Corpus:
 
     def without_copies(self) -> Corpus:
         """One document per `review_id`, with its number of `copies` and no other columns."""
-        return replace(self, docs=collapse_copies(self.carrying("review_id").docs))
+        # With the text in the grouping key, copies merge by hashing and no text is sorted.
+        copies = self.docs.groupBy("review_id", "category", "text")
+        return replace(self, docs=copies.agg(F.count("*").alias("copies")))
 
     def tokenized(self) -> DataFrame:
         """Each document's `tokens` in text order, stopwords still among them."""
@@ -103,7 +104,7 @@ class Corpus:
 
     def counts(self, label: str = "category", within: Sequence[str] = ()) -> TermCounts:
         """Read the text once and keep its counts for scoring."""
-        return TermCounts.of_tally(self.tally([*within, label]), label, within)
+        return TermCounts.written(self.tally([*within, label]), label, within)
 
     def select_terms(self, k: int = DEFAULT_K) -> DataFrame:
         """The `k` terms that best distinguish each category."""

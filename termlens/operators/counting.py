@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from termlens.limits import BROADCAST_BYTES, WINDOW_LABELS
 from termlens.operators.cleaning import distinct_terms
-from termlens.operators.materialize import materialize, materialize_observing, row_bytes
+from termlens.operators.materialize import (
+    materialize,
+    materialize_apart,
+    materialize_observing,
+    row_bytes,
+)
 from termlens.operators.wordlists import WordList, remove_stopwords
 
 COUNT_TABLE_SCHEMA = "kind STRING, term STRING, category STRING, n BIGINT"
@@ -130,30 +135,44 @@ class TermCounts:
         """The columns that identify a label of a corpus."""
         return [*self.within, self.label]
 
+    @classmethod
+    def written(
+        cls, tally: DataFrame, label: str = "category", within: Sequence[str] = ()
+    ) -> TermCounts:
+        """Compute a corpus's tally into a table that keeps the label sizes apart from the pairs."""
+        is_size = F.col("term").isNull()
+        sizes, pairs, measured = materialize_apart(tally, is_size, **_size_metrics(tally))
+        return cls._of_measured(sizes, pairs, measured, label, within)
+
     @classmethod
     def of_tally(
         cls, tally: DataFrame, label: str = "category", within: Sequence[str] = ()
     ) -> TermCounts:
-        """Compute a tally. This is the step that reads and cleans the text."""
+        """Compute a tally into a checkpoint, which Spark can clean up while a stream runs on."""
         stored, measured = materialize_observing(tally, **_size_metrics(tally))
-        return cls._of_measured(stored, measured, label, within)
+        return cls._of_measured(stored, stored, measured, label, within)
 
     @classmethod
     def of_stored(cls, tally: DataFrame) -> TermCounts:
         """Measure a tally by category that is stored already, and leave it where it is."""
         metrics = [metric.alias(name) for name, metric in _size_metrics(tally).items()]
-        return cls._of_measured(tally, tally.agg(*metrics).first().asDict(), "category", ())
+        return cls._of_measured(tally, tally, tally.agg(*metrics).first().asDict(), "category", ())
 
     @classmethod
     def _of_measured(
-        cls, stored: DataFrame, measured: Mapping[str, int], label: str, within: Sequence[str]
+        cls,
+        with_sizes: DataFrame,
+        with_pairs: DataFrame,
+        measured: Mapping[str, int],
+        label: str,
+        within: Sequence[str],
     ) -> TermCounts:
-        spark = stored.sparkSession
+        spark = with_sizes.sparkSession
         fits_window = measured["labels"] <= WINDOW_LABELS.of(spark)
         fits_broadcast = (measured["label_bytes"] or 0) <= BROADCAST_BYTES.of(spark)
         return cls(
-            pairs=term_category_counts(stored),
-            sizes=category_counts(stored),
+            pairs=term_category_counts(with_pairs),
+            sizes=category_counts(with_sizes),
             label=label,
             within=tuple(within),
             n_docs=measured["documents"] or 0,

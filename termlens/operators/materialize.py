@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from termlens.limits import BROADCAST_BYTES
-from termlens.sources.storage import shared_folder
+from termlens.sources.storage import scratch_folder, shared_folder
 
 _BYTES_PER_FIELD = 16
 
@@ -31,9 +31,29 @@ def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame
 
     The aggregates run in the job's last stage, where Spark counts a retried task only once.
     """
+    observed, observation = _observe(rows, metrics)
+    return materialize(observed), observation.get
+
+
+def materialize_apart(
+    rows: DataFrame, condition: Column, **metrics: Column
+) -> tuple[DataFrame, DataFrame, dict[str, Any]]:
+    """In one pass: the rows that meet a condition, the others, and aggregates over them all.
+
+    Either part can be read without scanning the other. They last as long as the application.
+    """
+    spark, (observed, observation) = rows.sparkSession, _observe(rows, metrics)
+    path, marked = f"{scratch_folder(spark, 'parts')}/rows", observed.withColumn("_meets", condition)
+    marked.write.partitionBy("_meets").parquet(path)
+    stored = spark.read.schema(marked.schema).parquet(path)
+    meeting, others = (stored.where(part).drop("_meets") for part in ("_meets", "NOT _meets"))
+    return meeting, others, observation.get
+
+
+def _observe(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -1,5 +1,7 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import re
+
 import pytest
 
 from termlens.analysis.dictionary import dictionary_vectors, merged_dictionary
@@ -8,6 +10,7 @@ from termlens.operators.line_counting import tally_lines
 from termlens.operators.records import parse_reviews, reject_malformed
 from termlens.operators.scoring import attach_marginals
 from termlens.plans import evidence
+from termlens.session import session_settings
 from termlens.sources.tables import Warehouse
 from tests.helpers import physical_plan
 
@@ -43,6 +46,16 @@ def test_selecting_cuts_each_task_to_k_and_never_rereads_text(shop):
     assert (tokenizing_steps(plan), shuffles(plan)) == (0, 2)
 
 
+def test_selecting_scans_the_pairs_once_and_the_label_sizes_apart(spark, shop):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        scanned = re.findall(r"PartitionFilters: \[(.*?)\]", physical_plan(shop.select_terms()))
+    assert sorted("NOT _meets" in filters for filters in scanned) == [False, True] and all(scanned)
+
+
+def test_copies_merge_without_sorting_their_text(shop):
+    assert "Sort" not in physical_plan(shop.without_copies().docs)
+
+
 def test_with_many_labels_no_term_is_gathered_and_nothing_is_broadcast(shop, beyond_limits):
     plan = physical_plan(attach_marginals(shop.counts()))
     assert "Window" not in plan and "Broadcast" not in plan
