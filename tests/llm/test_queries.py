@@ -50,7 +50,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (103, f"{prose(80, 'host')} {passage}"),
         (104, f"{passage} {fresh}"),
     ]
-    labelled = [(n, prose(30, n).replace(" ", " ## " if n < 210 else " ")) for n in range(200, 230)]
+    # Lengths vary, so that the symbols explain the labels and the number of words does not.
+    labelled = [
+        (n, prose(20 + n % 10 * 10, n).replace(" ", " ## " if n < 210 else " "))
+        for n in range(200, 230)
+    ]
     labels = [(n, int(n >= 210)) for n in range(202, 230)]
     folder = write_tables(spark, tmp_path, odd_documents() + planted + labelled, labels)
 
