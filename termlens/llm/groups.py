@@ -1,7 +1,7 @@
-"""Window functions over groups of any size.
+"""Totals and running totals over groups of any size, for rows that have a `key`.
 
-A group is split into salted tranches. With `n_rows` near the table's size, no window or join key
-then holds much more than its square root, even if one group has most of the rows.
+A large group is split by a salt. No window or join key then holds much more than the square root
+of the table's size, even if one group has most of the rows.
 """
 
 from __future__ import annotations
@@ -12,20 +12,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Bounds the list of salted groups, which is broadcast. A group that is not among so many of the
+# largest has too small a share of the rows to need a salt.
+MAX_SALTED_GROUPS = 10_000
+_FEWEST_SALTED_ROWS = 64
 
-def _n_salts(n_rows: int) -> int:
-    return math.isqrt(n_rows) // 4 + 1
 
+def _n_salts(size: str) -> Column:
+    return F.when(F.col(size) < _FEWEST_SALTED_ROWS, 1).otherwise(F.floor(F.sqrt(size)))
 
-def with_first_key(rows: DataFrame, group: str, n_rows: int) -> DataFrame:
-    """Add `first_key`, the lowest `key` in each row's group."""
-    salted = rows.withColumn("_tranche", F.pmod(F.xxhash64("key"), F.lit(_n_salts(n_rows))))
-    firsts = (
-        salted.groupBy(group, "_tranche")
-        .agg(F.min("key").alias("first_key"))
-        .withColumn("first_key", F.min("first_key").over(Window.partitionBy(group)))
-    )
-    return salted.join(firsts, [group, "_tranche"]).select(*rows.columns, "first_key")
+
+def with_salt(rows: DataFrame, summary: DataFrame, group: str, size: str) -> DataFrame:
+    """Add a `salt` that splits large groups. `summary` has one row per group, with its `size`."""
+    # Sorting by every column keeps them all, so this shares its shuffle with other uses of them.
+    largest = summary.where(_n_salts(size) > 1).orderBy(F.desc(size), *summary.columns)
+    salted = largest.limit(MAX_SALTED_GROUPS).select(group, _n_salts(size).alias("_n_salts"))
+    salt = F.pmod(F.xxhash64("key"), F.coalesce("_n_salts", F.lit(1)))
+    return rows.join(F.broadcast(salted), group, "left").select(*rows.columns, salt.alias("salt"))
+
+
+def for_each_salt(summary: DataFrame, size: str) -> DataFrame:
+    """Repeat each group's row for every `salt` that `with_salt` can give its members."""
+    return summary.withColumn("salt", F.explode(F.sequence(F.lit(0), _n_salts(size) - 1)))
+
+
+def join_salted(rows: DataFrame, summary: DataFrame, group: str) -> DataFrame:
+    """Inner-join rows with a summary that has one row per group, and counts its `n_members`."""
+    salted = with_salt(rows, summary, group, "n_members")
+    joined = salted.join(for_each_salt(summary, "n_members"), [group, "salt"])
+    return joined.drop("salt", "n_members")
+
+
+def with_totals(rows: DataFrame, group: str, *totals: Column, having: str = "true") -> DataFrame:
+    """Add aggregates over each row's group, and keep the groups that meet a condition.
+
+    `having` can refer to the totals and to `n_members`. Rows whose group is null are left out.
+    """
+    groups = rows.where(F.col(group).isNotNull()).groupBy(group)
+    summary = groups.agg(F.count("*").alias("n_members"), *totals)
+    return join_salted(rows, summary.where(having), group)
 
 
 def with_total_before(
@@ -41,7 +66,7 @@ def with_total_before(
 
     Rows are ordered by `priority`, a small integer, and then in a fixed pseudo-random way.
     """
-    n_salts = _n_salts(n_rows)
+    n_salts = math.isqrt(n_rows) // 4 + 1
     tranche = F.pmod(F.xxhash64(*identity), F.lit(n_salts)) + priority * n_salts
     salted = rows.withColumns({"_tranche": tranche, "_weight": weight})
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm.documents import Documents
-from termlens.llm.groups import with_first_key, with_total_before
+from termlens.llm.groups import for_each_salt, with_salt, with_total_before, with_totals
 from termlens.llm.staging import Stage, staging, store
 from termlens.sources.local import local_table
 from termlens.sources.storage import publishing
@@ -30,7 +30,6 @@ HEADER_BYTES = 8
 _TOLERANCE = 0.01
 # So many documents per shard, the largest ones, are placed one by one.
 _LARGEST_PER_SHARD = 16
-_NODE = ("key", "size", "degree", "is_eldest", "shard")
 
 
 def _interval_of(position: Column, bounds: Sequence[float], first: int = 0) -> Column:
@@ -66,11 +65,10 @@ class _Balancer:
         # A node is its own neighbour, so its own shard is always among its choices.
         ends = "stack(4, one, other, other, one, one, one, other, other) AS (key, neighbour)"
         edges = self.stage(pairs.selectExpr(ends).distinct())
-        degrees = edges.groupBy("key").agg(
-            F.count("*").alias("degree"), F.expr("min(neighbour) = key AS is_eldest")
-        )
-        shard = F.pmod(F.xxhash64("key"), F.lit(self.n_shards)).cast("int")
-        placed = self.nodes.join(degrees, "key").withColumn("shard", shard)
+        degrees = edges.groupBy("key").agg(F.count("*").alias("degree"))
+        shard = F.pmod(F.xxhash64("key"), F.lit(self.n_shards)).cast("int").alias("shard")
+        placed = self.stage(self.nodes.join(degrees, "key").select("key", "size", "degree", shard))
+        edges = with_salt(edges, placed.withColumnRenamed("key", "neighbour"), "neighbour", "degree")
 
         capacity, cuts = int(self.total_size / self.n_shards * (1 + slack)), []
         for turn in count():
@@ -81,23 +79,25 @@ class _Balancer:
             cuts.append(cut_ends.sum())
             if not cuts[-1] or (turn >= 2 and cuts[-1] >= (1 - _TOLERANCE) * cuts[-3]):
                 return wishes
-            placed = self.stage(self._move(wishes, capacity - loads, elders_move))
+            placed = self._move(wishes, capacity - loads, elders_move)
 
     def trim(self, placed: DataFrame) -> DataFrame:
-        """The nodes that stay once each shard has shed its excess, least attached first."""
+        """All nodes, once each shard has shed its excess, the least attached nodes first.
+
+        `shard` is null for a node that was shed or has no links.
+        """
         looseness = -F.floor(F.log2("own_votes"))
         queued = self._queue(placed, "shard", looseness)
         fits = F.expr("before + size / 2") <= self.total_size / self.n_shards
-        return self.stage(queued.where(fits).select("key", "size", "shard"))
+        return self.stage(self.nodes.join(queued.where(fits).select("key", "shard"), "key", "left"))
 
-    def fill(self, placed: DataFrame) -> DataFrame:
-        """All nodes with their `shard`: the placed ones, and the others where room is left."""
+    def fill(self, nodes: DataFrame) -> DataFrame:
+        """Give the nodes without a `shard` one in which room is left."""
+        placed, loose = nodes.where("shard IS NOT NULL"), nodes.where("shard IS NULL").drop("shard")
         (loads,) = self._sums(placed, "size")
-        loose = self.stage(self.nodes.join(placed, "key", "left_anti"))
         by_load, largest = sorted(zip(loads.tolist(), count())), []
-        for key, size in loose.orderBy(F.desc("size"), "key").take(
-            _LARGEST_PER_SHARD * self.n_shards
-        ):
+        by_size = loose.select("key", "size").orderBy(F.desc("size"), "key")
+        for key, size in by_size.take(_LARGEST_PER_SHARD * self.n_shards):
             load, shard = by_load[0]
             heapq.heapreplace(by_load, (load + size, shard))
             loads[shard] += size
@@ -109,29 +109,35 @@ class _Balancer:
         rest = loose.where(f"size < {last_size} OR size = {last_size} AND key > {last_key}")
         bounds = _levelling_shares(loads, self.total_size).cumsum()[:-1].tolist()
         dealt = self._queue(rest.withColumn("shard", F.lit(0)), "shard").select(
-            "key", "size", _interval_of(F.expr("before + size / 2"), bounds)
+            *loose.columns, _interval_of(F.expr("before + size / 2"), bounds).alias("shard")
         )
         singly = local_table(loose.sparkSession, largest, "key BIGINT, size BIGINT, shard INT")
-        return placed.union(singly).union(dealt)
+        return placed.unionByName(loose.join(F.broadcast(singly), ["key", "size"])).unionByName(dealt)
 
     def _wishes(self, placed: DataFrame, edges: DataFrame, elders_move: bool) -> DataFrame:
         """Each node with the `target` shard that has most of its neighbours."""
-        voters = placed.selectExpr("key AS neighbour", "shard AS target", "degree AS reach")
+        voters = placed.selectExpr("key AS neighbour", "shard AS target", "size", "degree")
         tallies = (
-            edges.join(voters, "neighbour")
+            edges.join(for_each_salt(voters, "degree"), ["neighbour", "salt"])
             .groupBy("key", "target")
             .agg(
                 F.count("*").alias("votes"),
-                F.expr("max(neighbour)" if elders_move else "~min(neighbour)").alias("appeal"),
-                F.max("reach").alias("reach"),
-                F.expr("any(neighbour = key) AS is_own"),
+                F.min("neighbour").alias("eldest"),
+                F.max("neighbour").alias("youngest"),
+                F.max("degree").alias("reach"),
+                F.expr("max(size) FILTER (WHERE neighbour = key) AS own_size"),
             )
         )
+        appeal = F.expr("youngest" if elders_move else "~eldest").alias("appeal")
         choices = tallies.groupBy("key").agg(
-            F.max(F.struct("votes", "appeal", "target", "reach")).alias("best"),
-            F.expr("max(IF(is_own, votes, 0)) AS own_votes"),
+            F.max("own_size").alias("size"),
+            F.sum("votes").alias("degree"),
+            F.expr("min(eldest) = key AS is_eldest"),
+            F.expr("max(target) FILTER (WHERE own_size IS NOT NULL) AS shard"),
+            F.expr("max(votes) FILTER (WHERE own_size IS NOT NULL) AS own_votes"),
+            F.max(F.struct("votes", appeal, "target", "reach")).alias("best"),
         )
-        return placed.join(choices, "key").select(*_NODE, "own_votes", "best.*")
+        return choices.select("*", "best.*").drop("best", "appeal")
 
     def _move(self, wishes: DataFrame, quotas: np.ndarray, elders_move: bool) -> DataFrame:
         """Grant wishes while quotas last: large gains first, and then small neighbourhoods."""
@@ -140,7 +146,7 @@ class _Balancer:
         priority = F.expr("floor(log2(reach)) - 64 * floor(log2(votes - own_votes + 1))")
         queued = self._queue(movers.where(F.col("size") <= quota), "target", priority)
         moves = queued.where(F.expr("before + size") <= quota).selectExpr("key", "target AS moved")
-        placed = wishes.select(*_NODE).join(moves, "key", "left")
+        placed = wishes.select("key", "size", "degree", "shard").join(moves, "key", "left")
         return placed.withColumn("shard", F.coalesce("moved", "shard")).drop("moved")
 
     def _queue(self, nodes: DataFrame, group: str, priority: Column | int = 0) -> DataFrame:
@@ -156,10 +162,11 @@ class _Balancer:
         return sums
 
 
-def _keyed_links(nodes: DataFrame, n_nodes: int, links: DataFrame | None) -> DataFrame:
+def _keyed_links(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
     """Links between keys. Without given links, each text is linked with its first copy."""
     if links is None:
-        return with_first_key(nodes.select("key", "digest"), "digest", n_nodes).drop("digest")
+        copies = with_totals(nodes, "digest", F.min("key").alias("first"), having="n_members > 1")
+        return copies.select("key", "first")
     keys = nodes.groupBy("doc_id").agg(F.min("key"))
     ends = links.toDF("one", "other").join(keys.toDF("one", "one_key"), "one")
     return ends.join(keys.toDF("other", "other_key"), "other").select("one_key", "other_key")
@@ -192,12 +199,10 @@ def assign_shards(
             )
         )
         total = nodes.agg(F.sum("size")).first()[0] or 0
-        balancer = _Balancer(nodes.select("key", "size"), documents.n_rows, total, n_shards, stage)
-        pairs = _keyed_links(nodes, documents.n_rows, links)
-        linked = balancer.trim(balancer.propagate(pairs, slack))
-        placed = stage(nodes.drop("digest").join(balancer.fill(linked).drop("size"), "key"))
-        slotted = with_total_before(placed, "shard", ["key"], F.lit(1), "slot", documents.n_rows)
-        return store(slotted)
+        balancer = _Balancer(nodes.drop("digest"), documents.n_rows, total, n_shards, stage)
+        linked = balancer.propagate(_keyed_links(nodes, links), slack)
+        placed = store(balancer.fill(balancer.trim(linked)))
+    return with_total_before(placed, "shard", ["key"], F.lit(1), "slot", documents.n_rows)
 
 
 def write_shards(
