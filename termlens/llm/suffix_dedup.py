@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from termlens.llm.anchors import cut_segments
 from termlens.llm.arrays import bytes_of, merge_spans, ranges
 from termlens.llm.documents import Documents, join_notes
+from termlens.llm.groups import with_totals
 from termlens.llm.spans import SPANS, cut_bytes, flatten_spans, span_lists
 from termlens.llm.staging import Stage, staging, store
 from termlens.llm.suffix_array import permuted_prefixes, suffix_array
@@ -122,8 +123,8 @@ class _Search:
         """All runs of repeated windows, trying the given anchor lengths in turn."""
         segment = partial(_segment, window=self.window, anchor=anchors[0])
         segments = self.stage(map_blocks(stretches, segment, _SEGMENTS, _ANCHORING_BLOCK_BYTES))
-        seen = segments.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(recurs) AS is_shared"))
-        candidates = self.stage(segments.join(seen.where("is_shared"), "anchor", "left_semi"))
+        is_shared = F.expr("count(*) > 1 OR any(recurs) AS is_shared")
+        candidates = self.stage(with_totals(segments, "anchor", is_shared, having="is_shared"))
         specimens = self.stage(self._route(candidates, may_defer=len(anchors) > 1))
         runs = F.sort_array(F.collect_list(F.struct("start", "end", "route"))).alias("runs")
         stretch = ["key", "origin"]
@@ -134,9 +135,9 @@ class _Search:
             "sum(IF(route IS NULL, 0, length(text)))", "count_if(route IS NULL)"
         ).first()
         shard = F.pmod(F.xxhash64("route"), F.lit((n_bytes or 0) // self.shard_bytes + 1))
-        shards = excerpts.where("route IS NOT NULL").withColumn("shard", shard)
+        shards = excerpts.where("route IS NOT NULL").withColumn("shard", shard.cast("int"))
         # Repeats compress so well that adaptive execution would leave them to a few tasks.
-        shards = shards.repartition(shuffle_partitions(shards.sparkSession), "shard")
+        shards = shards.repartitionById(shuffle_partitions(shards.sparkSession), "shard")
         matched = map_groups(shards, "shard", partial(_match, window=self.window), _RUNS)
         further_copies = candidates.join(specimens, ["key", "start"], "left_anti")
         found = matched.union(further_copies.select(matched.columns))
@@ -147,11 +148,13 @@ class _Search:
 
     def _route(self, candidates: DataFrame, may_defer: bool) -> DataFrame:
         """Up to two copies of each run, with its anchor's `route`; null if that is too crowded."""
-        place = F.struct("key", "start", "end", "origin")
+        fields = ("key", "start", "end", "origin")
+        place = F.struct(*fields)
         copies = F.array_distinct(F.array(F.min(place), F.max(place))).alias("copies")
         variants = candidates.groupBy("anchor", "digest").agg(copies)
-        specimens = variants.select("anchor", F.inline("copies"))
-        crowds = specimens.groupBy("anchor").agg(
+        specimens = with_totals(
+            variants.select("anchor", F.inline("copies")),
+            "anchor",
             F.expr(f"sum(end - start + {self.window - 1}) AS load"),
             F.expr(f"min(struct(key, start DIV {_PASSAGE_BYTES})) AS first_passage"),
         )
@@ -159,8 +162,7 @@ class _Search:
         route = F.when(load <= self.shard_bytes // 32, F.xxhash64("first_passage")).when(
             any_load | (load <= self.shard_bytes // 4), F.col("anchor")
         )
-        routes = crowds.select("anchor", F.shiftrightunsigned(route, 1).alias("route"))
-        return specimens.join(routes, "anchor").drop("anchor")
+        return specimens.select(*fields, F.shiftrightunsigned(route, 1).alias("route"))
 
 
 def find_repeated_bytes(
