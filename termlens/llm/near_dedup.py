@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from termlens.llm.arrays import bounds_of, list_array, ranges
 from termlens.llm.documents import Documents
+from termlens.llm.groups import join_salted, with_totals
 from termlens.llm.staging import Stage, staging, store
 from termlens.llm.superminhash import Banding, shingle_sets, signatures
 from termlens.llm.tasks import Columns, map_blocks, map_groups
@@ -124,7 +125,7 @@ def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _spanning(rows: DataFrame, group: str) -> DataFrame:
     """The rows of the groups that hold more than one component."""
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    return rows.join(rows.groupBy(group).agg(is_mixed).where("is_mixed"), group, "left_semi")
+    return with_totals(rows, group, is_mixed, having="is_mixed").drop("is_mixed")
 
 
 @dataclass(frozen=True)
@@ -138,8 +139,8 @@ class _Linker:
     def merges(self, signed: DataFrame, texts: DataFrame) -> Iterator[DataFrame]:
         """Tables that map components to the ones they merge into, to be applied in turn."""
         banded = signed.select("key", "n_shingles", F.explode("buckets").alias("bucket"))
-        shared = banded.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("n"))
-        members = self.stage(banded.join(shared.where("n > 1").drop("n"), "bucket"))
+        leader = F.min("key").alias("leader")
+        members = self.stage(with_totals(banded, "bucket", leader, having="n_members > 1"))
         wanted = texts.join(members.select("key").distinct(), "key", "left_semi")
         schema = "key BIGINT, shingles ARRAY<BIGINT>"
         sets = self.stage(map_blocks(wanted.select("key", "text"), self.matcher.shingle, schema))
@@ -158,7 +159,7 @@ class _Linker:
         followers = members.where("key != leader").drop("bucket").distinct()
         n_blocks = self._n_blocks(F.sum(F.col("n_shingles") + _ROW_WEIGHT)).alias("n_blocks")
         return (
-            followers.join(followers.groupBy("leader").agg(n_blocks), "leader")
+            with_totals(followers, "leader", n_blocks)
             .selectExpr(
                 "xxhash64(leader, pmod(xxhash64(key), n_blocks)) AS tile",
                 "stack(2, key, false, leader, true) AS (member, is_probe)",
@@ -190,10 +191,12 @@ class _Linker:
     def _exhaustive_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which all outside a bucket's heaviest component probe the whole bucket."""
         parts = members.groupBy("bucket", "component").agg(
+            F.count("*").alias("n_members"),
             F.sum(F.col("n_shingles") + _ROW_WEIGHT).alias("weight"),
             F.bit_xor(F.xxhash64("key")).alias("lineup"),
         )
         buckets = parts.groupBy("bucket").agg(
+            F.sum("n_members").alias("n_members"),
             F.count("*").alias("n_components"),
             F.bit_xor("lineup").alias("lineup"),
             F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
@@ -201,7 +204,7 @@ class _Linker:
             self._n_blocks(F.sum("weight")).alias("target_blocks"),
         )
         # Buckets with the same lineup of members need checking only once.
-        mixed = members.join(buckets.where("n_components > 1"), "bucket")
+        mixed = join_salted(members, buckets.where("n_components > 1"), "bucket")
         lineups = self.stage(mixed.drop("bucket", "leader").distinct())
         probes = lineups.where("component != heaviest").selectExpr(
             "*",
@@ -253,12 +256,13 @@ def find_near_copies(
     matcher = _Matcher(shingle_words, Fraction(similarity).limit_denominator(10_000), banding)
     with staging(documents.spark) as stage:
         signed = stage(map_blocks(documents.texts, matcher.sign, _SIGNED, _SIGNING_BLOCK_BYTES))
-        originals = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"))
-        classes = signed.join(originals.toDF("digest", "original"), "digest", "left").selectExpr(
-            "key", "doc_id", "n_shingles", "coalesce(original, key) AS component"
+        copies = stage(with_totals(signed, "digest", F.min("key").alias("original")))
+        originals = copies.where("n_shingles > 0 AND key = original")
+        classes = copies.selectExpr(
+            "key", "doc_id", "n_shingles", "IF(n_shingles > 0, original, key) AS component"
         )
-        linker = _Linker(matcher, tile_shingles, stage)
-        for merged in linker.merges(signed.join(originals, "key", "left_semi"), documents.texts):
+        # Both sides of the joins below are plain shuffles, whose hot keys adaptive execution splits.
+        for merged in _Linker(matcher, tile_shingles, stage).merges(originals, documents.texts):
             classes = _relabel(classes, merged)
         names = signed.selectExpr("key AS component", "doc_id AS component_id")
         return store(
