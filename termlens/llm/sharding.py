@@ -202,7 +202,9 @@ def assign_shards(
         balancer = _Balancer(nodes.drop("digest"), documents.n_rows, total, n_shards, stage)
         linked = balancer.propagate(_keyed_links(nodes, links), slack)
         placed = store(balancer.fill(balancer.trim(linked)))
-    return with_total_before(placed, "shard", ["key"], F.lit(1), "slot", documents.n_rows)
+    # Shards were filled by the hash of the key, so that hash alone would not split them.
+    identity = ["text_crc32", "key"]
+    return with_total_before(placed, "shard", identity, F.lit(1), "slot", documents.n_rows)
 
 
 def write_shards(
