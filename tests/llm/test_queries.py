@@ -9,6 +9,7 @@ import corpus_pipeline
 from termlens.llm import queries, queries_sql
 from termlens.llm.staging import store
 from termlens.sources.local import local_table
+from tests.brute_force import table as read_table
 from tests.helpers import assert_matches_sql
 from tests.llm.corpora import edited, odd_documents, prose, table_of
 
@@ -41,6 +42,12 @@ def test_no_documents_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(spark, tmp_path, [], [])).collect() == []
 
 
+@pytest.mark.parametrize("query", QUERIES)
+def test_every_document_of_the_dirty_warehouse_gets_a_result(spark, dirty_sample_tables, query):
+    expected = {row.doc_id for row in read_table(dirty_sample_tables, "documents")}
+    assert {row.doc_id for row in query(spark, dirty_sample_tables).collect()} == expected
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     original, passage, fresh = prose(200, "original"), prose(60, "passage"), prose(80, "fresh")
     planted = [
