@@ -23,6 +23,8 @@ _OPTIONS = {
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # How Spark's text for a JSON value that is not a string can look. It puts NaN in quotes.
 _RENDERED_VALUE = r'\A(?:[-0-9\[{"]|true\z|false\z)'
+# How Spark spells a fraction below 0.001 or from 10,000,000 on, such as 1.0E-4.
+_SCIENTIFIC = r"\A-?\d\.\d+E-?\d+\z"
 
 
 def _seal(line: Column) -> Column:
@@ -68,8 +70,22 @@ def was_string(line: Column, name: str, decoded: Column) -> Column:
     return ~decoded.rlike(_RENDERED_VALUE) | F.schema_of_variant(variant).eqNullSafe("STRING")
 
 
-def without_added_quotes(line: Column, name: str, decoded: Column) -> Column:
-    """A decoded field without the quotes that Spark puts around NaN and Infinity."""
+def _usual_spelling(scientific: Column) -> Column:
+    """A number as Python's JSON encoder writes it: in full from 0.0001 up to below 1e+16."""
+    mantissa = F.regexp_replace(F.substring_index(scientific, "E", 1), r"\.0\z", "")
+    exponent = F.substring_index(scientific, "E", -1).try_cast("int")
+    padded = scientific.try_cast("decimal(38, 21)").cast("string")
+    in_full = F.regexp_replace(padded, r"(\.\d+?)0*\z", "$1")
+    with_exponent = F.format_string("%se%+03d", mantissa, exponent)
+    return F.when(exponent.between(-4, 15), in_full).otherwise(with_exponent)
+
+
+def with_usual_numbers(line: Column, name: str, decoded: Column) -> Column:
+    """A decoded field, in which a number is spelled as is usual in JSON. A string stays as it is.
+
+    Spark puts quotes around NaN and Infinity, and turns 0.0001 into 1.0E-4.
+    """
     is_quoted = decoded.isin('"NaN"', '"Infinity"', '"-Infinity"')
-    was_number = is_quoted & ~was_string(line, name, decoded)
-    return F.when(was_number, F.btrim(decoded, F.lit('"'))).otherwise(decoded)
+    is_respelled = (is_quoted | decoded.rlike(_SCIENTIFIC)) & ~was_string(line, name, decoded)
+    number = F.when(is_quoted, F.btrim(decoded, F.lit('"'))).otherwise(_usual_spelling(decoded))
+    return F.when(is_respelled, number).otherwise(decoded)

@@ -13,7 +13,7 @@ from termlens.functions.json_fields import (
     parse_sealed,
     sole_object,
     was_string,
-    without_added_quotes,
+    with_usual_numbers,
 )
 from termlens.operators.joins import join_summary
 from termlens.operators.materialize import materialize
@@ -53,7 +53,7 @@ def parse_reviews(lines: DataFrame, fields: Fields = REVIEW_FIELDS) -> DataFrame
         .otherwise(OK)
     )
     is_decoded = has_status([OK, EMPTY])
-    category = without_added_quotes(line, fields.label, label)
+    category = with_usual_numbers(line, fields.label, label)
     return (
         lines.withColumn("_parsed", parse_sealed(line, names))
         .withColumn("_record", sole_object(line, F.col("_parsed"), names))

@@ -74,6 +74,12 @@ def test_a_label_that_is_no_finite_number_keeps_its_json_text(spark):
     assert_rows(parsed.select("category"), zip(["NaN", "-Infinity", '"NaN"']))
 
 
+def test_a_very_small_or_large_number_as_label_keeps_its_json_text(spark):
+    numbers = [0.0001, -0.00012345678901234567, 1e-5, 2.5e-300, 0.5, 12345678.5, 1e7, 1e15, -1e16]
+    lines = as_lines(spark, [review_line(label, "hose") for label in [*numbers, "1.0E-4"]])
+    assert_rows(parse_reviews(lines).select("category"), zip([*map(json.dumps, numbers), "1.0E-4"]))
+
+
 def test_other_fields_can_be_chosen(spark):
     lines = as_lines(spark, ['{"a.b": 0, "say \\"it\\"": "Fine"}', review_line("A", "hose")])
     parsed = parse_reviews(lines, Fields(label="a.b", text='say "it"'))
