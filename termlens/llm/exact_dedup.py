@@ -2,8 +2,8 @@
 
 Copies merge three times: inside each task, then per digest and salt, then across the salts. The
 whole text is part of the grouping key each time, so the digest only speeds comparisons up and two
-different texts can never merge. A text that fills a third of the table is spread over all salts,
-and reaches the last step as one row per salt.
+different texts can never merge. Salts follow the tasks, so a text that fills a third of the table
+leaves a task of usual size as one row, and reaches the last step as one row per salt.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from termlens.llm.staging import store
 
 TextFunction = Callable[[Column], Column]
 
+# A task with more rows than this deals them out to several salts, which bounds the lists of ids.
+ROWS_PER_SALT = 1 << 16
+
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
@@ -35,32 +38,48 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def find_exact_copies(
-    table: DataFrame | Documents,
+def _task_salt(documents: Documents, rows_per_salt: int) -> Column:
+    """A salt that a task's rows share. It ignores their order, so a repeated task agrees on it."""
+    task_sizes = documents.rows.groupBy(F.spark_partition_id()).count()
+    n_lanes = (task_sizes.agg(F.max("count")).first()[0] or 0) // rows_per_salt + 1
+    lane = F.spark_partition_id().cast("long") * n_lanes + F.pmod(F.xxhash64("key"), F.lit(n_lanes))
+    # A text then has at most about √n salt winners.
+    return lane % (math.isqrt(documents.n_rows) + 1)
+
+
+def merge_by_salt(
+    documents: Documents,
     normalize: TextFunction = lower_ascii,
     digest: TextFunction = sha256,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Per document: `key`, `doc_id`, `keep_id`, `group_size`, `kept` and its text's `digest`.
-
-    Documents are equal if their normalized texts are; null and empty texts are equal. Exactly one
-    row of each group is kept, also among repeated rows: the one with the largest `doc_id`. A null
-    id loses to every other. An empty table gives no rows, and other columns are ignored.
-    """
-    documents = Documents.of(table)
-    # Neither a salted group nor a list of salt winners can then outgrow about √n entries.
-    salts = math.isqrt(documents.n_rows) + 1
+    """The first two steps: per `digest`, `salt` and `content`, the `members` and `salt_winner`."""
     contents = documents.texts.select(
         F.struct("doc_id", "key").alias("member"),
-        F.pmod(F.xxhash64("key"), F.lit(salts)).alias("salt"),
+        _task_salt(documents, rows_per_salt).alias("salt"),
         normalize(F.col("text")).alias("content"),
     ).withColumn("digest", digest(F.col("content")))
-
-    # The partial half of this aggregation is the local step. Both uses below share its shuffle.
-    salted = (
+    # The partial half of this aggregation is the local step.
+    return (
         contents.groupBy("digest", "salt", "content")
         .agg(F.collect_list("member").alias("members"))
         .withColumn("salt_winner", F.array_max("members"))
     )
+
+
+def find_exact_copies(
+    table: DataFrame | Documents,
+    normalize: TextFunction = lower_ascii,
+    digest: TextFunction = sha256,
+) -> DataFrame:
+    """Per document: `key`, `doc_id`, `keep_id`, `group_size`, `kept` and its text's `digest`.
+
+    Documents are equal if their normalized texts are; null and empty texts are equal. Exactly one
+    row of each group is kept, also among repeated rows: the one with the largest `doc_id`. A null
+    id loses to every other. An empty table gives no rows, and other columns are ignored.
+    """
+    # Both uses below share one shuffle, so the texts are read once.
+    salted = merge_by_salt(Documents.of(table), normalize, digest)
     groups = salted.groupBy("digest", "content").agg(
         F.collect_list("salt_winner").alias("salt_winners"),
         F.sum(F.size("members")).alias("group_size"),

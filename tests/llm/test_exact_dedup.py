@@ -6,7 +6,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from termlens.llm.exact_dedup import drop_exact_copies, find_exact_copies, sha256
+from termlens.llm.documents import Documents
+from termlens.llm.exact_dedup import drop_exact_copies, find_exact_copies, merge_by_salt, sha256
+from termlens.session import session_settings
 from tests.helpers import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_COLUMNS, odd_documents, table_of
@@ -40,6 +42,20 @@ def test_a_hot_text_is_read_once_and_needs_no_python(spark):
     assert "ReusedExchange" in plan and "Python" not in plan and "Arrow" not in plan
 
 
+def test_copies_leave_a_task_as_one_row_unless_their_list_would_grow_too_long(spark):
+    documents = Documents.of(spark.range(3000).selectExpr("id AS doc_id", "'hot' AS text"))
+    assert merge_by_salt(documents).count() == spark.sparkContext.defaultParallelism
+    sizes = [len(row.members) for row in merge_by_salt(documents, rows_per_salt=100).collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 150
+
+
+def test_the_result_does_not_rest_on_a_shared_shuffle(spark):
+    table = spark.range(900).selectExpr("id AS doc_id", "string(id % 3) AS text")
+    with session_settings(spark, {"spark.sql.exchange.reuse": "false"}):
+        found = find_exact_copies(table).select("doc_id", "keep_id", "group_size")
+        assert_rows(found, [(n, 897 + n % 3, 300) for n in range(900)])
+
+
 def test_kept_rows_are_unchanged(spark):
     table = table_of(spark, [(1, "Aa"), (2, "aA"), (2, "aA"), (3, ""), (4, None)])
     kept = drop_exact_copies(table)
