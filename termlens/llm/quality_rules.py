@@ -31,8 +31,8 @@ def learn_quality_rules(
 
     They are learned from at most `max_examples` labelled documents, chosen by a hash of their
     ids, and only from those that pass the base checks. Labels with a null id or quality are
-    ignored, and a document with several labels has the lowest. Without any poor example the list
-    is empty and rejects nothing.
+    ignored, and a document with several labels has the lowest. A repeated row counts once. Without
+    any poor example the list is empty and rejects nothing.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
@@ -46,6 +46,7 @@ def learn_quality_rules(
         measure_texts(labelled, ["doc_id", "is_poor"], counts_behind(FEATURES))
         .where(~F.expr(_BASE_FAILED))
         .select("doc_id", "is_poor", *[feature(name).alias(name) for name in FEATURES])
+        .distinct()
         .orderBy(F.xxhash64("doc_id"), *FEATURES)
         .take(max_examples)
     )

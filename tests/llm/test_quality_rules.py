@@ -79,3 +79,10 @@ def test_null_repeated_and_conflicting_labels(spark):
     table = table_of(spark, [*documents, *documents[:3], (None, "x"), (41, None)])
     learned = learn_quality_rules(table, local_table(spark, labels, "doc_id BIGINT, quality INT"))
     assert learned == DecisionList(((SHOUTING,),))
+
+
+def test_repeated_rows_do_not_crowd_other_documents_out_of_the_sample(spark):
+    documents = [(n, prose(30, n).upper() if n < 10 else prose(30, n)) for n in range(40)]
+    labels = local_table(spark, [(n, int(n >= 10)) for n in range(40)], "doc_id BIGINT, quality INT")
+    learned = learn_quality_rules(table_of(spark, documents * 40), labels, max_examples=40)
+    assert learned == DecisionList(((SHOUTING,),))
