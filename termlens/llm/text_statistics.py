@@ -53,12 +53,15 @@ def _repeated_words(words: Column) -> Column:
     share a hash are then compared by their words.
     """
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+    def coded(start: Column) -> Column:
+        # Hashing word by word spares building a string for every window.
+        hashed = F.xxhash64(*[F.get(words, start + step) for step in range(REPEAT_WINDOW)])
+        return hashed.bitwiseAND(~_PLACE_MASK).bitwiseOR(start)
 
     def spelled_out(code: Column) -> Column:
         start = code.bitwiseAND(_PLACE_MASK).cast("int")
-        return F.struct(window(start).alias("window"), start.alias("start"))
+        window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(
@@ -67,10 +70,7 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    codes = F.transform(
-        F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)),
-        lambda start: F.xxhash64(window(start)).bitwiseAND(~_PLACE_MASK).bitwiseOR(start),
-    )
+    codes = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), coded)
     suspects = _with_equal_neighbour(codes, lambda code: code.bitwiseAND(~_PLACE_MASK))
     repeats = _with_equal_neighbour(F.transform(suspects, spelled_out), lambda item: item["window"])
     n_covered = _let(F.sort_array(repeats["start"]), covered)
