@@ -59,18 +59,20 @@ def learn_languages(
     """Train on the `text` and `lang` of at most `max_examples` documents.
 
     They are chosen by a hash of their texts, evenly over the languages as far as each has enough,
-    so a rare language is learned too. Windows come from all over a text. Rows with a null language
-    or a null or empty text are ignored. `n_filters` is per width; raise it for many languages.
+    so a rare language is learned too. Copies of a text count once, so they cannot fill the sample.
+    Windows come from all over a text. Rows with a null language or a null or empty text are
+    ignored. `n_filters` is per width; raise it for many languages.
     """
     labelled = table.where("lang IS NOT NULL AND text != ''").selectExpr(
         "string(lang) AS lang", "binary(text) AS text"
     )
-    sizes = lookup_table(labelled.groupBy("lang").agg(F.count("*").alias("n_documents")))
+    n_texts = F.count_distinct(F.xxhash64("text")).alias("n_texts")
+    sizes = lookup_table(labelled.groupBy("lang").agg(n_texts))
     n_windows = f"least({_WINDOWS_PER_EXAMPLE}, ceil(length(text) / {WINDOW_STRIDE}))"
     examples = (
         labelled.join(sizes, "lang")
-        # About the document's place among those of its language, in a random order.
-        .withColumn("place", F.expr("floor((xxhash64(text) / pow(2, 64) + 0.5) * n_documents)"))
+        # About the text's place among those of its language, in a random order.
+        .withColumn("place", F.expr("floor((xxhash64(text) / pow(2, 64) + 0.5) * n_texts)"))
         .where(F.col("place") < max_examples)
         .selectExpr(
             "place",
@@ -78,6 +80,7 @@ def learn_languages(
             f"""transform(sequence(0, {n_windows} - 1), number -> substring(
                 text, 1 + number * length(text) DIV {n_windows}, {WINDOW_BYTES})) AS windows""",
         )
+        .distinct()
         .orderBy("place", "lang", "windows")
         .take(max_examples)
     )

@@ -18,11 +18,16 @@ ALPHABETS = {"latin": "abcdefg", "greek": "αβγδεζ", "rare": "uvwxyz"}
 
 
 @pytest.fixture(scope="module")
-def identifier(spark):
+def labelled(spark):
     sizes = {"latin": 500, "greek": 100, "rare": 4}
     rows = [(lang, prose(40, n, ALPHABETS[lang])) for lang in sizes for n in range(sizes[lang])]
     rows += [(None, "no language"), ("no text", None), ("no text", "")]
-    return learn_languages(local_table(spark, rows, "lang STRING, text STRING"), max_examples=40)
+    return local_table(spark, rows, "lang STRING, text STRING")
+
+
+@pytest.fixture(scope="module")
+def identifier(labelled):
+    return learn_languages(labelled, max_examples=40)
 
 
 def test_gradients_match_finite_differences():
@@ -53,6 +58,13 @@ def test_a_small_sample_keeps_a_rare_language_and_whole_texts_vote(spark, identi
     assert_rows(found, [(1, "rare", 1.0), (2, "greek", 0.8)])
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(labelled, identifier):
+    copied = labelled.selectExpr("*", "explode(sequence(1, IF(lang = 'rare', 500, 2)))")
+    learned = learn_languages(copied, max_examples=40)
+    assert learned.languages == identifier.languages
+    assert all(map(np.array_equal, learned.network.weights, identifier.network.weights))
+
+
 def test_odd_rows(spark, identifier):
     documents = [*odd_documents(), (11, "12 € 😀 ½"), (12, "日")]
     found = identify_languages(table_of(spark, documents), identifier)
