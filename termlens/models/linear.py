@@ -1,4 +1,4 @@
-"""A linear classifier kept as a sparse table of weights, and applied by a join."""
+"""A linear classifier kept as a sparse table of weights, and applied as a matrix or by a join."""
 
 from __future__ import annotations
 
@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
 from termlens.functions.evaluation import computed_once, let
+from termlens.models.weight_matrices import INTERCEPT, TIE, fits_as_matrices, predict_by_matrices
 from termlens.operators.joins import collapse_copies
 from termlens.operators.materialize import lookup_table
 from termlens.operators.wordlists import WordList, word_list, word_table
 from termlens.sources import storage
 
-# No term is empty, so the empty term can carry a category's intercept.
-INTERCEPT = ""
-
 _WEIGHT_COLUMNS = ("category", "term", "weight", "per_term")
 
-# Scores within 1e-9 of each other are tied, so the order of summation decides nothing.
-_FIRST_BEST = "int(array_position(transform(odds, x -> x >= exp(-1e-9)), true)) - 1"
+_FIRST_BEST = f"int(array_position(transform(odds, x -> x >= exp(-{TIE})), true)) - 1"
 
 
 @dataclass(frozen=True)
@@ -73,17 +70,25 @@ class LinearModel:
         softmax share, and `n_matched` counts the review's dictionary terms. `applies` is a
         condition on the variant and the review's `carried` columns that pairs them up.
         """
+        matches = corpus.carrying("review_id", *carried).matches(word_list(self.dictionary))
+        reviews = collapse_copies(matches)
+        review = ["review_id", *carried, *self.variants, "category", "copies"]
+        if fits_as_matrices(self.weights, self.variants):
+            return predict_by_matrices(reviews, self.weights, self.variants, applies, review)
+        return self._predict_by_join(reviews, applies, review)
+
+    def _predict_by_join(
+        self, reviews: DataFrame, applies: str, review: Sequence[str]
+    ) -> DataFrame:
+        """The same predictions for a model of any size, such as one with a category per product."""
         # One more weight of 1 for each term, under no category, counts the matched terms.
         counters = self.weights.where(F.col("term") != INTERCEPT).selectExpr(
             *self.variants, "NULL AS category", "term", "1D AS weight", "0D AS per_term"
         )
         weights = self.weights.unionByName(counters.distinct())
-        matches = corpus.carrying("review_id", *carried).matches(word_list(self.dictionary))
-        review = ["review_id", *carried, *self.variants, "category", "copies"]
         scores = F.expr("transform(candidates, own -> own.weight + n_matched * own.per_term)")
         return (
-            collapse_copies(matches)
-            .withColumn("term", F.explode(F.array_append("tokens", INTERCEPT)))
+            reviews.withColumn("term", F.explode(F.array_append("tokens", INTERCEPT)))
             .join(lookup_table(weights.withColumnRenamed("category", "name")), "term")
             .where(applies)
             .groupBy(*review, "name")
