@@ -8,7 +8,6 @@ never collected: topics are named by joining it with the buckets.
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -38,7 +37,8 @@ Model = tuple[np.ndarray, np.ndarray, np.ndarray]
 # A log-likelihood, and expected masses.
 Sums = tuple[float, np.ndarray]
 
-_FAN_IN = 16
+# The tasks' sums are added up in slices of this many numbers.
+_SLICE = 2**18
 _REVIEW_SMOOTHING, _TERM_SMOOTHING = 0.1, 0.1
 # A review's mix is settled when it changes by less than this, on average.
 _MIX_TOLERANCE = 0.01
@@ -117,15 +117,19 @@ def _fit(masses: np.ndarray, expect: Callable[[np.ndarray], Sums], tolerance: fl
 
 
 def _expect_all(reviews: DataFrame, model: Model) -> Sums:
-    """`_expect` over all reviews, added up in a tree."""
+    """`_expect` over all reviews. Executors add the sums up, so the driver gets a single total."""
     shared = reviews.sparkSession.sparkContext.broadcast(model)
+    n_slices = model[2].size // _SLICE + 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": [np.append(*_expect(batches, shared.value)).tobytes()]})
-
-    parts = reviews.select("buckets").mapInArrow(run, "sums BINARY").rdd
-    depth = math.ceil(math.log(parts.getNumPartitions() + 1, _FAN_IN))
-    sums = parts.map(lambda row: np.frombuffer(row.sums)).treeReduce(np.add, depth)
+        slices = np.array_split(np.append(*_expect(batches, shared.value)), n_slices)
+        for number, part in enumerate(slices):
+            yield pa.record_batch({"slice": [number], "sums": [part.tobytes()]})
+
+    parts = reviews.select("buckets").mapInArrow(run, "slice BIGINT, sums BINARY").rdd
+    totals = parts.mapValues(np.frombuffer).reduceByKey(np.add, n_slices)
+    sums = np.concatenate([total for _, total in sorted(totals.collect())])
+    totals.cleanShuffleDependencies()
     shared.destroy()
     return sums[0], sums[1:].reshape(model[2].shape)
 
