@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
+from termlens.operators.cleaning import counted_postings
 from termlens.operators.joins import shuffle_partitions
+from termlens.operators.wordlists import remove_stopwords
 from termlens.sources.files import write_table
 
 _LAYOUT = ("buckets", "bucket")
@@ -25,11 +27,10 @@ def write_index(corpus: Corpus, path: str, buckets: int | None = None) -> DataFr
     Terms are hashed into `buckets` folders, by default one per shuffle partition, and sorted within
     each file. The bucket of a very common term is written by several tasks.
     """
+    postings = counted_postings(corpus.without_copies().tokenized())
     laid_out = (
-        corpus.without_copies()
-        .occurrences()
-        .groupBy("term", "review_id", "category")
-        .agg(F.count("*").alias("occurrences"))
+        remove_stopwords(postings, corpus.stopwords)
+        .select("term", "review_id", "category", "occurrences")
         .withColumn("buckets", F.lit(buckets or shuffle_partitions(corpus.docs.sparkSession)))
         .withColumn("bucket", _bucket_of(F.col("term")))
         .hint("rebalance", "bucket")
