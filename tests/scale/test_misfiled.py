@@ -10,4 +10,5 @@ def test_misfiled_reviews_are_found_without_joining_terms_with_weights(spark):
     found = misfiled_reviews(corpus_of(spark, reviews))
     plan = physical_plan(found)
     assert "Join [term" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert "HashAggregate(keys=[review_id" not in plan
     assert_rows(found.drop("probability"), [(41, "Garden", "Audio", 4)])
