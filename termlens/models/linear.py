@@ -1,25 +1,22 @@
-"""A linear classifier kept as a sparse table of weights, and applied as a matrix or by a join."""
+"""A linear classifier kept as a sparse table of weights, and applied as a matrix or in tiles."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
-from termlens.functions.evaluation import computed_once, let
-from termlens.models.weight_matrices import INTERCEPT, TIE, fits_as_matrices, predict_by_matrices
+from termlens.models.weight_matrices import INTERCEPT, fits_as_matrices, predict_by_matrices
+from termlens.models.weight_tiles import predict_by_tiles
 from termlens.operators.joins import collapse_copies
-from termlens.operators.materialize import lookup_table
 from termlens.operators.wordlists import WordList, word_list, word_table
 from termlens.sources import storage
 
 _WEIGHT_COLUMNS = ("category", "term", "weight", "per_term")
 
-_FIRST_BEST = f"int(array_position(transform(odds, x -> x >= exp(-{TIE})), true)) - 1"
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -75,42 +72,4 @@ class LinearModel:
         review = ["review_id", *carried, *self.variants, "category", "copies"]
         if fits_as_matrices(self.weights, self.variants):
             return predict_by_matrices(reviews, self.weights, self.variants, applies, review)
-        return self._predict_by_join(reviews, applies, review)
-
-    def _predict_by_join(
-        self, reviews: DataFrame, applies: str, review: Sequence[str]
-    ) -> DataFrame:
-        """The same predictions for a model of any size, such as one with a category per product."""
-        # One more weight of 1 for each term, under no category, counts the matched terms.
-        counters = self.weights.where(F.col("term") != INTERCEPT).selectExpr(
-            *self.variants, "NULL AS category", "term", "1D AS weight", "0D AS per_term"
-        )
-        weights = self.weights.unionByName(counters.distinct())
-        scores = F.expr("transform(candidates, own -> own.weight + n_matched * own.per_term)")
-        return (
-            reviews.withColumn("term", F.explode(F.array_append("tokens", INTERCEPT)))
-            .join(lookup_table(weights.withColumnRenamed("category", "name")), "term")
-            .where(applies)
-            .groupBy(*review, "name")
-            .agg(F.sum("weight").alias("weight"), F.sum("per_term").alias("per_term"))
-            .groupBy(*review)
-            .agg(F.expr("sort_array(collect_list(struct(name, weight, per_term))) AS sums"))
-            .selectExpr(
-                *review,
-                "IF(sums[0].name IS NULL, bigint(sums[0].weight), 0) AS n_matched",
-                "filter(sums, own -> own.name IS NOT NULL) AS candidates",
-            )
-            .withColumn("odds", computed_once(let(scores, _odds)))
-            .withColumn("best", F.expr(_FIRST_BEST))
-            .selectExpr(
-                *review,
-                "n_matched",
-                "candidates[best].name AS predicted",
-                "odds[best] / aggregate(odds, 0D, (total, x) -> total + x) AS probability",
-            )
-        )
-
-
-def _odds(scores: Column) -> Column:
-    """Each category's probability relative to the best one's, which no long text can underflow."""
-    return let(F.array_max(scores), lambda top: F.transform(scores, lambda s: F.exp(s - top)))
+        return predict_by_tiles(reviews, self.weights, self.variants, applies, review)

@@ -84,6 +84,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def step_metrics(frame: DataFrame, name: str) -> list[int]:
+    """One of Spark's metrics, from each step that has it, of a frame that has been collected."""
+    values, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps += [step.children().apply(i) for i in range(step.children().size())]
+            if step.metrics().contains(name):
+                values.append(step.metrics().apply(name).value())
+    return values
+
+
 class Stopped(Exception):
     """Stands for a run that is ended from outside."""
 
