@@ -1,16 +1,18 @@
 """Applying linear models that are too large to broadcast, as a product of sparse matrices.
 
-Reviews are dealt into tiles, and the weights are sent once to each tile. A review's sums are formed
-inside the task, a few reviews at a time, so none of them is ever a row to shuffle or to spill.
+Reviews are dealt into tiles and categories into blocks, and a task scores one tile by one block. It
+forms the sums for a few reviews at a time, and returns only the categories that may still win. So
+neither more reviews nor more categories make a task larger, beyond holding the dictionary once.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
-from operator import and_
+from operator import and_, eq
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termlens.functions.evaluation import computed_once, let
 from termlens.limits import TASK_ROWS
 from termlens.models.weight_matrices import INTERCEPT, TIE
 from termlens.operators.materialize import lookup_table, materialize
@@ -30,7 +33,9 @@ from termlens.sources.local import local_table
 # The task code below travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PREDICTION = "n_matched BIGINT, predicted STRING, probability DOUBLE"
+_CONTENDER = "n_matched BIGINT, name STRING, score DOUBLE, mass DOUBLE"
+_FIRST_BEST = f"int(array_position(transform(odds, x -> x >= exp(-{TIE})), true)) - 1"
+_TOTAL_ODDS = "aggregate(zip_with(odds, contenders.mass, (x, n) -> x * n), 0D, (s, x) -> s + x)"
 _WEIGHTS_AT_ONCE = 100_000
 
 
@@ -52,7 +57,7 @@ def predict_by_tiles(
     """The `kept` columns and a prediction from the `tokens`, for each variant that `applies`."""
     spark = reviews.sparkSession
     task_rows, cores = max(TASK_ROWS.of(spark), 1), spark.sparkContext.defaultParallelism
-    blocks = _cut_blocks(weights, variants)
+    blocks = _cut_blocks(weights, variants, task_rows)
     paired = (
         materialize(reviews.where("tokens IS NOT NULL"))
         .withColumn("_block", _each_below(blocks.n_blocks))
@@ -73,41 +78,47 @@ def predict_by_tiles(
         F.pmod(F.xxhash64("review_id"), F.lit(n_tiles)).cast("int"),
     )
     copies = dealt(blocks.packed, _each_below(n_tiles))
-    schema = StructType([*paired.select(*kept).schema, *StructType.fromDDL(_PREDICTION)])
-    return tiles.cogroup(copies).applyInArrow(
-        lambda tile, block: _predict(list(kept), tile, block), schema
+    schema = StructType([*paired.select(*kept).schema, *StructType.fromDDL(_CONTENDER)])
+    contenders = tiles.cogroup(copies).applyInArrow(
+        lambda tile, block: _contenders(tile, block, kept), schema
     )
+    return _decide(contenders, kept)
 
 
 def _each_below(n: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
 
-def _cut_blocks(weights: DataFrame, variants: Sequence[str]) -> _Blocks:
-    """Give each variant a block, and each of its categories a column, in code-point order."""
-    owners, choices = [], [F.lit(None).cast("int")]
-    for shape in weights.groupBy(*variants).count().collect():
-        variant = shape[: len(variants)]
-        is_own = reduce(and_, (F.col(name) == shape[name] for name in variants), F.lit(True))
-        choices.append(F.when(is_own, len(owners)))
-        owners.append((*variant, len(owners)))
+def _cut_blocks(weights: DataFrame, variants: Sequence[str], size: int) -> _Blocks:
+    """Deal each variant's categories into blocks of about `size` weights, or one per term."""
+    shapes = weights.groupBy(*variants).agg(F.count("*"), F.count_distinct("term")).collect()
+    owners, choices = [], [F.lit(None).cast("array<int>")]
+    for *variant, n_weights, n_terms in shapes:
+        first, end = len(owners), len(owners) + math.ceil(n_weights / max(size, n_terms))
+        is_own = reduce(and_, map(eq, map(F.col, variants), variant), F.lit(True))
+        choices.append(F.when(is_own, F.sequence(F.lit(first), F.lit(end - 1))))
+        owners += [(*variant, block) for block in range(first, end)]
+    own_blocks, keys = F.coalesce(*choices), [*variants, "category"]
 
-    keys = [*variants, "category"]
     columns = number_rows(weights.where(F.col("term") == INTERCEPT).select(keys), keys, "_column")
-    places = lookup_table(columns.withColumn("_block", F.coalesce(*choices).cast("int")))
-    schema = [f"`{name}` {kind}" for name, kind in places.select(*variants, "_block").dtypes]
-    listed = local_table(weights.sparkSession, owners, ", ".join(schema))
-    return _Blocks(max(len(owners), 1), listed, _pack(weights.join(places, keys)))
+    turn = (F.col("_column") % F.size(own_blocks)).cast("int")
+    cells = weights.join(lookup_table(columns.withColumn("_block", own_blocks[turn])), keys)
+    # Scores depend on the number of matched terms, so each block lists the whole dictionary.
+    terms = weights.where(F.size(own_blocks) > 1).select(*variants, "term").distinct()
+    listed = terms.withColumn("_block", F.explode(own_blocks))
+    packed = _pack(cells.unionByName(listed, allowMissingColumns=True))
+
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in listed.drop("term").dtypes)
+    return _Blocks(max(len(owners), 1), local_table(weights.sparkSession, owners, schema), packed)
 
 
 def _pack(weights: DataFrame) -> DataFrame:
     """A row per block and term, with arrays of its cells. The intercept's row names them."""
-    is_intercept = F.col("term") == INTERCEPT
-    label = F.when(is_intercept, F.struct("category", "per_term")).alias("label")
-    cells = F.sort_array(F.collect_list(F.struct("_column", "weight", label)))
+    label = F.when(F.col("term") == INTERCEPT, F.struct("category", "per_term")).alias("label")
+    cell = F.when(F.col("_column").isNotNull(), F.struct("_column", "weight", label))
     return materialize(
         weights.groupBy("_block", "term")
-        .agg(cells.alias("cells"))
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
         .select(
             "_block",
             "term",
@@ -143,19 +154,50 @@ def _scores(tokens: pa.Array, block: pa.Table) -> Iterator[tuple[int, np.ndarray
         yield start, n_matched[start:end], sums + n_matched[start:end, None] * per_term
 
 
-def _predict(kept: list[str], reviews: pa.Table, block: pa.Table) -> pa.Table:
-    if not len(reviews):
+def _contenders(tile: pa.Table, block: pa.Table, kept: Sequence[str]) -> pa.Table:
+    """Each review's categories that tie with the block's best and outscore all that precede them.
+
+    The best has the `mass`: the odds of the block's categories together, relative to its own.
+    """
+    if not len(tile):
         return pa.table({})
     parts = []
-    for _, n_matched, scores in _scores(reviews["tokens"].combine_chunks(), block):
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        best = np.argmax(odds >= np.exp(-TIE), axis=1)
-        parts.append((n_matched, best, odds[np.arange(len(best)), best] / odds.sum(axis=1)))
-    n_matched, best, probability = map(np.concatenate, zip(*parts))
+    for start, n_matched, scores in _scores(tile["tokens"].combine_chunks(), block):
+        leading = np.maximum.accumulate(scores, axis=1)
+        odds = np.exp(scores - leading[:, -1:])
+        takes_lead = np.diff(leading, axis=1, prepend=-np.inf) > 0
+        rows, columns = np.nonzero(takes_lead & (odds >= np.exp(-TIE)))
+        own = scores[rows, columns]
+        mass = odds.sum(axis=1)[rows] * (own == leading[rows, -1])
+        parts.append((start + rows, n_matched[rows], columns, own, mass))
+    rows, n_matched, columns, own, mass = map(np.concatenate, zip(*parts))
     names = block["labels"].combine_chunks().flatten().field("category")
     return (
-        reviews.select(kept)
+        tile.select(kept)
+        .take(rows)
         .append_column("n_matched", pa.array(n_matched))
-        .append_column("predicted", names.take(best))
-        .append_column("probability", pa.array(probability))
+        .append_column("name", names.take(columns))
+        .append_column("score", pa.array(own))
+        .append_column("mass", pa.array(mass))
     )
+
+
+def _decide(contenders: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The first category that ties with the best of all blocks, and its softmax share."""
+    return (
+        contenders.groupBy(*kept, "n_matched")
+        .agg(F.expr("sort_array(collect_list(struct(name, score, mass))) AS contenders"))
+        .withColumn("odds", computed_once(let(F.col("contenders.score"), _odds)))
+        .withColumn("best", F.expr(_FIRST_BEST))
+        .selectExpr(
+            *kept,
+            "n_matched",
+            "contenders[best].name AS predicted",
+            f"odds[best] / {_TOTAL_ODDS} AS probability",
+        )
+    )
+
+
+def _odds(scores: Column) -> Column:
+    """Each category's probability relative to the best one's, which no long text can underflow."""
+    return let(F.array_max(scores), lambda top: F.transform(scores, lambda s: F.exp(s - top)))

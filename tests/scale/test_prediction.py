@@ -1,5 +1,6 @@
 """Applying a model never turns a review into a row for each of its terms in each category."""
 
+import math
 import random
 from itertools import product
 
@@ -7,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from termlens import limits
+from termlens.models.linear import LinearModel
 from termlens.models.naive_bayes import fit_naive_bayes
 from termlens.session import session_settings
+from termlens.sources.local import local_table
 from tests.helpers import BEYOND_LIMITS, assert_rows, corpus_of, physical_plan
 
 
@@ -41,3 +44,20 @@ def test_matrices_and_the_join_predict_the_same(spark, predict):
     found = predict()
     assert "MapInArrow" in physical_plan(found) and found.dtypes == joined.dtypes
     assert_rows(found, expected)
+
+
+def test_ties_and_matched_terms_are_judged_over_all_blocks(spark):
+    intercepts = {"A": -1.2e-9, "B": -5.0, "C": -0.8e-9, "D": 0.0, "E": -0.5e-9}
+    rows = [(name, "", weight, -1.0) for name, weight in intercepts.items()]
+    rows += [("A", "aa", 2.0, 0.0), ("B", "bb", 9.0, 0.0), ("B", "cc", 1.0, 0.0)]
+    schema = "category STRING, term STRING, weight DOUBLE, per_term DOUBLE"
+    weights = local_table(spark, rows, schema)
+    model = LinearModel(weights, weights.select("term").where("term != ''"), ())
+    corpus = corpus_of(spark, zip("???", ["unknown", "aa", "aa bb"]))
+    expected = [
+        (1, 0, "C", 1 / (4 + math.exp(-5))),
+        (2, 1, "A", math.exp(2) / (3 + math.exp(2) + math.exp(-5))),
+        (3, 2, "B", math.exp(4) / (3 + math.exp(2) + math.exp(4))),
+    ]
+    with session_settings(spark, {**BEYOND_LIMITS, limits.TASK_ROWS.setting: "1"}):
+        assert_rows(model.predict(corpus).drop("category", "copies"), expected)

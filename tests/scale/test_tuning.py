@@ -1,7 +1,14 @@
 """Trying several dictionary sizes holds no sum per review, size and category."""
 
+import random
+from itertools import product
+from unittest import mock
+
+from termlens import limits
+from termlens.models import weight_tiles
 from termlens.models.evaluation import tune_dictionary_size
-from tests.helpers import assert_rows, corpus_of, physical_plan
+from termlens.session import session_settings
+from tests.helpers import assert_rows, corpus_of, physical_plan, step_metrics
 
 
 def test_tuning_keeps_no_hash_table_of_reviews(spark):
@@ -9,3 +16,20 @@ def test_tuning_keeps_no_hash_table_of_reviews(spark):
     found = tune_dictionary_size(corpus, [1, 2])
     assert "HashAggregate(keys=[review_id" not in physical_plan(found)
     assert_rows(found, [(1, 2, 4, 4, 1.0), (2, 4, 4, 4, 1.0)])
+
+
+def test_models_too_large_to_broadcast_are_tuned_in_bounded_blocks(spark):
+    rng, words = random.Random(5), ["".join(letters) for letters in product("abcdefgh", repeat=2)]
+    reviews = [(name, " ".join([name, *rng.sample(words, 3)])) for name in words * 30]
+    corpus = corpus_of(spark, reviews)
+    expected = tune_dictionary_size(corpus, [1, 9]).collect()
+    settings = {limits.BROADCAST_BYTES.setting: "0", limits.TASK_ROWS.setting: "1000"}
+    with (
+        session_settings(spark, settings),
+        mock.patch.object(weight_tiles, "_pack", wraps=weight_tiles._pack) as packing,
+    ):
+        found = tune_dictionary_size(corpus, [1, 9])
+        assert_rows(found, expected)
+    loads = packing.call_args.args[0].where("weight IS NOT NULL").groupBy("_block").count()
+    assert max(n for _, n in loads.collect()) <= 1200
+    assert max(step_metrics(found, "numOutputRows")) < expected[0].n_test * len(words) / 4
