@@ -2,6 +2,7 @@
 
 import inspect
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -48,6 +49,26 @@ def test_every_document_of_the_dirty_warehouse_gets_a_result(spark, dirty_sample
     assert {row.doc_id for row in query(spark, dirty_sample_tables).collect()} == expected
 
 
+def test_a_shared_passage_is_cut_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    # Two made-up passages of 80 words and 399 characters. The accent makes one of them 400 bytes.
+    short = " ".join(f"a{n:03}" for n in range(80))
+    long = " ".join(f"b{n:03}" for n in range(80)).replace("b", "é", 1)
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]({long})", None]
+    found = queries.suffix_array_dedup(spark, write_tables(spark, tmp_path, enumerate(texts), []))
+
+    def digest(text):
+        return sha256(text.encode()).hexdigest()
+
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 401, 0, 0, digest(texts[0])),
+        (1, 401, 0, 0, digest(texts[1])),
+        (2, 402, 400, 1, digest("<>")),
+        (3, 804, 800, 2, digest("[]()")),
+        (4, 0, 0, 0, digest("")),
+    ]
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     original, passage, fresh = prose(200, "original"), prose(60, "passage"), prose(80, "fresh")
     planted = [
