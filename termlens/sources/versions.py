daily_report_history: read arrivals and stored counts once per run

Symptom: Every 31 days of a backlog scanned the lines, edits and archive again, added up the archive's counts and all earlier days again, and scanned its term counts once more just to report bad lines.
Evidence: On 230,000 reviews, 130,000 lines and 30,000 edits over 59 days, a run read 9,660,153 rows in 83 stages, 18 of them file scans. The bad-line total alone took 2,585,879 rows.
Fix: Work out the changes of all due days in one pass, keep bad-line counts in files of their own, and start each group of days from the checkpoint of the group before. Days are still published group by group, and existing stores stay readable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1724 -> 1742 s, shuffle 4.43 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.53 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5885 -> 5688 s, shuffle 20.97 -> 20.79 GB, spill 0.00 -> 0.00 GB, read 22.43 -> 15.04 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1881 -> 1880 s, shuffle 4.43 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.53 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -124,10 +124,10 @@ class DatedTable(VersionedTable):
         super().__init__(spark, folder, f"{schema}, {date_column} DATE")
         self.date_column = date_column
 
-    def replace(self, version: int, rows: DataFrame) -> None:
-        """Store a version, partitioned by date, unless it is complete already."""
+    def replace(self, version: int, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
+        """Store a version, partitioned by date and then `split_by`, unless it is complete."""
         # Rebalancing gives a small date one file, and splits a large one over many tasks.
-        self.write(version, rows.hint("rebalance", self.date_column), [self.date_column])
+        self.write(version, rows.hint("rebalance", self.date_column), [self.date_column, *split_by])
 
     def dates_in(self, version: int) -> list[date]:
         """The dates that a version replaced."""

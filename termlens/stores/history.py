@@ -1,7 +1,8 @@
 """Each day's selection and report over the archive, the delivered lines and the edits together.
 
 The archive is counted once. A day stores only what its arrivals change in the counts, so bringing
-the history up to date cleans no other review. Many days are scored in one job.
+the history up to date cleans no other review. The changes of all due days take one pass. Many days
+are then scored in one job, which starts from the counts that the job before it has added up.
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ class ReportHistory:
         def table(name: str, schema: str) -> DatedTable:
             return DatedTable(spark, f"{folder}/{name}", schema, "as_of")
 
-        self.changes = table("changes", "category STRING, term STRING, n BIGINT")
+        # `is_bad` keeps the counts of bad lines in files of their own. It is null in a version
+        # that was stored without this split.
+        self.changes = table("changes", "category STRING, term STRING, n BIGINT, is_bad BOOLEAN")
         self.reports = table("reports", "section INT, category STRING, line STRING")
         # A day is finished once it is in this table, where one row has its number of arrivals.
         self.selections = table("selections", f"{SELECTION_SCHEMA}, n_docs LONG, n_arrivals LONG")
@@ -59,18 +62,19 @@ class ReportHistory:
         n_arrivals = dict(arrived.groupBy("as_of").count().collect())
         markers = self.selections.current().where("n_arrivals IS NOT NULL")
         finished = dict(markers.select("as_of", "n_arrivals").collect())
-        due = dropwhile(lambda day: finished.get(day) == n_arrivals[day], sorted(n_arrivals))
+        due = list(dropwhile(lambda day: finished.get(day) == n_arrivals[day], sorted(n_arrivals)))
+        if not due:
+            return
+        self._store_changes(lines, edits, due)
+        if n_bad := self.bad_lines(due):
+            log.warning("skipped %d bad lines from %s to %s", n_bad, due[0], due[-1])
+
+        counted = self.base.counts.ledger.uncombined()
+        pending = self.changes.current().where("is_bad IS NOT TRUE")
         for days in batched(due, days_at_once):
-            version = (self.changes.latest() or 0) + 1
-            new_lines = spread(lines.selectExpr("value", _DAY).where(F.col("as_of").isin(*days)))
-            added = tally_lines(new_lines, self.base.stopwords, within=["as_of"])
-            # A count of no bad lines replaces a day even if its arrivals now cancel out.
-            zeros = local_table(lines.sparkSession, [(day, 0) for day in days], "as_of DATE, n LONG")
-            changes = added.unionByName(self._corrections(edits, days))
-            self.changes.replace(version, changes.unionByName(zeros, allowMissingColumns=True))
-            self._publish(version, {day: n_arrivals[day] for day in days})
-            if n_bad := self.bad_lines(days):
-                log.warning("skipped %d bad lines from %s to %s", n_bad, days[0], days[-1])
+            is_reached, totals = F.col("as_of") <= days[-1], {day: n_arrivals[day] for day in days}
+            counted = self._publish(counted, pending.where(is_reached), totals)
+            pending = pending.where(~is_reached)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The selections as of some days, or of all, each with the `n_docs` of its corpus."""
@@ -82,7 +86,21 @@ class ReportHistory:
 
     def bad_lines(self, days: Sequence[date] | None = None) -> int:
         """How many bad lines arrived on some days, or on all."""
-        return self.changes.current(days).agg(bad_line_count()).first()[0]
+        bad_counts = self.changes.current(days).where("is_bad IS NOT FALSE")
+        return bad_counts.agg(bad_line_count()).first()[0]
+
+    def _store_changes(self, lines: DataFrame, edits: DataFrame, days: Sequence[date]) -> None:
+        """Store what the lines and edits of some days change in the tally, by day."""
+        new_lines = spread(lines.selectExpr("value", _DAY).where(F.col("as_of").isin(*days)))
+        added = tally_lines(new_lines, self.base.stopwords, within=["as_of"])
+        # A count of no bad lines replaces a day even if its arrivals now cancel out.
+        zeros = local_table(lines.sparkSession, [(day, 0) for day in days], "as_of DATE, n LONG")
+        changes = (
+            added.unionByName(self._corrections(edits, days))
+            .unionByName(zeros, allowMissingColumns=True)
+            .withColumn("is_bad", F.col("category").isNull())
+        )
+        self.changes.replace((self.changes.latest() or 0) + 1, changes, split_by=["is_bad"])
 
     def _corrections(self, edits: DataFrame, days: Sequence[date]) -> DataFrame:
         """What the edits of some days change in the tally, by day."""
@@ -107,17 +125,21 @@ class ReportHistory:
         )
         return self.base.correction(materialize(effective), ["as_of"])
 
-    def _publish(self, version: int, n_arrivals: Mapping[date, int]) -> None:
-        """Score some days from the stored counts, and store their reports and selections."""
+    def _publish(
+        self, counted: DataFrame, changes: DataFrame, n_arrivals: Mapping[date, int]
+    ) -> DataFrame:
+        """Store the reports and selections of some days, from a tally and the changes since.
+
+        Returns rows that add up to the tally of the last day.
+        """
         days = F.lit(list(n_arrivals))
-        base = self.base.counts.ledger.uncombined().withColumn("as_of", days[0])
-        changes = self.changes.current().where(F.col("as_of") <= max(n_arrivals))
         tally = (
-            review_tally(base.unionByName(changes))
+            review_tally(counted.unionByName(changes, allowMissingColumns=True))
             .groupBy(F.greatest("as_of", days[0]).alias("since"), "category", "term")
             .agg(F.sum("n").alias("n"))
         )
-        daily = TermCounts.of_tally(tally, within=["since"]).regroup(
+        steps = TermCounts.of_tally(tally, within=["since"])
+        daily = steps.regroup(
             lambda rows: rows.withColumn("as_of", F.explode(days)).where("as_of >= since"),
             within=["as_of"],
         )
@@ -128,5 +150,11 @@ class ReportHistory:
         marked = selected.unionByName(markers, allowMissingColumns=True)
         heads = category_lines(selected, ["as_of"]).withColumn("section", F.lit(0))
         feet = dictionary_line(marked, within=["as_of"]).withColumn("section", F.lit(1))
+        version = (self.reports.latest() or 0) + 1
         self.reports.replace(version, heads.unionByName(feet, allowMissingColumns=True))
         self.selections.replace(version, marked)
+
+        last_sizes = daily.sizes.where(F.col("as_of") == max(n_arrivals))
+        return steps.pairs.selectExpr("category", "term", "a AS n").unionByName(
+            last_sizes.selectExpr("category", "n_cat AS n"), allowMissingColumns=True
+        )

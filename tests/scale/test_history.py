@@ -1,20 +1,63 @@
-"""Scoring many days at once takes more tasks, and not larger ones."""
+"""More days take more tasks, and neither larger ones nor more passes over the input."""
 
 from datetime import date, datetime
 from itertools import product
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from termlens.session import session_settings
 from termlens.sources.local import local_table
 from termlens.stores import history
 from termlens.stores.archive import REVIEW_SCHEMA
-from tests.helpers import assert_rows, review_line
+from tests import brute_force
+from tests.helpers import Stopped, assert_rows, review_line
 
 EDIT_SCHEMA = f"""edit_id BIGINT, edit_kind STRING, {REVIEW_SCHEMA}, edited_at TIMESTAMP_NTZ,
     arrived_at TIMESTAMP_NTZ"""
 
+# Made up for the tests: three days with copies, nulls, empty texts and corrupted lines.
+FIRST, SECOND, THIRD = (datetime(2025, 1, day) for day in (1, 2, 3))
+REVIEWS = [(1, "A", "aa bb"), (1, "A", "aa bb"), (2, "B", "bb"), (3, None, "cc"), (4, "C", "42")]
+LINES = [
+    *[(review_line("B", "aa dd"), FIRST)] * 2,
+    ("?", FIRST),
+    (review_line("A", ""), SECOND),
+    (review_line(None, "ee"), THIRD),
+    ("{", THIRD),
+]
+EDITS = [
+    (1, "delete", 1, None, None, SECOND, FIRST),
+    (2, "upsert", 1, "A", "too old", None, SECOND),
+    (3, "upsert", 2, "B", None, FIRST, SECOND),
+    *[(4, "upsert", 1, "A", "dd", THIRD, THIRD)] * 2,
+    (5, None, 4, None, None, THIRD, THIRD),
+]
+LASTING = [("B", ["aa", "dd"]), ("B", ["aa", "dd"]), ("C", [])]
+CORPORA = {FIRST: [*LASTING, ("B", ["bb"])], SECOND: LASTING, THIRD: [*LASTING, ("A", ["dd"])]}
+
+
+def selections(*days):
+    return [
+        (day.date(), category, rank, *scored, len(CORPORA[day]))
+        for day in days
+        for category, ranking in brute_force.rankings(CORPORA[day]).items()
+        for rank, scored in enumerate(ranking, start=1)
+    ]
+
+
+def catch_up_day_by_day(spark, store):
+    lines = local_table(spark, LINES, "value STRING, arrived_at TIMESTAMP_NTZ")
+    store.catch_up(lines, local_table(spark, EDITS, EDIT_SCHEMA), days_at_once=1)
+
+
+@pytest.fixture
+def started(spark, tmp_path):
+    store = history.ReportHistory(spark, str(tmp_path))
+    store.start_from(local_table(spark, REVIEWS, REVIEW_SCHEMA))
+    return store
+
 
 def test_no_task_scores_far_more_daily_counts_than_the_limit(spark, tmp_path):
     text = " ".join("".join(letters) for letters in product("abcdefgh", repeat=3))
@@ -35,3 +78,61 @@ def test_no_task_scores_far_more_daily_counts_than_the_limit(spark, tmp_path):
     assert sum(loads) == 10 * 1025 and max(loads) <= 2000
     expected = [(date(2025, 1, day), name, 1, "aaa", 2 + day) for day in days for name in "AB"]
     assert_rows(store.read().drop("chi2"), expected)
+
+
+def test_lines_archive_and_stored_counts_are_read_once_for_all_days(spark, started, tmp_path):
+    archive, store_selections = started.base.reviews.archive, started.selections.replace
+
+    def finish_day_and_spoil_its_counts(version, rows):
+        store_selections(version, rows)
+        (day,) = started.selections.dates_in(version)
+        terms = started.changes.current([day]).where("term IS NOT NULL")
+        used = {path for (path,) in terms.select(F.input_file_name()).collect()}
+        used.update(started.base.counts.ledger.uncombined().inputFiles())
+        files = [file for file in tmp_path.rglob("*.parquet") if f"file://{file}" in used]
+        assert len(files) == len(used) > 1
+        for file in files:
+            file.write_text("corrupted on purpose")
+
+    with (
+        mock.patch.object(started.selections, "replace", finish_day_and_spoil_its_counts),
+        mock.patch.object(archive, "read", wraps=archive.read) as archive_scans,
+        mock.patch.object(history, "tally_lines", wraps=history.tally_lines) as line_scans,
+    ):
+        catch_up_day_by_day(spark, started)
+    assert (archive_scans.call_count, line_scans.call_count) == (1, 1)
+    assert started.bad_lines() == 2
+    assert_rows(started.read(), selections(FIRST, SECOND, THIRD))
+
+
+def test_a_stop_between_days_keeps_the_finished_one_and_doubles_nothing(spark, started):
+    store_selections = started.selections.replace
+
+    def stop_after_one_day(version, rows):
+        if started.selections.versions():
+            raise Stopped
+        store_selections(version, rows)
+
+    with (
+        mock.patch.object(started.selections, "replace", stop_after_one_day),
+        pytest.raises(Stopped),
+    ):
+        catch_up_day_by_day(spark, started)
+    assert_rows(started.read(), selections(FIRST))
+    catch_up_day_by_day(spark, started)
+    assert_rows(started.read(), selections(FIRST, SECOND, THIRD))
+    assert [started.bad_lines([day.date()]) for day in CORPORA] == [1, 0, 1]
+
+
+def test_changes_that_were_stored_together_with_their_bad_lines_still_count(spark, started):
+    store_changes = started.changes.replace
+
+    def store_together(version, rows, **_):
+        store_changes(version, rows.drop("is_bad"))
+
+    lines = local_table(spark, LINES[:3], "value STRING, arrived_at TIMESTAMP_NTZ")
+    with mock.patch.object(started.changes, "replace", store_together):
+        started.catch_up(lines, local_table(spark, EDITS[:1], EDIT_SCHEMA))
+    catch_up_day_by_day(spark, started)
+    assert_rows(started.read(), selections(FIRST, SECOND, THIRD))
+    assert started.bad_lines() == 2
