@@ -15,6 +15,7 @@ from termlens.functions.statistics import (
 from termlens.functions.text import adjacent_pairs
 from termlens.operators.counting import TermCounts, tally_documents
 from termlens.operators.materialize import materialize_observing
+from termlens.operators.pruning import contenders
 from termlens.operators.ranking import number_rows, top_k
 from termlens.operators.scoring import DEFAULT_K, attach_marginals, score_terms, select_terms
 
@@ -81,5 +82,5 @@ def select_corpus_wide(counts: TermCounts, size: int = 2000) -> DataFrame:
 def select_phrases(corpus: Corpus, k: int = DEFAULT_K) -> DataFrame:
     """Each category's `k` best phrases: two terms that are neighbours once stopwords are gone."""
     phrases = corpus.term_sequences().withColumn("tokens", adjacent_pairs(F.col("tokens")))
-    selected = select_terms(TermCounts.of_tally(tally_documents(phrases)), k)
-    return selected.withColumnRenamed("term", "phrase")
+    counts = TermCounts.of_tally(tally_documents(phrases))
+    return select_terms(contenders(counts, k), k).withColumnRenamed("term", "phrase")
