@@ -75,8 +75,8 @@ class Archive:
         return reviews.drop("id_range")
 
     def join(self, ids: DataFrame, how: str, id_ranges: list[int] | None = None) -> DataFrame:
-        """The reviews whose id is (`left_semi`) or is not (`left_anti`) among some `review_id`s."""
-        bucketed = ids.select("review_id").distinct().repartition(self._layout.n_ranges, "review_id")
+        """The reviews that are (`left_semi`) or are not (`left_anti`) among some distinct ids."""
+        bucketed = ids.select("review_id").repartition(self._layout.n_ranges, "review_id")
         return self.read(id_ranges).join(bucketed.hint("shuffle_hash"), "review_id", how)
 
     @cached_property

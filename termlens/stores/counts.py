@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.corpus import Corpus
-from termlens.operators.counting import TermCounts, count_table
+from termlens.operators.counting import TermCounts, count_table, term_category_counts
 from termlens.operators.line_counting import bad_line_count, review_tally, tally_lines
-from termlens.operators.materialize import materialize_sized
+from termlens.operators.materialize import materialize, materialize_sized
 from termlens.operators.scoring import DEFAULT_K, select_terms
 from termlens.operators.wordlists import WordList
 from termlens.profiles import STANDARD, Profile
@@ -27,12 +28,24 @@ def _add_up(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("category", "term").agg(F.sum("n").alias("n")).where("n != 0")
 
 
+def _add_tally(counts: TermCounts, tally: DataFrame) -> TermCounts:
+    """Add a tally to counts. Category sizes are added up apart, so reading them scans no terms."""
+    pairs = counts.pairs.withColumnRenamed("a", "n").unionByName(tally.where("term IS NOT NULL"))
+    sizes = tally.where("term IS NULL").unionByName(
+        counts.sizes.withColumnRenamed("n_cat", "n"), allowMissingColumns=True
+    )
+    stored_pairs = materialize(term_category_counts(_add_up(pairs)))
+    return replace(TermCounts.of_tally(_add_up(sizes)), pairs=stored_pairs)
+
+
 class CountStore:
     """The counts of a corpus, as a ledger of tallies. A count that falls to 0 disappears."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.ledger = Ledger(spark, folder, "category STRING, term STRING, n BIGINT", _add_up)
         self._files = VersionedTable(spark, f"{folder}/files", "file_name STRING")
+        self._running: TermCounts | None = None
+        self._running_versions: set[int] = set()
 
     def start_from(self, archive: Corpus) -> None:
         """Count the archive, unless that has been done."""
@@ -85,6 +98,20 @@ class CountStore:
         """The counts now or after an earlier version, ready for scoring."""
         return TermCounts.of_tally(review_tally(self.ledger.read(as_of)))
 
+    def running_counts(self) -> TermCounts:
+        """The counts now, for a job that scores them again and again.
+
+        Only the first call reads the whole ledger. Later ones add the increments that are new.
+        """
+        versions = set(self.ledger.increments.versions())
+        if self._running is None:
+            self._running = self.term_counts(max(versions, default=ARCHIVE - 1))
+        elif new := sorted(versions - self._running_versions):
+            added = review_tally(self.ledger.increments.read(new))
+            self._running = _add_tally(self._running, added)
+        self._running_versions = versions
+        return self._running
+
     def selection_shift(self, version: int, k: int = DEFAULT_K) -> DataFrame:
         """The terms whose place in a category's list has changed since an earlier version.
 

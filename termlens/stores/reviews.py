@@ -59,11 +59,12 @@ class ReviewStore:
         """Store the archive without its repeated rows, unless that has been done."""
         self.archive.start_from(reviews)
 
-    def merge(self, edits: DataFrame) -> None:
+    def merge(self, edits: DataFrame) -> dict[int, DataFrame]:
         """Apply the edits whose `edit_kind` is `upsert` or `delete`.
 
         An edit takes effect only if it is later than the review's last one, by `edited_at` and then
-        `edit_id`. The order in which edits arrive, and repeating them, make no difference.
+        `edit_id`. The order in which edits arrive, and repeating them, make no difference. Returns
+        the changes that were logged, if any, by their version.
         """
         winners, touched = materialize_observing(
             latest_edits(counting_edits(edits)).withColumn("id_range", self.archive.id_range()),
@@ -88,12 +89,16 @@ class ReviewStore:
             ),
             n=F.count("*"),
         )
-        if measured["n"]:
-            self.changes.append((self.changes.increments.latest() or ARCHIVE) + 1, changes)
+        if not measured["n"]:
+            return {}
+        version = (self.changes.increments.latest() or ARCHIVE) + 1
+        self.changes.append(version, changes)
+        return {version: changes}
 
     def read(self) -> DataFrame:
         """The reviews that exist now, with their `origin`: `kept`, `updated` or `inserted`."""
-        kept = self.archive.join(self.changes.uncombined(), "left_anti")
+        edited = self.changes.uncombined().select("review_id").distinct()
+        kept = self.archive.join(edited, "left_anti")
         upserted = (
             self.changes.read()
             .where("NOT is_deleted")
@@ -123,11 +128,12 @@ class CountedReviews:
 
         That includes the changes of a merge which was stopped between its two steps.
         """
-        self.reviews.merge(edits)
+        fresh = self.reviews.merge(edits)
         log, counted = self.reviews.changes.increments, self.counts.ledger.increments.versions()
         for version in log.versions():
             if version not in counted:
-                self.counts.ledger.append(version, self.correction(log.read([version])))
+                changes = fresh[version] if version in fresh else log.read([version])
+                self.counts.ledger.append(version, self.correction(changes))
 
     def correction(self, changes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """What some changes, each with the review that it `replaced`, add to a tally."""

@@ -40,4 +40,4 @@ class EditStream(StreamJob):
         return self.selections.read_latest() if self.selections.versions() else self._select()
 
     def _select(self) -> DataFrame:
-        return select_terms(self.store.counts.term_counts(), self.k)
+        return select_terms(self.store.counts.running_counts(), self.k)
